@@ -50,3 +50,8 @@ def is_missing(name: str, data_type: DataType) -> Column:
     if isinstance(data_type, (DoubleType, FloatType)):
         return c.isNull() | F.isnan(c)
     return c.isNull()
+
+
+def epoch_micros(c: str | Column) -> Column:
+    """Microseconds since 1970-01-01 of a timestamp without time zone (no zone shift)."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(c).cast("timestamp_ntz"))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from returnrisk.functions.columns import epoch_micros
 from returnrisk.operators.features import LABEL
 
 REQUEST_KEY = "request_id"
@@ -14,19 +15,35 @@ REQUEST_KEY = "request_id"
 OUTCOME_ORDER = (F.col("observed_at").desc(), F.col("source").asc(), F.col("returned").desc())
 
 
+OUTCOME_COLUMNS = ["returned", "refunded_item_count", "observed_at", "source"]
+
+
+def outcome_rank():
+    """Sort key whose smallest value marks the valid outcome (see ``OUTCOME_ORDER``)."""
+    return F.struct(
+        (-epoch_micros("observed_at")).alias("t"),
+        F.col("source").alias("s"),
+        (-F.col("returned")).alias("r"),
+    )
+
+
+def valid_outcome_aggregate():
+    """Aggregate picking the valid outcome's columns; works in batch and streaming."""
+    return F.min_by(F.struct(*OUTCOME_COLUMNS), outcome_rank())
+
+
 def latest_outcome(outcomes: DataFrame, with_versions: bool = True) -> DataFrame:
     """One row per request: its valid outcome, plus ``versions`` (its number of outcome rows).
 
-    One shuffle on ``request_id``; each request's rows (one or a few
-    corrections) are ranked inside their partition.
+    A hash aggregate on ``request_id`` with ``min_by`` over the ordering key,
+    so map-side partial aggregation applies and nothing is sorted.
     """
-    w = Window.partitionBy(REQUEST_KEY).orderBy(*OUTCOME_ORDER)
-    cols = [REQUEST_KEY, "returned", "refunded_item_count", "observed_at", "source"]
-    ranked = outcomes.select(*cols).withColumn("_rn", F.row_number().over(w))
+    aggs = [valid_outcome_aggregate().alias("_o")]
     if with_versions:
-        ranked = ranked.withColumn("versions", F.count(F.lit(1)).over(Window.partitionBy(REQUEST_KEY)))
-        cols = cols + ["versions"]
-    return ranked.where(F.col("_rn") == 1).select(*cols)
+        aggs.append(F.count(F.lit(1)).alias("versions"))
+    out = outcomes.groupBy(REQUEST_KEY).agg(*aggs)
+    cols = [REQUEST_KEY] + [f"_o.{c}" for c in OUTCOME_COLUMNS] + (["versions"] if with_versions else [])
+    return out.select(*cols)
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:

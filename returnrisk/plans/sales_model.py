@@ -187,3 +187,19 @@ def train_purchase_time_model(spark: SparkSession, tables: str) -> DataFrame:
 
 def load_sales_model(uri: str) -> PipelineModel:
     return artifacts.load_model(uri)
+
+
+def log_training_run(spark: SparkSession, tables: str) -> DataFrame:
+    """Train twice (20 trees of depth 5, then 100 of depth 10) into one run log; read it back."""
+    from returnrisk.operators.features import fit_category_dictionary, indexer_from_dictionary
+
+    rows = feature_rows(spark, tables)
+    dictionary = fit_category_dictionary(cleaned_sales(spark, tables), SALES_FEATURES.categorical)
+    indexer = indexer_from_dictionary(dictionary, SALES_FEATURES.categorical, "keep")
+    root = work_dir(spark, "run-log")
+    for trees, depth in ((20, 5), (100, 10)):
+        params = ForestParams(num_trees=trees, max_depth=depth, seed=42)
+        jobs.train_and_evaluate(spark, rows, KEY, f"{root}/models", f"{root}/runs", SALES_FEATURES, params, indexer)
+    return artifacts.read_run_log(spark, f"{root}/runs").select(
+        "run_id", "experiment", "n_estimators", "max_depth", "accuracy", "started_at"
+    )

@@ -1,0 +1,16 @@
+"""Named storage reports: single-file export of the cleaned sales."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from returnrisk.plans.sales_reports import cleaned_sales
+from returnrisk.session import work_dir
+from returnrisk.sources.parquet import export_single_file
+
+
+def export_cleaned_single_file(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish cleaned sales as one Parquet file under a fixed name and read that file back."""
+    target = f"{work_dir(spark, 'export')}/cleaned_product_sales.parquet"
+    location = export_single_file(cleaned_sales(spark, tables), target)
+    return spark.read.parquet(location)

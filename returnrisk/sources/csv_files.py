@@ -212,9 +212,8 @@ def read_csv_lines(spark: SparkSession, uri: str) -> DataFrame:
     """
     root = fs.qualified(spark, uri).rstrip("/") + "/"
     files = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .text(uri)
+        spark.read.option("recursiveFileLookup", "true")
+        .text(uri, wholetext=True)
         .select(F.col("_metadata.file_path").alias("_path"), "value")
     )
     body = F.regexp_replace(F.col("value"), "\n$", "")
