@@ -10,11 +10,8 @@ from returnrisk.operators.features import LABEL
 
 REQUEST_KEY = "request_id"
 
-# Order that picks the valid outcome of a request: the latest observation;
-# on equal times the source first in ascending order, then returned=1 first.
-OUTCOME_ORDER = (F.col("observed_at").desc(), F.col("source").asc(), F.col("returned").desc())
-
-
+# The valid outcome of a request is its latest observation; on equal times the
+# source first in ascending order, then returned=1 before returned=0.
 OUTCOME_COLUMNS = ["returned", "refunded_item_count", "observed_at", "source"]
 
 
