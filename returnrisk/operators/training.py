@@ -43,6 +43,9 @@ class ForestParams:
     impurity: str = "gini"
     bootstrap: bool = True
     feature_subset: str | None = None
+    # Memory per executor for split statistics; more lets one pass over the
+    # rows split more nodes at once.
+    max_memory_mb: int = 1024
 
     def subset_for(self, num_features: int) -> str:
         if self.feature_subset:
@@ -95,6 +98,11 @@ def fit_forest(
     the first stage, so the returned model accepts raw category strings.
     """
     data = encoded.select(*spec.numeric, *[c + INDEX_SUFFIX for c in spec.categorical], F.col(label).cast("double").alias("_label"))
+    # Every tree level is one pass over the rows; spread small inputs over all
+    # cores first (large inputs already have more partitions than cores).
+    parallelism = data.sparkSession.sparkContext.defaultParallelism
+    if data.rdd.getNumPartitions() < parallelism:
+        data = data.repartition(parallelism)
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         require_two_classes(data, "_label")
@@ -109,6 +117,12 @@ def fit_forest(
             bootstrap=params.bootstrap,
             featureSubsetStrategy=params.subset_for(len(spec.numeric) + len(spec.categorical)),
             seed=params.seed,
+            maxMemoryInMB=params.max_memory_mb,
+            # Keep each row's current node in a cached column instead of
+            # shipping all trees to the executors on every pass; it is
+            # checkpointed to the session's checkpoint folder every 10 passes.
+            cacheNodeIds=True,
+            checkpointInterval=10,
         )
         fitted = Pipeline(
             stages=[
