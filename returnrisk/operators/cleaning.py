@@ -87,12 +87,17 @@ def column_null_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def dedupe(df: DataFrame, keys: Sequence[str] = ("sale_id",)) -> DataFrame:
-    """One row per key, for tables whose rows sharing a key are exact copies.
-
-    One shuffle on the key; only the columns used downstream travel, since
-    Catalyst prunes the others before the exchange.
+def dedupe(df: DataFrame, keys: Sequence[str] = ("sale_id",), identical_copies: bool = True) -> DataFrame:
+    """One row per key.
+
+    When rows sharing a key are exact copies (the export's promise), this is
+    ``distinct()`` on the columns the caller kept: a hash aggregate on the
+    pruned columns with map-side partial deduplication and no sort. Otherwise
+    the first row per key is kept with ``dropDuplicates``. Either way it is one
+    shuffle on the remaining columns.
     """
+    if identical_copies:
+        return df.distinct()
     return df.dropDuplicates(list(keys))
 
 

@@ -44,8 +44,8 @@ def latest_outcome(outcomes: DataFrame, with_versions: bool = True) -> DataFrame
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per ``request_id``; resent requests are exact copies."""
-    return requests.dropDuplicates([REQUEST_KEY])
+    """One row per ``request_id``; resent requests are exact copies, so a hash ``distinct`` suffices."""
+    return requests.distinct()
 
 
 def request_training_set(requests: DataFrame, outcomes: DataFrame, fields: list[str]) -> DataFrame:

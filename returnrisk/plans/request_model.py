@@ -75,8 +75,8 @@ def unseen_request_categories(spark: SparkSession, tables: str) -> DataFrame:
 
 def category_share_drift(spark: SparkSession, tables: str) -> DataFrame:
     """Share of each category key among distinct sales and among distinct requests."""
-    s = sales(spark, tables).dropDuplicates(["sale_id"]).select(category_key("category").alias("k"))
-    r = requests(spark, tables).dropDuplicates([REQUEST_KEY]).select(category_key("category").alias("k"))
+    s = sales(spark, tables).select("sale_id", "category").distinct().select(category_key("category").alias("k"))
+    r = requests(spark, tables).select(REQUEST_KEY, "category").distinct().select(category_key("category").alias("k"))
     s_total = s.select(F.count(F.lit(1))).scalar()
     r_total = r.select(F.count(F.lit(1))).scalar()
     s_share = s.groupBy("k").agg((F.count(F.lit(1)) / s_total).alias("sales_share"))
