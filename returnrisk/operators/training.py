@@ -11,7 +11,7 @@ import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
@@ -97,7 +97,14 @@ def fit_forest(
     tree level) and released afterwards. When ``indexer`` is given it becomes
     the first stage, so the returned model accepts raw category strings.
     """
-    data = encoded.select(*spec.numeric, *[c + INDEX_SUFFIX for c in spec.categorical], F.col(label).cast("double").alias("_label"))
+    prepare = SQLTransformer(statement=prepare_statement(spec))
+    assemble = VectorAssembler(inputCols=assembler_inputs(spec), outputCol="features", handleInvalid="error")
+    columns = encoded.select(*spec.numeric, *[c + INDEX_SUFFIX for c in spec.categorical], F.col(label).alias("_y"))
+    # Binary label metadata spares the forest a pass to find the number of classes.
+    label_meta = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": "_label"}}
+    data = assemble.transform(prepare.transform(columns)).select(
+        "features", F.col("_y").cast("double").alias("_label", metadata=label_meta)
+    )
     # Every tree level is one pass over the rows; spread small inputs over all
     # cores first (large inputs already have more partitions than cores).
     parallelism = data.sparkSession.sparkContext.defaultParallelism
@@ -123,17 +130,11 @@ def fit_forest(
             # checkpointed to the session's checkpoint folder every 10 passes.
             cacheNodeIds=True,
             checkpointInterval=10,
-        )
-        fitted = Pipeline(
-            stages=[
-                SQLTransformer(statement=prepare_statement(spec)),
-                VectorAssembler(inputCols=assembler_inputs(spec), outputCol="features", handleInvalid="error"),
-                forest,
-            ]
         ).fit(data)
     finally:
         data.unpersist()
-    stages = ([indexer] if indexer is not None else []) + list(fitted.stages)
+    fitted_stages = [prepare, assemble, forest]
+    stages = ([indexer] if indexer is not None else []) + fitted_stages
     return PipelineModel(stages=stages)
 
 

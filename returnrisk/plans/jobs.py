@@ -170,6 +170,19 @@ def train_and_evaluate(
     prepared = features
     for c in spec.categorical:
         prepared = prepared.withColumnRenamed(c, c + INDEX_SUFFIX)
+    # Fit, evaluation, counts and example rows all read these rows.
+    prepared = prepared.persist()
+    try:
+        return _train_and_evaluate(
+            spark, prepared, key, model_root, run_log_uri, spec, params, indexer, experiment, run_id, started
+        )
+    finally:
+        prepared.unpersist()
+
+
+def _train_and_evaluate(
+    spark, prepared, key, model_root, run_log_uri, spec, params, indexer, experiment, run_id, started
+) -> TrainingResult:
     train, test = sampling.split_sides(prepared, key, params.seed)
     core = fit_forest(train, spec, params)
     metrics = holdout_metrics(predict(core, test, keep=[key, LABEL])).first()

@@ -1,4 +1,4 @@
-"""Quality and consistency laws of the model reports on the sf0.01 tables."""
+"""Quality and consistency laws of the model reports on the mid-sized tables."""
 
 import pytest
 from pyspark.sql import functions as F
