@@ -66,3 +66,14 @@ def test_tuning_reports(spark, tables):
     assert len(grid) == 4 and sum(g["chosen"] for g in grid) == 1
     th = request_model.threshold_tuning(spark, tables).collect()
     assert len(th) == 19 and sum(t["best"] for t in th) == 1 and max(t["f1"] for t in th) >= 0.6
+
+
+def test_batch_scores_rank_outcomes(spark, tables):
+    from returnrisk.operators import outcomes, training
+
+    scored = request_model.batch_score_requests(spark, tables)
+    reqs = spark.read.parquet(f"{tables}/score_requests.parquet")
+    assert scored.count() == reqs.count()
+    latest = outcomes.latest_outcome(spark.read.parquet(f"{tables}/request_outcomes.parquet"), with_versions=False)
+    labelled = scored.distinct().join(latest.select("request_id", F.col("returned").alias("y")), "request_id")
+    assert training.area_under_roc(labelled) >= 0.75
