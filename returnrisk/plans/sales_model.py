@@ -12,8 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from returnrisk.operators import artifacts, sampling, training
-from returnrisk.operators.features import INDEX_SUFFIX, LABEL, PURCHASE_TIME_FEATURES, SALES_FEATURES, FeatureSpec
+from returnrisk.operators import artifacts, explain, sampling, training
+from returnrisk.operators.features import (
+    INDEX_SUFFIX,
+    LABEL,
+    PURCHASE_TIME_FEATURES,
+    SALES_FEATURES,
+    FeatureSpec,
+    fit_category_dictionary,
+    indexer_from_dictionary,
+)
 from returnrisk.operators.training import ForestParams
 from returnrisk.plans import jobs
 from returnrisk.plans.sales_reports import cleaned_sales, feature_rows
@@ -112,9 +120,7 @@ def save_and_reload_model(spark: SparkSession, tables: str) -> DataFrame:
     root = work_dir(spark, "models")
     cols = list(SALES_FEATURES.numeric) + [c + INDEX_SUFFIX for c in SALES_FEATURES.categorical]
     example = sampling.first_rows_by_hash(train, KEY, cols, 5).drop("position")
-    from pyspark.sql.types import StructType as _ST
-
-    location = artifacts.save_model(model, root, artifacts.new_run_id(), _ST([train.schema[c] for c in cols]), example)
+    location = artifacts.save_model(model, root, artifacts.new_run_id(), StructType([train.schema[c] for c in cols]), example)
     loaded = artifacts.load_model(location)
     before = training.predict(model, test, keep=[KEY] + cols).select(KEY, *cols, F.col(training.PROBABILITY).alias("p_before"))
     after = training.predict(loaded, before, keep=[KEY, "p_before"]).select(
@@ -123,14 +129,16 @@ def save_and_reload_model(spark: SparkSession, tables: str) -> DataFrame:
     return after
 
 
+def sales_indexer(spark: SparkSession, tables: str):
+    """Indexer of the sales dictionaries; unseen values map to the dictionary size."""
+    dictionary = fit_category_dictionary(cleaned_sales(spark, tables), SALES_FEATURES.categorical)
+    return indexer_from_dictionary(dictionary, SALES_FEATURES.categorical, "keep")
+
+
 def train_and_evaluate(spark: SparkSession, tables: str) -> DataFrame:
     """Fit, evaluate, log and store the sales model; one row describing the run."""
     rows = feature_rows(spark, tables)
-    cleaned = cleaned_sales(spark, tables)
-    from returnrisk.operators.features import fit_category_dictionary, indexer_from_dictionary
-
-    dictionary = fit_category_dictionary(cleaned, SALES_FEATURES.categorical)
-    indexer = indexer_from_dictionary(dictionary, SALES_FEATURES.categorical, "keep")
+    indexer = sales_indexer(spark, tables)
     root = work_dir(spark, "training")
     result = jobs.train_and_evaluate(
         spark, rows, KEY, f"{root}/models", f"{root}/runs", SALES_FEATURES, SALES_FOREST, indexer
@@ -186,16 +194,14 @@ def train_purchase_time_model(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def load_sales_model(uri: str) -> PipelineModel:
+    """Load a stored sales model (the indexer, preparation, assembler and forest)."""
     return artifacts.load_model(uri)
 
 
 def log_training_run(spark: SparkSession, tables: str) -> DataFrame:
     """Train twice (20 trees of depth 5, then 100 of depth 10) into one run log; read it back."""
-    from returnrisk.operators.features import fit_category_dictionary, indexer_from_dictionary
-
     rows = feature_rows(spark, tables)
-    dictionary = fit_category_dictionary(cleaned_sales(spark, tables), SALES_FEATURES.categorical)
-    indexer = indexer_from_dictionary(dictionary, SALES_FEATURES.categorical, "keep")
+    indexer = sales_indexer(spark, tables)
     root = work_dir(spark, "run-log")
     for trees, depth in ((20, 5), (100, 10)):
         params = ForestParams(num_trees=trees, max_depth=depth, seed=42)
@@ -207,8 +213,6 @@ def log_training_run(spark: SparkSession, tables: str) -> DataFrame:
 
 def per_row_explanations(spark: SparkSession, tables: str) -> DataFrame:
     """Each cleaned sale's return probability split into a baseline and one effect per feature."""
-    from returnrisk.operators import explain
-
     model, train, _ = fitted_sales_forest(spark, tables)
     nodes = explain.forest_nodes(spark, training.forest_of(model), work_dir(spark, "forest-nodes"))
     rows = feature_rows(spark, tables)
