@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from returnrisk.operators.outcomes import REQUEST_KEY, latest_outcome
+from returnrisk.operators.training import area_under_roc
 
 P = "return_probability"
 
@@ -81,3 +82,32 @@ def brier_score_by_model(scores: DataFrame, outcomes: DataFrame) -> DataFrame:
     # One row per model version reaches this window.
     w = Window.orderBy(F.asc("brier"), F.asc("model_version"))
     return agg.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def model_version_scorecard(scores: DataFrame, outcomes: DataFrame, cut: float = 0.5) -> DataFrame:
+    """Per model version: valid scores with an outcome, positives, accuracy at ``cut``, Brier score and exact AUC.
+
+    Counts and means come from one aggregation; the AUC of each version is
+    MLlib's exact, range-partitioned computation (one per version, and
+    versions are few).
+    """
+    rows = scores_with_outcome(scores, outcomes)
+    agg = rows.groupBy("model_version").agg(
+        F.count(F.lit(1)).alias("scores"),
+        F.count_if(F.col("y") == 1).alias("positives"),
+        F.avg(((F.col(P) >= cut).cast("int") == F.col("y")).cast("double")).alias("accuracy"),
+        F.avg(F.pow(F.col(P) - F.col("y"), 2)).alias("brier"),
+    )
+    cached = rows.persist()
+    try:
+        aucs = []
+        for r in agg.collect():
+            both = 0 < r["positives"] < r["scores"]
+            one = cached.where(F.col("model_version") == r["model_version"])
+            aucs.append((r["model_version"], area_under_roc(one) if both else None))
+    finally:
+        cached.unpersist()
+    auc_table = scores.sparkSession.createDataFrame(aucs, "model_version string, auc double")
+    return agg.join(auc_table, "model_version", "left").select(
+        "model_version", "scores", "positives", "accuracy", "brier", "auc"
+    )

@@ -204,3 +204,33 @@ def approx_revenue_quantiles(cleaned: DataFrame, accuracy: int = 10_000) -> Data
             F.col("_q")[2].alias("p99"),
         )
     )
+
+
+def buyer_return_segments(sales: DataFrame) -> DataFrame:
+    """Buyers banded by how many lines they bought (1, 2-4, 5-19, 20+), with each band's return rate.
+
+    Two aggregations: per buyer (partial aggregation absorbs a hot buyer),
+    then per band over one row per buyer. ``share_of_returns`` is the band's
+    part of all returned lines.
+    """
+    rows = _once(sales, "buyer_id", "refunded_item_count").where(F.col("buyer_id").isNotNull())
+    per_buyer = rows.groupBy("buyer_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(_returned()).alias("returned_lines")
+    )
+    band = (
+        F.when(F.col("lines") == 1, "1")
+        .when(F.col("lines") <= 4, "2-4")
+        .when(F.col("lines") <= 19, "5-19")
+        .otherwise("20+")
+    )
+    total_returned = per_buyer.select(F.sum("returned_lines")).scalar()
+    return (
+        per_buyer.groupBy(band.alias("band"))
+        .agg(
+            F.count(F.lit(1)).alias("buyers"),
+            F.sum("lines").cast("long").alias("lines"),
+            F.sum("returned_lines").cast("long").alias("returned_lines"),
+        )
+        .withColumn("return_rate", _ratio("returned_lines", "lines"))
+        .withColumn("share_of_returns", F.try_divide(F.col("returned_lines").cast("double"), total_returned.cast("double")))
+    )

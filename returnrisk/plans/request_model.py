@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StructField, StructType
 
-from returnrisk.functions.columns import category_key
+from returnrisk.functions.columns import category_key, epoch_micros
 from returnrisk.operators import artifacts, outcomes, sampling, scoring, training
 from returnrisk.operators.features import LABEL, SALES_FEATURES, fit_category_dictionary, indexer_from_dictionary
 from returnrisk.operators.outcomes import REQUEST_KEY
@@ -225,3 +225,62 @@ def threshold_tuning(spark: SparkSession, tables: str) -> DataFrame:
     return spark.createDataFrame(
         [(r["threshold"], r["precision"], r["recall"], r["f1"], r["threshold"] == best) for r in metrics], schema
     )
+
+
+# Population stability index above which a feature counts as drifted.
+PSI_ALERT = 0.2
+# Floor for a bin's share when computing the index, so empty bins stay finite.
+PSI_FLOOR = 1e-4
+
+
+def request_feature_bins() -> list[tuple[str, "F.Column"]]:
+    """Each request feature as a bin label; nulls get their own bin."""
+    missing = F.lit("<null>")
+    return [
+        ("category", F.coalesce(category_key("category"), missing)),
+        ("customer_type", F.coalesce(F.col("customer_type"), missing)),
+        ("payment_method", F.coalesce(category_key("payment_method"), missing)),
+        ("delivery_time_days", F.coalesce(F.col("delivery_time_days").cast("string"), missing)),
+        ("quantity", F.coalesce(F.col("quantity").cast("string"), missing)),
+        ("price_band", F.coalesce(F.floor(F.log2(F.col("price") + 1)).cast("long").cast("string"), missing)),
+    ]
+
+
+def request_feature_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Population stability index of each request feature, first versus last quarter of request time.
+
+    Distinct requests are binned per feature (categories by trimmed lower
+    case, prices by powers of two); the index sums (late - early) x
+    ln(late / early) over bins, with shares floored at 1e-4. One aggregation
+    pass bins all features; only bin counts are joined.
+    """
+    reqs = distinct_request_rows(spark, tables).withColumn("_t", epoch_micros("requested_at"))
+    t0 = reqs.select(F.min("_t")).scalar()
+    t1 = reqs.select(F.max("_t")).scalar()
+    period = (
+        F.when((F.col("_t") - t0) * 4 < (t1 - t0), F.lit("early"))
+        .when((t1 - F.col("_t")) * 4 <= (t1 - t0), F.lit("late"))
+    )
+    bins = F.array(*[F.struct(F.lit(n).alias("feature"), b.alias("bin")) for n, b in request_feature_bins()])
+    counts = (
+        reqs.select(period.alias("period"), F.inline(bins))
+        .where(F.col("period").isNotNull())
+        .groupBy("feature", "period", "bin")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    totals = counts.groupBy("feature", "period").agg(F.sum("n").alias("total"))
+    shares = counts.join(totals, ["feature", "period"]).withColumn("share", F.col("n") / F.col("total"))
+    early = shares.where(F.col("period") == "early").select("feature", "bin", F.col("share").alias("e"))
+    late = shares.where(F.col("period") == "late").select("feature", "bin", F.col("share").alias("l"))
+    e = F.greatest(F.coalesce(F.col("e"), F.lit(0.0)), F.lit(PSI_FLOOR))
+    l = F.greatest(F.coalesce(F.col("l"), F.lit(0.0)), F.lit(PSI_FLOOR))
+    return (
+        early.join(late, ["feature", "bin"], "full")
+        .groupBy("feature")
+        .agg(F.count(F.lit(1)).alias("bins"), F.sum((l - e) * F.log(l / e)).alias("psi"))
+        .withColumn("drifted", F.col("psi") > PSI_ALERT)
+    )
+
+
+def distinct_request_rows(spark: SparkSession, tables: str) -> DataFrame:
+    return outcomes.distinct_requests(requests(spark, tables))

@@ -132,3 +132,47 @@ REQUEST_SQL = {
     "calibration_by_decile": CALIBRATION_BY_DECILE_SQL,
     "brier_score_by_model": BRIER_SCORE_BY_MODEL_SQL,
 }
+
+REQUEST_FEATURE_DRIFT_SQL = """
+WITH r AS (SELECT DISTINCT * FROM score_requests),
+t AS (SELECT *, epoch_us(requested_at) AS ts FROM r),
+b AS (SELECT min(ts) AS t0, max(ts) AS t1 FROM t),
+p AS (SELECT t.*, CASE WHEN (ts - t0) * 4 < (t1 - t0) THEN 'early'
+                       WHEN (t1 - ts) * 4 <= (t1 - t0) THEN 'late' END AS period FROM t, b),
+bins AS (
+  SELECT period, 'category' AS feature, coalesce(lower(trim(category)), '<null>') AS bin FROM p
+  UNION ALL SELECT period, 'customer_type', coalesce(customer_type, '<null>') FROM p
+  UNION ALL SELECT period, 'payment_method', coalesce(lower(trim(payment_method)), '<null>') FROM p
+  UNION ALL SELECT period, 'delivery_time_days', coalesce(CAST(delivery_time_days AS VARCHAR), '<null>') FROM p
+  UNION ALL SELECT period, 'quantity', coalesce(CAST(quantity AS VARCHAR), '<null>') FROM p
+  UNION ALL SELECT period, 'price_band', coalesce(CAST(CAST(floor(log2(price + 1)) AS BIGINT) AS VARCHAR), '<null>') FROM p),
+counts AS (SELECT feature, period, bin, count(*) AS n FROM bins WHERE period IS NOT NULL GROUP BY 1, 2, 3),
+shares AS (SELECT feature, period, bin, n / sum(n) OVER (PARTITION BY feature, period) AS share FROM counts),
+e AS (SELECT feature, bin, share AS e FROM shares WHERE period = 'early'),
+l AS (SELECT feature, bin, share AS l FROM shares WHERE period = 'late'),
+j AS (SELECT coalesce(e.feature, l.feature) AS feature,
+             greatest(coalesce(e, 0), 0.0001) AS e, greatest(coalesce(l, 0), 0.0001) AS l
+      FROM e FULL OUTER JOIN l ON e.feature = l.feature AND e.bin = l.bin)
+SELECT feature, CAST(count(*) AS BIGINT) AS bins, sum((l - e) * ln(l / e)) AS psi, sum((l - e) * ln(l / e)) > 0.2 AS drifted
+FROM j GROUP BY feature
+"""
+
+REQUEST_SQL["request_feature_drift"] = REQUEST_FEATURE_DRIFT_SQL
+
+MODEL_VERSION_SCORECARD_SQL = f"""
+WITH {VALID_SCORES_CTE},
+ranked AS (SELECT *, rank() OVER (PARTITION BY model_version ORDER BY p)
+                     + (count(*) OVER (PARTITION BY model_version, p) - 1) / 2.0 AS mid_rank FROM valid),
+agg AS (SELECT model_version, CAST(count(*) AS BIGINT) AS scores,
+               CAST(count(*) FILTER (WHERE y = 1) AS BIGINT) AS positives,
+               avg(CASE WHEN CAST(p >= 0.5 AS INTEGER) = y THEN 1.0 ELSE 0.0 END) AS accuracy,
+               avg((p - y) * (p - y)) AS brier,
+               sum(mid_rank) FILTER (WHERE y = 1) AS rank_sum
+        FROM ranked GROUP BY model_version)
+SELECT model_version, scores, positives, accuracy, brier,
+       CASE WHEN positives > 0 AND positives < scores
+            THEN (rank_sum - positives * (positives + 1) / 2.0) / (positives * (scores - positives)) END AS auc
+FROM agg
+"""
+
+REQUEST_SQL["model_version_scorecard"] = MODEL_VERSION_SCORECARD_SQL

@@ -194,3 +194,7 @@ def normalize_headers(spark: SparkSession, tables: str) -> DataFrame:
         c = clashes[0]
         raise ValueError(f"columns {c['raw'][0]!r} and {c['raw'][1]!r} both normalize to {c['normalized_name']!r}")
     return headers.select("position", "raw_name", "normalized_name").distinct()
+
+
+def buyer_return_segments(spark: SparkSession, tables: str) -> DataFrame:
+    return reports.buyer_return_segments(sales(spark, tables))

@@ -285,3 +285,17 @@ SALES_SQL = {
     "normalize_headers": NORMALIZE_HEADERS_SQL,
     "export_cleaned_single_file": DROP_INCOMPLETE_ROWS_SQL,
 }
+
+BUYER_RETURN_SEGMENTS_SQL = f"""
+WITH {ONCE_CTE},
+per_buyer AS (SELECT buyer_id, count(*) AS lines, count(*) FILTER (WHERE {RETURNED}) AS returned_lines
+              FROM once WHERE buyer_id IS NOT NULL GROUP BY buyer_id)
+SELECT CASE WHEN lines = 1 THEN '1' WHEN lines <= 4 THEN '2-4' WHEN lines <= 19 THEN '5-19' ELSE '20+' END AS band,
+       CAST(count(*) AS BIGINT) AS buyers, CAST(sum(lines) AS BIGINT) AS lines,
+       CAST(sum(returned_lines) AS BIGINT) AS returned_lines,
+       sum(returned_lines) / sum(lines) AS return_rate,
+       sum(returned_lines) / (SELECT sum(returned_lines) FROM per_buyer) AS share_of_returns
+FROM per_buyer GROUP BY 1
+"""
+
+SALES_SQL["buyer_return_segments"] = BUYER_RETURN_SEGMENTS_SQL

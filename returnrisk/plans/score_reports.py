@@ -26,3 +26,7 @@ def calibration_by_decile(spark: SparkSession, tables: str) -> DataFrame:
 
 def brier_score_by_model(spark: SparkSession, tables: str) -> DataFrame:
     return monitoring.brier_score_by_model(_scores(spark, tables), read_table(spark, tables, OUTCOMES))
+
+
+def model_version_scorecard(spark: SparkSession, tables: str) -> DataFrame:
+    return monitoring.model_version_scorecard(_scores(spark, tables), read_table(spark, tables, OUTCOMES))
