@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from returnrisk.operators import artifacts, sampling
-from returnrisk.operators.cleaning import drop_incomplete_rows
+from returnrisk.operators.cleaning import any_missing, drop_incomplete_rows, quarantine_incomplete_rows
 from returnrisk.operators.features import (
     INDEX_SUFFIX,
     LABEL,
@@ -89,8 +89,6 @@ def clean_sales_frame(
 
 
 def _any_missing_except(df: DataFrame, keep: str):
-    from returnrisk.operators.cleaning import any_missing
-
     return any_missing(df.drop(keep))
 
 
@@ -128,6 +126,19 @@ def build_feature_table(
     return features_uri
 
 
+def clean_with_quarantine(
+    spark: SparkSession, rows: DataFrame, cleaned_uri: str, quarantine_uri: str, keys: Sequence[str] = ("sale_id",)
+) -> tuple[str, str]:
+    """Write the complete rows and, beside them, the dropped rows with their missing columns.
+
+    Both outputs come from the same input with complementary filters, so their
+    row counts add up to the input's.
+    """
+    write_parquet(drop_incomplete_rows(rows), cleaned_uri)
+    write_parquet(quarantine_incomplete_rows(rows, keys), quarantine_uri)
+    return cleaned_uri, quarantine_uri
+
+
 @dataclass(frozen=True)
 class TrainingResult:
     run_id: str

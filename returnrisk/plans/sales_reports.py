@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from returnrisk.operators import cleaning, features, reports, sampling
 from returnrisk.operators.features import SALES_FEATURES
+from returnrisk.plans import jobs
+from returnrisk.session import work_dir
+from returnrisk.sources.parquet import write_parquet
 from returnrisk.sources.tables import CSV_LINES, REQUESTS, SALES, read_table
 
 
@@ -28,8 +31,10 @@ def drop_incomplete_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def quarantine_incomplete_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """Sales rows that cleaning drops, with their missing columns."""
-    return cleaning.quarantine_incomplete_rows(sales(spark, tables), ["sale_id"])
+    """Sales rows that cleaning drops, with their missing columns, stored beside the cleaned table."""
+    root = work_dir(spark, "cleaning")
+    _, quarantine = jobs.clean_with_quarantine(spark, sales(spark, tables), f"{root}/cleaned", f"{root}/quarantine")
+    return spark.read.parquet(quarantine)
 
 
 def column_null_profile(spark: SparkSession, tables: str) -> DataFrame:
@@ -68,8 +73,10 @@ def select_features(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def fit_category_index(spark: SparkSession, tables: str) -> DataFrame:
-    """Frequency-ranked dictionaries of category and version over cleaned sales."""
-    return features.fit_category_dictionary(cleaned_sales(spark, tables), SALES_FEATURES.categorical)
+    """Frequency-ranked dictionaries of category and version over cleaned sales, stored for scoring."""
+    target = f"{work_dir(spark, 'dictionary')}/dictionary"
+    write_parquet(features.fit_category_dictionary(cleaned_sales(spark, tables), SALES_FEATURES.categorical), target)
+    return spark.read.parquet(target)
 
 
 def feature_rows(spark: SparkSession, tables: str, spec=SALES_FEATURES) -> DataFrame:
@@ -89,8 +96,10 @@ def apply_category_index(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def build_feature_table(spark: SparkSession, tables: str) -> DataFrame:
-    """The model-ready table without row key."""
-    return feature_rows(spark, tables).drop("sale_id")
+    """Build and store the model-ready table (and its dictionaries); read it back."""
+    root = work_dir(spark, "features")
+    out = jobs.build_feature_table(spark, sales(spark, tables), f"{root}/features", f"{root}/dictionary")
+    return spark.read.parquet(out)
 
 
 def purchase_time_feature_table(spark: SparkSession, tables: str) -> DataFrame:
