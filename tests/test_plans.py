@@ -44,3 +44,14 @@ def test_split_needs_no_shuffle(spark, tables):
     df = sampling.train_test_split(spark.read.parquet(f"{tables}/product_sales.parquet"), "sale_id")
     assert "Exchange" not in _plan(df)
     assert jobs.SOURCE_KEY == "source_key"
+
+
+def test_scoring_plan_has_no_python(spark, tables):
+    from returnrisk.operators import scoring
+    from returnrisk.operators.training import ForestParams
+
+    reqs = spark.read.parquet(f"{tables}/score_requests.parquet")
+    labelled = jobs.request_rows(reqs, spark.read.parquet(f"{tables}/request_outcomes.parquet"))
+    model = jobs.fit_request_model(labelled, ForestParams(num_trees=5, max_depth=3))
+    plan = _plan(scoring.score_returns(model, reqs, ["request_id"], ["requested_at", "received_at"]))
+    assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "Exchange" not in plan
