@@ -7,6 +7,7 @@ from returnrisk.operators import cleaning
 
 
 def test_drop_incomplete_rows_counts_nan_and_null_but_not_strings(spark):
+    # Made-up rows for the test.
     rows = [
         (1, "a", 1.0, 1),
         (2, None, 1.0, 1),  # null string

@@ -7,6 +7,7 @@ OUT = "request_id long, returned int, refunded_item_count int, observed_at times
 
 
 def test_latest_outcome_ties(spark):
+    # Made-up outcome rows for the test.
     rows = [
         (1, 0, 0, T1, "carrier"),
         (1, 1, 2, T2, "warehouse"),  # later wins
@@ -22,6 +23,7 @@ def test_latest_outcome_ties(spark):
 
 
 def test_range_audit_does_not_count_nan_as_above_one(spark):
+    # Made-up stored scores for the test.
     rows = [(1, 1, "P", "C", float("nan"), "m", T1), (2, 1, None, "C", 1.5, "m", T1),
             (3, 2, "P", "C", -0.1, "m", T1), (4, 3, "P", "C", None, "m", T1), (5, 3, "P", "C", 0.5, "m", T2)]
     scores = spark.createDataFrame(

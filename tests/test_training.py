@@ -10,7 +10,7 @@ SMALL = ForestParams(num_trees=20, max_depth=5, seed=42)
 
 
 def _planted(spark, n=3000, categories=6):
-    """Rows labelled by a planted rule: long delivery, or a promo with many items."""
+    """Made-up rows for the test, labelled by a planted rule: long delivery, or category c3 with large x."""
     df = spark.range(0, n).select(
         F.col("id").alias("k"),
         (F.col("id") % 97).cast("double").alias("x"),
