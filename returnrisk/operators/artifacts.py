@@ -110,14 +110,15 @@ def save_model(
     ``input_schema`` is the schema the model accepts and ``example`` a few
     input rows; both are kept beside each copy.
     """
-    spark = SparkSession.getActiveSession()
-    run_copy, current = f"{root}/runs/{run_id}", f"{root}/current"
-    _save_one(model, run_copy, input_schema, example)
-    # The current model is a file copy of the run's copy (model-sized, no Spark job).
-    for suffix in ("", ".schema.json", ".example"):
-        if fs.exists(spark, run_copy + suffix):
-            fs.copy_tree(spark, run_copy + suffix, current + suffix)
-    return current
+    if example is not None:
+        example = example.cache()
+    try:
+        _save_one(model, f"{root}/runs/{run_id}", input_schema, example)
+        _save_one(model, f"{root}/current", input_schema, example)
+    finally:
+        if example is not None:
+            example.unpersist()
+    return f"{root}/current"
 
 
 def load_model(uri: str) -> PipelineModel:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 # Largest node table accepted for shipping to executors.
-MAX_NODES = 5_000_000
+MAX_NODES = 2_000_000
 
 
 def forest_nodes(spark: SparkSession, forest: RandomForestClassificationModel, scratch_uri: str) -> dict[str, np.ndarray]:

@@ -55,7 +55,7 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
 
 
 def delete(spark: SparkSession, uri: str) -> None:
-    """Remove a location recursively. Callers use it only on folders they created."""
+    """Remove a location recursively; only for folders the caller created in the same run."""
     fs, path = _fs_and_path(spark, uri)
     if fs.exists(path):
         fs.delete(path, True)
@@ -86,14 +86,3 @@ def write_text_file(spark: SparkSession, uri: str, text: str) -> None:
     finally:
         out.close()
 
-
-def copy_tree(spark: SparkSession, src: str, dst: str) -> None:
-    """Copy a small folder (such as a stored model) to ``dst``, replacing what was there."""
-    jvm = spark.sparkContext._jvm
-    src_fs, src_path = _fs_and_path(spark, src)
-    dst_fs, dst_path = _fs_and_path(spark, dst)
-    if dst_fs.exists(dst_path):
-        dst_fs.delete(dst_path, True)
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    if not jvm.org.apache.hadoop.fs.FileUtil.copy(src_fs, src_path, dst_fs, dst_path, False, conf):
-        raise OSError(f"could not copy {src} to {dst}")

@@ -28,9 +28,12 @@ def export_single_file(df: DataFrame, target_file: str, staging: str | None = No
 
     Meant for small exports: the upstream plan stays parallel and only the last
     step is one task (``repartition(1)``, not ``coalesce(1)``). An empty input
-    still yields one file with the schema. No data file produced is an error.
+    still yields one file with the schema. No data file produced is an error,
+    and so is an existing target: publish each export under a new name.
     """
     spark = df.sparkSession
+    if fs.exists(spark, target_file):
+        raise FileExistsError(f"{target_file} already exists")
     staging = staging or f"{target_file.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
     df.repartition(1).write.mode("overwrite").option("compression", "snappy").parquet(staging)
     parts = [n for n in fs.list_files(spark, staging) if n.endswith(".parquet")]
@@ -38,9 +41,8 @@ def export_single_file(df: DataFrame, target_file: str, staging: str | None = No
         raise FileNotFoundError(f"the export to {staging} produced no Parquet data file")
     if len(parts) > 1:
         raise RuntimeError(f"the export to {staging} produced {len(parts)} files, expected one")
-    if fs.exists(spark, target_file):
-        fs.delete(spark, target_file)
     fs.rename(spark, f"{staging}/{parts[0]}", target_file)
+    # The staging folder was created above, in this call.
     fs.delete(spark, staging)
     return target_file
 

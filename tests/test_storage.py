@@ -50,3 +50,11 @@ def test_completion_marker(spark, scratch):
     write_parquet(spark.range(1), f"{scratch}/x")
     assert fs.is_complete(spark, f"{scratch}/x")
     assert not fs.is_complete(spark, f"{scratch}/missing")
+
+
+def test_single_file_export_never_replaces_a_file(spark, scratch):
+    target = f"{scratch}/once.parquet"
+    export_single_file(spark.range(3), target)
+    with pytest.raises(FileExistsError):
+        export_single_file(spark.range(5), target)
+    assert spark.read.parquet(target).count() == 3
