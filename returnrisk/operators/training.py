@@ -46,6 +46,8 @@ class ForestParams:
     # Memory per executor for split statistics; more lets one pass over the
     # rows split more nodes at once.
     max_memory_mb: int = 1024
+    # Training rows per partition (at least one partition per core).
+    rows_per_partition: int = 1_000_000
 
     def subset_for(self, num_features: int) -> str:
         if self.feature_subset:
@@ -88,6 +90,7 @@ def fit_forest(
     params: ForestParams = ForestParams(),
     indexer: StringIndexerModel | None = None,
     label: str = LABEL,
+    key: str | None = None,
 ) -> PipelineModel:
     """Fit a forest on rows whose categorical features are already indexed.
 
@@ -96,23 +99,34 @@ def fit_forest(
     are persisted for the duration of the fit (the forest makes one pass per
     tree level) and released afterwards. When ``indexer`` is given it becomes
     the first stage, so the returned model accepts raw category strings.
+
+    ``key`` names a row key (rows sharing it are copies). Rows are spread by
+    it, so even many rows with equal features land on many partitions;
+    without a key they are spread by their values.
     """
     prepare = SQLTransformer(statement=prepare_statement(spec))
     assemble = VectorAssembler(inputCols=assembler_inputs(spec), outputCol="features", handleInvalid="error")
-    columns = encoded.select(*spec.numeric, *[c + INDEX_SUFFIX for c in spec.categorical], F.col(label).alias("_y"))
+    features = [*spec.numeric, *[c + INDEX_SUFFIX for c in spec.categorical]]
+    columns = encoded.select(
+        *([key] if key else []), *features, F.col(label).cast("double").alias("_label")
+    )
+    counts = require_two_classes(columns, "_label")
+    # Every tree level is one pass over the rows. The forest draws bootstrap
+    # samples per partition in row order, so rows are placed by a hash of their
+    # values into a count that depends only on the row count, and sorted: the
+    # same rows give the same forest however the input was partitioned, and
+    # small inputs still use every core.
+    parallelism = encoded.sparkSession.sparkContext.defaultParallelism
+    partitions = max(parallelism, math.ceil(sum(counts.values()) / params.rows_per_partition))
+    spread = [key] if key else columns.columns
+    placed = columns.repartition(partitions, *spread).sortWithinPartitions(*columns.columns)
     # Binary label metadata spares the forest a pass to find the number of classes.
     label_meta = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": "_label"}}
-    data = assemble.transform(prepare.transform(columns)).select(
-        "features", F.col("_y").cast("double").alias("_label", metadata=label_meta)
+    data = assemble.transform(prepare.transform(placed)).select(
+        "features", F.col("_label").alias("_label", metadata=label_meta)
     )
-    # Every tree level is one pass over the rows; spread small inputs over all
-    # cores first (large inputs already have more partitions than cores).
-    parallelism = data.sparkSession.sparkContext.defaultParallelism
-    if data.rdd.getNumPartitions() < parallelism:
-        data = data.repartition(parallelism)
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        require_two_classes(data, "_label")
         forest = RandomForestClassifier(
             featuresCol="features",
             labelCol="_label",

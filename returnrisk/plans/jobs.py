@@ -195,7 +195,7 @@ def _train_and_evaluate(
     spark, prepared, key, model_root, run_log_uri, spec, params, indexer, experiment, run_id, started
 ) -> TrainingResult:
     train, test = sampling.split_sides(prepared, key, params.seed)
-    core = fit_forest(train, spec, params)
+    core = fit_forest(train, spec, params, key=key)
     metrics = holdout_metrics(predict(core, test, keep=[key, LABEL])).first()
     n_train = train.count()
     model = PipelineModel(stages=[indexer] + list(core.stages)) if indexer is not None else core
@@ -341,7 +341,7 @@ def fit_request_model(
     encoded = indexer.transform(labelled)
     for c in spec.categorical:
         encoded = encoded.withMetadata(c + INDEX_SUFFIX, {})
-    core = fit_forest(encoded, spec, params)
+    core = fit_forest(encoded, spec, params, key=REQUEST_KEY if REQUEST_KEY in labelled.columns else None)
     return PipelineModel(stages=[indexer] + list(core.stages))
 
 

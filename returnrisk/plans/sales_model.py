@@ -45,7 +45,7 @@ def split_feature_rows(spark: SparkSession, tables: str, spec: FeatureSpec = SAL
 
 def fitted_sales_forest(spark: SparkSession, tables: str, spec: FeatureSpec = SALES_FEATURES, params: ForestParams = SALES_FOREST):
     train, test = split_feature_rows(spark, tables, spec)
-    model = training.fit_forest(train, spec, params)
+    model = training.fit_forest(train, spec, params, key=KEY)
     return model, train, test
 
 
@@ -234,8 +234,8 @@ def compare_single_machine_forest(spark: SparkSession, tables: str) -> DataFrame
     train, test = split_feature_rows(spark, tables)
     train, test = train.persist(), test.persist()
     try:
-        wide = training.fit_forest(train, SALES_FEATURES, SINGLE_MACHINE_FOREST)
-        own = training.fit_forest(train, SALES_FEATURES, SALES_FOREST)
+        wide = training.fit_forest(train, SALES_FEATURES, SINGLE_MACHINE_FOREST, key=KEY)
+        own = training.fit_forest(train, SALES_FEATURES, SALES_FOREST, key=KEY)
         inputs = list(SALES_FEATURES.numeric) + [c + INDEX_SUFFIX for c in SALES_FEATURES.categorical]
         a = training.predict(wide, test, keep=[KEY, LABEL] + inputs).select(
             KEY, LABEL, *inputs, F.col(training.PREDICTION).alias("p_wide")
