@@ -53,5 +53,15 @@ def is_missing(name: str, data_type: DataType) -> Column:
 
 
 def epoch_micros(c: str | Column) -> Column:
-    """Microseconds since 1970-01-01 of a timestamp without time zone (no zone shift)."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(c).cast("timestamp_ntz"))
+    """Microseconds since 1970-01-01 of a timestamp without time zone.
+
+    Built from the day-time interval to the epoch, so no session time zone is
+    applied (a cast to a zoned timestamp would shift around daylight-saving
+    changes).
+    """
+    iv = _col(c).cast("timestamp_ntz") - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    days = F.extract(F.lit("DAY"), iv).cast("long")
+    hours = F.extract(F.lit("HOUR"), iv).cast("long")
+    minutes = F.extract(F.lit("MINUTE"), iv).cast("long")
+    micros = (F.extract(F.lit("SECOND"), iv) * F.lit(1_000_000)).cast("long")
+    return days * 86_400_000_000 + hours * 3_600_000_000 + minutes * 60_000_000 + micros

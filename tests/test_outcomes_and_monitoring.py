@@ -34,3 +34,17 @@ def test_range_audit_does_not_count_nan_as_above_one(spark):
     latest = {r["request_id"]: r for r in monitoring.latest_score_per_request(scores).collect()}
     assert latest[1]["score_id"] == 2 and latest[1]["times_scored"] == 2
     assert latest[3]["score_id"] == 5
+
+
+def test_epoch_micros_ignores_session_zone(spark):
+    from returnrisk.functions.columns import epoch_micros
+
+    df = spark.createDataFrame([(datetime(2024, 3, 31, 2, 30, 0, 123456),)], "t timestamp_ntz")
+    expected = int((datetime(2024, 3, 31, 2, 30, 0, 123456) - datetime(1970, 1, 1)).total_seconds()) * 1_000_000 + 123456
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Europe/Paris", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert df.select(epoch_micros("t")).first()[0] == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
