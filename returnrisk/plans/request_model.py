@@ -13,7 +13,7 @@ from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, St
 
 from returnrisk.functions.columns import category_key, epoch_micros
 from returnrisk.operators import artifacts, outcomes, sampling, scoring, training
-from returnrisk.operators.features import LABEL, SALES_FEATURES, fit_category_dictionary, indexer_from_dictionary
+from returnrisk.operators.features import LABEL, fit_category_dictionary, indexer_from_dictionary
 from returnrisk.operators.outcomes import REQUEST_KEY
 from returnrisk.operators.training import ForestParams
 from returnrisk.plans import jobs

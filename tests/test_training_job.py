@@ -3,8 +3,6 @@
 import os
 import random
 
-from pyspark.sql import functions as F
-
 from returnrisk.operators.training import ForestParams
 from returnrisk.plans import jobs
 
