@@ -3,7 +3,8 @@
 Layout under a model root::
 
     <root>/current/              the model scoring loads (PipelineModel)
-    <root>/current.schema.json   its input schema
+    <root>/current.schema.json   its input schema (the fields scoring requires)
+    <root>/current.output.json   its output schema
     <root>/current.example/      five example input rows (Parquet)
     <root>/runs/<run_id>/...     the same three items per training run
 
@@ -90,10 +91,17 @@ def read_run_log(spark: SparkSession, run_log_uri: str) -> DataFrame:
     return spark.read.schema(RUN_LOG_SCHEMA).parquet(run_log_uri)
 
 
+# What every stored model returns per input row.
+OUTPUT_SCHEMA = StructType(
+    [StructField("prediction", IntegerType(), False), StructField("return_probability", DoubleType(), False)]
+)
+
+
 def _save_one(model: PipelineModel, uri: str, input_schema: StructType, example: DataFrame | None) -> None:
     spark = SparkSession.getActiveSession()
     model.write().overwrite().save(uri)
     fs.write_text_file(spark, f"{uri}.schema.json", input_schema.json())
+    fs.write_text_file(spark, f"{uri}.output.json", OUTPUT_SCHEMA.json())
     if example is not None:
         example.coalesce(1).write.mode("overwrite").parquet(f"{uri}.example")
 
@@ -126,7 +134,10 @@ def load_model(uri: str) -> PipelineModel:
     return PipelineModel.load(uri)
 
 
-def load_input_schema(spark: SparkSession, uri: str) -> StructType:
+def load_input_schema(spark: SparkSession, uri: str) -> StructType | None:
+    """The input schema stored beside a model, or None when the model has none."""
+    if not fs.exists(spark, f"{uri}.schema.json"):
+        return None
     return StructType.fromJson(json.loads(fs.read_text_file(spark, f"{uri}.schema.json")))
 
 

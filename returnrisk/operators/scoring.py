@@ -67,13 +67,16 @@ def score_returns(
     requests: DataFrame,
     keys: Sequence[str] = ("request_id",),
     carried: Sequence[str] = (),
+    schema: StructType | None = None,
 ) -> DataFrame:
     """Class-1 probability for every request row, repeats kept.
 
-    Output: keys, ``product_id``, ``customer_id``, ``return_probability``.
-    The model runs in the JVM on every partition; nothing is collected.
+    Rows are first checked against ``schema`` (the model's stored input
+    schema; the request fields by default). Output: keys, ``product_id``,
+    ``customer_id``, ``return_probability``. The model runs in the JVM on
+    every partition; nothing is collected.
     """
-    conformed = conform_requests(requests, keys, carried)
+    conformed = conform_requests(requests, keys, carried, schema or REQUEST_SCHEMA)
     scored = model.transform(conformed)
     return scored.select(*keys, *IDENTIFIERS, class_one_probability().alias(PROBABILITY))
 

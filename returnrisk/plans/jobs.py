@@ -401,8 +401,13 @@ def batch_score_requests(
     predictions_uri: str,
     carried: Sequence[str] = ("requested_at", "received_at"),
 ) -> str:
-    """Score every request row with the stored model (loaded once) and write the predictions."""
+    """Score every request row with the stored model (loaded once) and write the predictions.
+
+    Rows must carry exactly the fields of the model's stored input schema
+    (plus ``request_id`` and the carried columns).
+    """
     model = artifacts.load_model(model_uri)
-    scored = score_returns(model, requests, keys=[REQUEST_KEY], carried=carried)
+    schema = artifacts.load_input_schema(spark, model_uri)
+    scored = score_returns(model, requests, keys=[REQUEST_KEY], carried=carried, schema=schema)
     write_parquet(scored, predictions_uri)
     return predictions_uri

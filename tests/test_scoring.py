@@ -62,3 +62,17 @@ def test_scoring_keeps_rows_schema_and_handles_unseen(spark, tables):
                             (2, "P9", "Automotive", 5.0, "C9", "Gold", 30, "crypto", 0)])
     probs = [r["return_probability"] for r in scoring.score_returns(model, odd.withColumn("requested_at", F.current_timestamp()).withColumn("received_at", F.current_timestamp()), keys, carried).collect()]
     assert all(p is not None and 0 <= p <= 1 for p in probs)
+
+
+def test_batch_scoring_checks_the_stored_signature(spark, tables, scratch):
+    reqs = spark.read.parquet(f"{tables}/score_requests.parquet")
+    outs = spark.read.parquet(f"{tables}/request_outcomes.parquet")
+    model, result = jobs.train_request_model(
+        spark, reqs, outs, f"{scratch}/models", f"{scratch}/runs", ForestParams(num_trees=5, max_depth=3)
+    )
+    out = jobs.batch_score_requests(spark, reqs, result["model_location"], f"{scratch}/pred")
+    assert spark.read.parquet(out).count() == reqs.count()
+    with pytest.raises(ValueError, match="payment_method"):
+        jobs.batch_score_requests(spark, reqs.drop("payment_method"), result["model_location"], f"{scratch}/pred2")
+    with pytest.raises(ValueError, match="coupon"):
+        jobs.batch_score_requests(spark, reqs.withColumn("coupon", F.lit(1)), result["model_location"], f"{scratch}/pred3")
