@@ -8,7 +8,7 @@ Commands:
 - ``score REQUESTS MODEL OUT``: score a Parquet table of requests with a
   stored model and write the predictions.
 - ``report NAME TABLES OUT``: run a named report over a folder of tables and
-  write it as Parquet.
+  write it as Parquet (``--explain`` prints its physical plan instead).
 """
 
 from __future__ import annotations
@@ -54,7 +54,8 @@ def main(argv: list[str] | None = None) -> int:
     report = sub.add_parser("report")
     report.add_argument("name")
     report.add_argument("tables")
-    report.add_argument("out")
+    report.add_argument("out", nargs="?", help="Parquet location; omit with --explain")
+    report.add_argument("--explain", action="store_true", help="print the formatted physical plan instead")
 
     args = parser.parse_args(argv)
     spark = build_session(args.master)
@@ -65,8 +66,14 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "score":
         print(jobs.batch_score_requests(spark, spark.read.parquet(args.requests), args.model, args.out))
     else:
-        write_parquet(find_report(args.name)(spark, args.tables), args.out)
-        print(args.out)
+        df = find_report(args.name)(spark, args.tables)
+        if args.explain:
+            df.explain("formatted")
+        else:
+            if not args.out:
+                raise SystemExit("report needs an output location unless --explain is given")
+            write_parquet(df, args.out)
+            print(args.out)
     return 0
 
 
