@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
+    NumericType,
     StringType,
     StructField,
     StructType,
@@ -45,9 +46,10 @@ def conform_requests(
 ) -> DataFrame:
     """Check that rows carry exactly the request fields, then order and type them.
 
-    Fields may come in any order. A missing field, or a column that is
-    neither a field nor a declared key or carried column, is an error naming
-    it. Values are unchanged; the output is keys, fields, carried columns.
+    Fields may come in any order. A missing field, a column that is neither a
+    field nor a declared key or carried column, or a field of another kind of
+    type (numbers may widen or narrow, nothing else) is an error naming it.
+    Values are unchanged; the output is keys, fields, carried columns.
     """
     fields = [f.name for f in schema.fields]
     present = set(df.columns)
@@ -58,6 +60,14 @@ def conform_requests(
     extra = [c for c in df.columns if c not in allowed]
     if extra:
         raise ValueError(f"undeclared request columns: {', '.join(extra)}")
+    wrong = [
+        f"{f.name} ({df.schema[f.name].dataType.simpleString()}, expected {f.dataType.simpleString()})"
+        for f in schema.fields
+        if df.schema[f.name].dataType != f.dataType
+        and not (isinstance(df.schema[f.name].dataType, NumericType) and isinstance(f.dataType, NumericType))
+    ]
+    if wrong:
+        raise ValueError(f"request columns of the wrong type: {', '.join(wrong)}")
     typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
     return df.select(*keys, *typed, *carried)
 

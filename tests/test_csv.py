@@ -97,3 +97,15 @@ def test_clean_sales_drops_incomplete_and_unparsable_lines(spark, scratch):
     assert dict(df.dtypes)["date"] == "date" and dict(df.dtypes)["item_id_sku"] == "bigint"
     keyed = jobs.clean_sales_frame(spark, f"{scratch}/raw", with_source_key=True)
     assert sorted(r["source_key"] for r in keyed.collect()) == ["f.csv:2", "f.csv:6", "f.csv:7"]
+
+
+def test_header_report_names_both_colliding_columns(spark, scratch):
+    from returnrisk.plans import sales_reports
+
+    # A made-up export whose header has two names that normalize alike.
+    lines = spark.createDataFrame(
+        [("f.csv", 1, "A B,a_b,c"), ("f.csv", 2, "1,2,3")], "file_name string, line_no long, line string"
+    )
+    lines.write.parquet(f"{scratch}/tables/sales_csv_lines.parquet")
+    with pytest.raises(ValueError, match="'A B'.*'a_b'"):
+        sales_reports.normalize_headers(spark, f"{scratch}/tables")

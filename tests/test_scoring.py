@@ -76,3 +76,11 @@ def test_batch_scoring_checks_the_stored_signature(spark, tables, scratch):
         jobs.batch_score_requests(spark, reqs.drop("payment_method"), result["model_location"], f"{scratch}/pred2")
     with pytest.raises(ValueError, match="coupon"):
         jobs.batch_score_requests(spark, reqs.withColumn("coupon", F.lit(1)), result["model_location"], f"{scratch}/pred3")
+
+
+def test_conform_names_a_field_of_the_wrong_type(spark):
+    df = _requests(spark, [(1, "P1", "Shoes", 9.9, "C1", "New", 3, "card", 1)])
+    with pytest.raises(ValueError, match="price"):
+        scoring.conform_requests(df.withColumn("price", F.lit("cheap")), keys=["request_id"])
+    widened = scoring.conform_requests(df.withColumn("quantity", F.col("quantity").cast("long")), keys=["request_id"])
+    assert dict(widened.dtypes)["quantity"] == "int"
