@@ -77,3 +77,10 @@ def test_batch_scores_rank_outcomes(spark, tables):
     latest = outcomes.latest_outcome(spark.read.parquet(f"{tables}/request_outcomes.parquet"), with_versions=False)
     labelled = scored.distinct().join(latest.select("request_id", F.col("returned").alias("y")), "request_id")
     assert training.area_under_roc(labelled) >= 0.75
+
+
+def test_models_train_on_the_odd_tables(spark, odd_tables):
+    h = sales_model.holdout_accuracy(spark, odd_tables).first()
+    assert h["accuracy"] >= 0.97
+    r = request_model.train_request_model(spark, odd_tables).first()
+    assert r["accuracy"] >= 0.74
