@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from returnrisk.operators.outcomes import REQUEST_KEY, latest_outcome
+from returnrisk.functions.columns import epoch_micros
 from returnrisk.operators.training import area_under_roc
 
 P = "return_probability"
@@ -111,3 +112,28 @@ def model_version_scorecard(scores: DataFrame, outcomes: DataFrame, cut: float =
     return agg.join(auc_table, "model_version", "left").select(
         "model_version", "scores", "positives", "accuracy", "brier", "auc"
     )
+
+
+def score_latency_report(scores: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per model version: how long after a request arrived it was scored.
+
+    Each stored score is matched to its request (one row per request id, as
+    resent copies are identical); ``mean_latency_s`` and ``max_latency_s``
+    are seconds from ``received_at`` to ``scored_at``; ``within_hour`` counts
+    scores made less than an hour after arrival, ``before_arrival`` scores
+    stamped before the request arrived.
+    """
+    arrived = requests.select(REQUEST_KEY, "received_at").distinct()
+    joined = scores.select(REQUEST_KEY, "model_version", "scored_at").join(arrived, REQUEST_KEY)
+    latency = (epoch_micros("scored_at") - epoch_micros("received_at")) / F.lit(1_000_000.0)
+    return (
+        joined.withColumn("_s", latency)
+        .groupBy("model_version")
+        .agg(
+            F.count(F.lit(1)).alias("scores"),
+            F.avg("_s").alias("mean_latency_s"),
+            F.max("_s").alias("max_latency_s"),
+            F.count_if((F.col("_s") >= 0) & (F.col("_s") < 3600)).alias("within_hour"),
+            F.count_if(F.col("_s") < 0).alias("before_arrival"),
+        )
+    )

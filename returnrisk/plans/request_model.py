@@ -7,7 +7,7 @@ the request categories, so stored requests are scored as they arrive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StructField, StructType
 
@@ -284,3 +284,22 @@ def request_feature_drift(spark: SparkSession, tables: str) -> DataFrame:
 
 def distinct_request_rows(spark: SparkSession, tables: str) -> DataFrame:
     return outcomes.distinct_requests(requests(spark, tables))
+
+
+def return_reason_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """Returned requests per month of request and outcome source, with each source's share of the month.
+
+    Uses each request's valid outcome; both join sides hold one row per
+    request id. The share window only sees the few sources of one month.
+    """
+    latest = outcomes.latest_outcome(outcome_feed(spark, tables), with_versions=False).where(F.col("returned") == 1)
+    months = requests(spark, tables).select(
+        REQUEST_KEY, F.trunc(F.to_date("requested_at"), "month").alias("month")
+    ).distinct()
+    counts = (
+        latest.join(months, REQUEST_KEY)
+        .groupBy("month", "source")
+        .agg(F.count(F.lit(1)).alias("returns"))
+    )
+    w = Window.partitionBy("month")
+    return counts.withColumn("share_of_month", F.col("returns") / F.sum("returns").over(w))

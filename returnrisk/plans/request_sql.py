@@ -176,3 +176,24 @@ FROM agg
 """
 
 REQUEST_SQL["model_version_scorecard"] = MODEL_VERSION_SCORECARD_SQL
+
+RETURN_REASON_MIX_SQL = f"""
+WITH {LATEST_CTE},
+months AS (SELECT DISTINCT request_id, CAST(date_trunc('month', requested_at) AS DATE) AS month FROM score_requests),
+counts AS (SELECT m.month, l.source, CAST(count(*) AS BIGINT) AS returns
+           FROM latest l JOIN months m ON m.request_id = l.request_id WHERE l.returned = 1 GROUP BY 1, 2)
+SELECT month, source, returns, returns / sum(returns) OVER (PARTITION BY month) AS share_of_month FROM counts
+"""
+
+SCORE_LATENCY_REPORT_SQL = """
+WITH arrived AS (SELECT DISTINCT request_id, received_at FROM score_requests),
+j AS (SELECT s.model_version, (epoch_us(s.scored_at) - epoch_us(a.received_at)) / 1000000.0 AS lat
+      FROM scored_returns s JOIN arrived a ON a.request_id = s.request_id)
+SELECT model_version, CAST(count(*) AS BIGINT) AS scores, avg(lat) AS mean_latency_s, max(lat) AS max_latency_s,
+       CAST(count(*) FILTER (WHERE lat >= 0 AND lat < 3600) AS BIGINT) AS within_hour,
+       CAST(count(*) FILTER (WHERE lat < 0) AS BIGINT) AS before_arrival
+FROM j GROUP BY model_version
+"""
+
+REQUEST_SQL["return_reason_mix"] = RETURN_REASON_MIX_SQL
+REQUEST_SQL["score_latency_report"] = SCORE_LATENCY_REPORT_SQL

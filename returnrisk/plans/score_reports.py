@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from returnrisk.operators import monitoring
-from returnrisk.sources.tables import OUTCOMES, SCORES, read_table
+from returnrisk.sources.tables import OUTCOMES, REQUESTS, SCORES, read_table
 
 
 def _scores(spark: SparkSession, tables: str) -> DataFrame:
@@ -30,3 +30,7 @@ def brier_score_by_model(spark: SparkSession, tables: str) -> DataFrame:
 
 def model_version_scorecard(spark: SparkSession, tables: str) -> DataFrame:
     return monitoring.model_version_scorecard(_scores(spark, tables), read_table(spark, tables, OUTCOMES))
+
+
+def score_latency_report(spark: SparkSession, tables: str) -> DataFrame:
+    return monitoring.score_latency_report(_scores(spark, tables), read_table(spark, tables, REQUESTS))
