@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from returnrisk.functions.columns import category_key, epoch_micros
-from returnrisk.operators import artifacts, outcomes, sampling, scoring, training
+from returnrisk.operators import artifacts, monitoring, outcomes, sampling, scoring, training
 from returnrisk.operators.features import LABEL, fit_category_dictionary, indexer_from_dictionary
 from returnrisk.operators.outcomes import REQUEST_KEY
 from returnrisk.operators.training import ForestParams
 from returnrisk.plans import jobs
 from returnrisk.plans.sales_reports import cleaned_sales, sales
 from returnrisk.session import work_dir
-from returnrisk.sources.tables import OUTCOMES, REQUESTS, read_table
+from returnrisk.sources.tables import OUTCOMES, REQUESTS, SCORES, read_table
 
 # Forest of the request model: 100 trees, seed 42; depth 5, since the request
 # fields carry a simple signal and deeper trees fit noise.
@@ -303,3 +303,62 @@ def return_reason_mix(spark: SparkSession, tables: str) -> DataFrame:
     )
     w = Window.partitionBy("month")
     return counts.withColumn("share_of_month", F.col("returns") / F.sum("returns").over(w))
+
+
+def outcome_correction_report(spark: SparkSession, tables: str) -> DataFrame:
+    """How outcome corrections behave, per source of the correcting (valid) outcome.
+
+    Only requests with more than one outcome row count. ``flipped`` counts
+    requests whose valid outcome says the opposite of the first one recorded
+    (earliest ``observed_at``; ties by source, then returned ascending), and
+    the delays are hours from the first to the valid observation.
+    """
+    feed = outcome_feed(spark, tables)
+    first_rank = F.struct(epoch_micros("observed_at").alias("t"), F.col("source").alias("s"), F.col("returned").alias("r"))
+    per_request = (
+        feed.groupBy(REQUEST_KEY)
+        .agg(
+            F.count(F.lit(1)).alias("versions"),
+            F.min_by(F.struct("returned", "observed_at"), first_rank).alias("_first"),
+            outcomes.valid_outcome_aggregate().alias("_valid"),
+        )
+        .where(F.col("versions") > 1)
+    )
+    delay_h = (epoch_micros("_valid.observed_at") - epoch_micros("_first.observed_at")) / F.lit(3_600_000_000.0)
+    return (
+        per_request.select(
+            F.col("_valid.source").alias("source"),
+            (F.col("_valid.returned") != F.col("_first.returned")).alias("_flip"),
+            delay_h.alias("_delay"),
+        )
+        .groupBy("source")
+        .agg(
+            F.count(F.lit(1)).alias("corrected_requests"),
+            F.count_if("_flip").alias("flipped"),
+            F.avg("_delay").alias("mean_delay_hours"),
+            F.max("_delay").alias("max_delay_hours"),
+        )
+    )
+
+
+def expected_refund_cost(spark: SparkSession, tables: str) -> DataFrame:
+    """Expected returned value per category key and month: latest usable score x price x quantity.
+
+    Each request counts once with its most recent usable probability
+    (not null, not NaN, within [0, 1]); requests without one are left out.
+    """
+    scores = read_table(spark, tables, SCORES).where(monitoring.valid_probability())
+    latest = monitoring.latest_score_per_request(scores).select(REQUEST_KEY, "return_probability")
+    reqs = outcomes.distinct_requests(
+        requests(spark, tables).select(REQUEST_KEY, "category", "price", "quantity", "requested_at")
+    )
+    value = F.col("price") * F.col("quantity")
+    return (
+        reqs.join(latest, REQUEST_KEY)
+        .groupBy(category_key("category").alias("category_key"), F.trunc(F.to_date("requested_at"), "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.sum(value).alias("request_value"),
+            F.sum(value * F.col("return_probability")).alias("expected_refund"),
+        )
+    )

@@ -197,3 +197,35 @@ FROM j GROUP BY model_version
 
 REQUEST_SQL["return_reason_mix"] = RETURN_REASON_MIX_SQL
 REQUEST_SQL["score_latency_report"] = SCORE_LATENCY_REPORT_SQL
+
+OUTCOME_CORRECTION_REPORT_SQL = f"""
+WITH {LATEST_CTE},
+firsts AS (
+  SELECT request_id, returned AS first_returned, observed_at AS first_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY observed_at, source, returned) AS rn
+    FROM request_outcomes) WHERE rn = 1),
+j AS (SELECT l.source, l.returned <> f.first_returned AS flip,
+             (epoch_us(l.observed_at) - epoch_us(f.first_at)) / 3600000000.0 AS delay
+      FROM latest l JOIN firsts f ON f.request_id = l.request_id WHERE l.versions > 1)
+SELECT source, CAST(count(*) AS BIGINT) AS corrected_requests, CAST(count(*) FILTER (WHERE flip) AS BIGINT) AS flipped,
+       avg(delay) AS mean_delay_hours, max(delay) AS max_delay_hours
+FROM j GROUP BY source
+"""
+
+EXPECTED_REFUND_COST_SQL = """
+WITH valid AS (
+  SELECT * FROM scored_returns
+  WHERE return_probability IS NOT NULL AND NOT isnan(return_probability)
+    AND return_probability >= 0 AND return_probability <= 1),
+latest AS (SELECT request_id, return_probability FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY scored_at DESC, score_id DESC) AS rn FROM valid)
+  WHERE rn = 1),
+reqs AS (SELECT DISTINCT request_id, category, price, quantity, requested_at FROM score_requests)
+SELECT lower(trim(r.category)) AS category_key, CAST(date_trunc('month', r.requested_at) AS DATE) AS month,
+       CAST(count(*) AS BIGINT) AS requests, sum(r.price * r.quantity) AS request_value,
+       sum(r.price * r.quantity * l.return_probability) AS expected_refund
+FROM reqs r JOIN latest l ON l.request_id = r.request_id GROUP BY 1, 2
+"""
+
+REQUEST_SQL["outcome_correction_report"] = OUTCOME_CORRECTION_REPORT_SQL
+REQUEST_SQL["expected_refund_cost"] = EXPECTED_REFUND_COST_SQL
