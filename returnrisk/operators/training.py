@@ -100,36 +100,42 @@ def fit_forest(
     tree level) and released afterwards. When ``indexer`` is given it becomes
     the first stage, so the returned model accepts raw category strings.
 
-    ``key`` names a row key (rows sharing it are copies). Rows are spread by
-    it, so even many rows with equal features land on many partitions;
-    without a key they are spread by their values.
+    ``key`` is accepted for callers that name a row key; identical rows are
+    merged into weighted rows whatever their key, so it is not needed.
     """
     prepare = SQLTransformer(statement=prepare_statement(spec))
     assemble = VectorAssembler(inputCols=assembler_inputs(spec), outputCol="features", handleInvalid="error")
     features = [*spec.numeric, *[c + INDEX_SUFFIX for c in spec.categorical]]
-    columns = encoded.select(
-        *([key] if key else []), *features, F.col(label).cast("double").alias("_label")
-    )
-    counts = require_two_classes(columns, "_label")
+    columns = encoded.select(*features, F.col(label).cast("double").alias("_label"))
+    # Identical rows (copies, or equal features and label) become one row
+    # weighted by their count. Partial aggregation combines them before the
+    # shuffle, so even a group holding a third of all rows costs one row per
+    # map task, and the rows left are distinct.
+    weighted = columns.groupBy(*columns.columns).agg(F.count(F.lit(1)).cast("double").alias("_w"))
+    stats = weighted.groupBy("_label").agg(F.count(F.lit(1)).alias("rows"), F.sum("_w").alias("weight")).collect()
+    present = {r["_label"]: r["weight"] for r in stats if r["weight"] > 0}
+    if len(present) < 2:
+        raise OneClassError(f"training rows hold one class only: {present}")
     # Every tree level is one pass over the rows. The forest draws bootstrap
-    # samples per partition in row order, so rows are placed by a hash of their
-    # values into a count that depends only on the row count, and sorted: the
-    # same rows give the same forest however the input was partitioned, and
-    # small inputs still use every core.
+    # samples per partition in row order, so the distinct rows are placed by a
+    # hash of their values into a count that depends only on their number, and
+    # sorted: the same rows give the same forest however the input was
+    # partitioned, and small inputs still use every core.
     parallelism = encoded.sparkSession.sparkContext.defaultParallelism
-    partitions = max(parallelism, math.ceil(sum(counts.values()) / params.rows_per_partition))
-    spread = [key] if key else columns.columns
-    placed = columns.repartition(partitions, *spread).sortWithinPartitions(*columns.columns)
+    distinct_rows = sum(r["rows"] for r in stats)
+    partitions = max(parallelism, math.ceil(distinct_rows / params.rows_per_partition))
+    placed = weighted.repartition(partitions, *columns.columns).sortWithinPartitions(*columns.columns)
     # Binary label metadata spares the forest a pass to find the number of classes.
     label_meta = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": "_label"}}
     data = assemble.transform(prepare.transform(placed)).select(
-        "features", F.col("_label").alias("_label", metadata=label_meta)
+        "features", F.col("_label").alias("_label", metadata=label_meta), "_w"
     )
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         forest = RandomForestClassifier(
             featuresCol="features",
             labelCol="_label",
+            weightCol="_w",
             numTrees=params.num_trees,
             maxDepth=params.max_depth,
             maxBins=params.max_bins,

@@ -30,6 +30,9 @@ from returnrisk.session import work_dir
 KEY = "sale_id"
 # Forest used by the sales model reports: 100 trees, seed 42, depth 10.
 SALES_FOREST = ForestParams(num_trees=100, max_depth=10, seed=42)
+# Forest on purchase-time features: their signal is weak, so shallower trees
+# (depth 6) avoid fitting noise and keep accuracy at the majority-class level.
+PURCHASE_TIME_FOREST = ForestParams(num_trees=100, max_depth=6, seed=42)
 
 
 def _indexed(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -173,7 +176,7 @@ def run_summary(spark: SparkSession, result: jobs.TrainingResult) -> DataFrame:
 def train_purchase_time_model(spark: SparkSession, tables: str) -> DataFrame:
     """Honest model on purchase-time features: accuracy, majority share and AUC on the test side."""
     spec = PURCHASE_TIME_FEATURES
-    model, train, test = fitted_sales_forest(spark, tables, spec)
+    model, train, test = fitted_sales_forest(spark, tables, spec, PURCHASE_TIME_FOREST)
     scored = training.predict(model, test, keep=[KEY, LABEL]).persist()
     try:
         m = training.holdout_metrics(scored).first()
