@@ -90,7 +90,6 @@ def fit_forest(
     params: ForestParams = ForestParams(),
     indexer: StringIndexerModel | None = None,
     label: str = LABEL,
-    key: str | None = None,
 ) -> PipelineModel:
     """Fit a forest on rows whose categorical features are already indexed.
 
@@ -99,9 +98,6 @@ def fit_forest(
     are persisted for the duration of the fit (the forest makes one pass per
     tree level) and released afterwards. When ``indexer`` is given it becomes
     the first stage, so the returned model accepts raw category strings.
-
-    ``key`` is accepted for callers that name a row key; identical rows are
-    merged into weighted rows whatever their key, so it is not needed.
     """
     prepare = SQLTransformer(statement=prepare_statement(spec))
     assemble = VectorAssembler(inputCols=assembler_inputs(spec), outputCol="features", handleInvalid="error")

@@ -106,8 +106,8 @@ def test_run_log_is_append_only(spark, scratch):
 
 def test_fit_does_not_depend_on_input_partitioning(spark):
     df, _ = _encode(_planted(spark, n=2000))
-    a = training.fit_forest(df.repartition(1), SPEC, SMALL, key="k")
-    b = training.fit_forest(df.repartition(5, "x"), SPEC, SMALL, key="k")
+    a = training.fit_forest(df.repartition(1), SPEC, SMALL)
+    b = training.fit_forest(df.repartition(5, "x"), SPEC, SMALL)
     pa = training.predict(a, df, keep=["k"]).withColumnRenamed("return_probability", "pa")
     pb = training.predict(b, df, keep=["k"]).withColumnRenamed("return_probability", "pb")
     assert pa.join(pb, "k").where("pa != pb").count() == 0
