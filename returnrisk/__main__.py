@@ -5,8 +5,10 @@ Commands:
 - ``train SOURCE ROOT``: land the CSV export under SOURCE, clean it, build
   features and train, keeping every stage under ROOT (resumes finished
   stages; ``--force`` reruns all).
+- ``train-requests TABLES ROOT``: train the request model on the requests
+  and outcomes of a table folder and store it under ROOT.
 - ``score REQUESTS MODEL OUT``: score a Parquet table of requests with a
-  stored model and write the predictions.
+  stored request model and write the predictions.
 - ``report NAME TABLES OUT``: run a named report over a folder of tables and
   write it as Parquet (``--explain`` prints its physical plan instead).
 """
@@ -21,6 +23,7 @@ from returnrisk.operators.training import ForestParams
 from returnrisk.plans import jobs, request_model, sales_model, sales_reports, score_reports, storage
 from returnrisk.session import build_session
 from returnrisk.sources.parquet import write_parquet
+from returnrisk.sources.tables import OUTCOMES, REQUESTS, read_table
 
 REPORT_MODULES = (sales_reports, request_model, score_reports, sales_model, storage)
 
@@ -46,6 +49,13 @@ def main(argv: list[str] | None = None) -> int:
     train.add_argument("--seed", type=int, default=42)
     train.add_argument("--force", action="store_true")
 
+    train_requests = sub.add_parser("train-requests")
+    train_requests.add_argument("tables")
+    train_requests.add_argument("root")
+    train_requests.add_argument("--trees", type=int, default=100)
+    train_requests.add_argument("--depth", type=int, default=5)
+    train_requests.add_argument("--seed", type=int, default=42)
+
     score = sub.add_parser("score")
     score.add_argument("requests")
     score.add_argument("model")
@@ -63,6 +73,13 @@ def main(argv: list[str] | None = None) -> int:
         params = ForestParams(num_trees=args.trees, max_depth=args.depth, seed=args.seed)
         result = jobs.run_training_job(spark, args.source, jobs.TrainingLocations.under(args.root), params, args.force)
         print(json.dumps(result))
+    elif args.command == "train-requests":
+        params = ForestParams(num_trees=args.trees, max_depth=args.depth, seed=args.seed)
+        reqs = read_table(spark, args.tables, REQUESTS)
+        outs = read_table(spark, args.tables, OUTCOMES)
+        root = args.root.rstrip("/")
+        _, result = jobs.train_request_model(spark, reqs, outs, f"{root}/models", f"{root}/runs", params)
+        print(json.dumps(result))
     elif args.command == "score":
         print(jobs.batch_score_requests(spark, spark.read.parquet(args.requests), args.model, args.out))
     else:
