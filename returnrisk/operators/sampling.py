@@ -73,49 +73,48 @@ def exact_test_keys(
     only keys with the cut's exact hash value are ranked. The test side
     always contains the ``h mod 100 < 20`` side or is contained in it.
     """
+    # The hash columns are computed before the distinct, so each narrowing
+    # filter below runs in the scan stage, ahead of the shuffle: level two
+    # shuffles about 1% of the keys, level three a few.
     keys = (
         df.select(F.col(key).alias("_k"))
         .where(F.col("_k").isNotNull())
-        .distinct()
         .withColumn("_h", split_hash("_k", seed))
         .withColumn("_b", (F.col("_h") % 100).cast("int"))
         .withColumn("_hi", F.shiftright("_h", 16))
+        .distinct()
     )
 
     def histogram(frame: DataFrame, group: str) -> list[tuple[int, int]]:
         rows = frame.groupBy(group).agg(F.count(F.lit(1)).alias("n")).orderBy(group).collect()
         return [(r[group], r["n"]) for r in rows]
 
-    keys.persist()
-    try:
-        level1 = histogram(keys, "_b")
-        n = sum(c for _, c in level1)
-        want = math.ceil(round(test_fraction * n, 9))
-        b_cut, need = _cut(level1, want)
-        if b_cut is None:
-            test = F.lit(want >= n and n > 0)
-        else:
-            in_b = keys.where(F.col("_b") == b_cut)
-            hi_cut, need = _cut(histogram(in_b, "_hi"), need)
-            in_hi = in_b.where(F.col("_hi") == hi_cut)
-            h_cut, need = _cut(histogram(in_hi, "_h"), need)
-            # Keys sharing the cut's exact 32-bit hash are a handful; rank only them.
-            tied = (
-                in_hi.where(F.col("_h") == h_cut)
-                .select("_k")
-                .orderBy("_k")
-                .limit(need)
-                .collect()
-            )
-            tie = F.col("_k").isin([r["_k"] for r in tied]) if tied else F.lit(False)
-            test = (
-                (F.col("_b") < b_cut)
-                | ((F.col("_b") == b_cut) & (F.col("_hi") < hi_cut))
-                | ((F.col("_b") == b_cut) & (F.col("_hi") == hi_cut) & (F.col("_h") < h_cut))
-                | tie
-            )
-    finally:
-        keys.unpersist()
+    level1 = histogram(keys, "_b")
+    n = sum(c for _, c in level1)
+    want = math.ceil(round(test_fraction * n, 9))
+    b_cut, need = _cut(level1, want)
+    if b_cut is None:
+        test = F.lit(want >= n and n > 0)
+    else:
+        in_b = keys.where(F.col("_b") == b_cut)
+        hi_cut, need = _cut(histogram(in_b, "_hi"), need)
+        in_hi = in_b.where(F.col("_hi") == hi_cut)
+        h_cut, need = _cut(histogram(in_hi, "_h"), need)
+        # Keys sharing the cut's exact 32-bit hash are a handful; rank only them.
+        tied = (
+            in_hi.where(F.col("_h") == h_cut)
+            .select("_k")
+            .orderBy("_k")
+            .limit(need)
+            .collect()
+        )
+        tie = F.col("_k").isin([r["_k"] for r in tied]) if tied else F.lit(False)
+        test = (
+            (F.col("_b") < b_cut)
+            | ((F.col("_b") == b_cut) & (F.col("_hi") < hi_cut))
+            | ((F.col("_b") == b_cut) & (F.col("_hi") == hi_cut) & (F.col("_h") < h_cut))
+            | tie
+        )
     return keys.select(F.col("_k").alias(key), F.when(test, TEST).otherwise(TRAIN).alias("side"))
 
 
