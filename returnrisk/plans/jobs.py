@@ -37,6 +37,7 @@ from returnrisk.operators.training import (
     holdout_metrics,
     predict,
 )
+from returnrisk.session import cut_lineage
 from returnrisk.sources import fs
 from returnrisk.sources.csv_files import (
     SALES_CSV_SCHEMA,
@@ -181,14 +182,12 @@ def train_and_evaluate(
     prepared = features
     for c in spec.categorical:
         prepared = prepared.withColumnRenamed(c, c + INDEX_SUFFIX)
-    # Fit, evaluation, counts and example rows all read these rows.
-    prepared = prepared.persist()
-    try:
-        return _train_and_evaluate(
-            spark, prepared, key, model_root, run_log_uri, spec, params, indexer, experiment, run_id, started
-        )
-    finally:
-        prepared.unpersist()
+    # Fit, evaluation, counts and example rows each re-read these rows; they
+    # come from a scan (stored features or cleaned rows with a shipped
+    # dictionary), which is cheaper to repeat than to hold the table in memory.
+    return _train_and_evaluate(
+        spark, prepared, key, model_root, run_log_uri, spec, params, indexer, experiment, run_id, started
+    )
 
 
 def _train_and_evaluate(
@@ -360,7 +359,9 @@ def train_request_model(
     """
     run_id = artifacts.new_run_id()
     started = artifacts.utc_now()
-    labelled = request_rows(requests, outcomes)
+    # The labelled rows come from two shuffles and a join; written once, the
+    # fit, evaluation and example rows read the files.
+    labelled = cut_lineage(request_rows(requests, outcomes))
     train, test = sampling.split_sides(labelled, REQUEST_KEY, params.seed)
     model = fit_request_model(train, params)
     metrics = holdout_metrics(predict(model, test, keep=[REQUEST_KEY, LABEL])).first()

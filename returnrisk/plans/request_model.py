@@ -18,7 +18,7 @@ from returnrisk.operators.outcomes import REQUEST_KEY
 from returnrisk.operators.training import ForestParams
 from returnrisk.plans import jobs
 from returnrisk.plans.sales_reports import cleaned_sales, sales
-from returnrisk.session import work_dir
+from returnrisk.session import cut_lineage, work_dir
 from returnrisk.sources.tables import OUTCOMES, REQUESTS, SCORES, read_table
 
 # Forest of the request model: 100 trees, seed 42; depth 5, since the request
@@ -158,18 +158,14 @@ def score_with_predictor(spark: SparkSession, tables: str) -> DataFrame:
 
 def cross_validated_accuracy(spark: SparkSession, tables: str) -> DataFrame:
     """Five-fold accuracy of the request forest; folds by hash of request_id."""
-    labelled = request_training_set(spark, tables).withColumn("_fold", sampling.fold_of(REQUEST_KEY, 5))
-    labelled = labelled.persist()
+    labelled = cut_lineage(request_training_set(spark, tables).withColumn("_fold", sampling.fold_of(REQUEST_KEY, 5)))
     rows = []
-    try:
-        for f in range(5):
-            model = jobs.fit_request_model(labelled.where(F.col("_fold") != f), REQUEST_FOREST)
-            m = training.holdout_metrics(
-                training.predict(model, labelled.where(F.col("_fold") == f), keep=[REQUEST_KEY, LABEL])
-            ).first()
-            rows.append((f, m["n_test"], m["accuracy"]))
-    finally:
-        labelled.unpersist()
+    for f in range(5):
+        model = jobs.fit_request_model(labelled.where(F.col("_fold") != f), REQUEST_FOREST)
+        m = training.holdout_metrics(
+            training.predict(model, labelled.where(F.col("_fold") == f), keep=[REQUEST_KEY, LABEL])
+        ).first()
+        rows.append((f, m["n_test"], m["accuracy"]))
     schema = StructType(
         [StructField("fold", IntegerType()), StructField("n_test", LongType()), StructField("accuracy", DoubleType())]
     )
@@ -178,23 +174,19 @@ def cross_validated_accuracy(spark: SparkSession, tables: str) -> DataFrame:
 
 def grid_search_forest(spark: SparkSession, tables: str) -> DataFrame:
     """Holdout accuracy over trees {20, 100} x depth {5, 10}; the best is stored as current."""
-    train, test = split_requests(spark, tables)
-    train, test = train.persist(), test.persist()
+    labelled = cut_lineage(request_training_set(spark, tables))
+    train, test = sampling.split_sides(labelled, REQUEST_KEY, REQUEST_FOREST.seed)
     results = []
-    try:
-        for trees in (20, 100):
-            for depth in (5, 10):
-                params = ForestParams(num_trees=trees, max_depth=depth, seed=42)
-                model = jobs.fit_request_model(train, params)
-                acc = training.holdout_metrics(training.predict(model, test, keep=[REQUEST_KEY, LABEL])).first()["accuracy"]
-                results.append((trees, depth, float(acc), model))
-        best = sorted(results, key=lambda r: (-r[2], r[0], r[1]))[0]
-        root = work_dir(spark, "grid-search")
-        schema = StructType([train.schema[c] for c in scoring.REQUEST_FIELDS])
-        artifacts.save_model(best[3], f"{root}/models", artifacts.new_run_id(), schema)
-    finally:
-        train.unpersist()
-        test.unpersist()
+    for trees in (20, 100):
+        for depth in (5, 10):
+            params = ForestParams(num_trees=trees, max_depth=depth, seed=42)
+            model = jobs.fit_request_model(train, params)
+            acc = training.holdout_metrics(training.predict(model, test, keep=[REQUEST_KEY, LABEL])).first()["accuracy"]
+            results.append((trees, depth, float(acc), model))
+    best = sorted(results, key=lambda r: (-r[2], r[0], r[1]))[0]
+    root = work_dir(spark, "grid-search")
+    schema = StructType([train.schema[c] for c in scoring.REQUEST_FIELDS])
+    artifacts.save_model(best[3], f"{root}/models", artifacts.new_run_id(), schema)
     out_schema = StructType(
         [
             StructField("num_trees", IntegerType()),

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a session for these jobs should carry; AQE re-plans shuffles and
 # splits skewed partitions at run time.
@@ -63,3 +63,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder location under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/returnrisk/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    For rows that several jobs reuse (folds, grid points): later jobs read the
+    files instead of recomputing joins and shuffles, and a lost executor
+    costs no recomputation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
