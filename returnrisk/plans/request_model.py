@@ -28,10 +28,12 @@ CARRIED = ("requested_at", "received_at")
 
 
 def requests(spark: SparkSession, tables: str) -> DataFrame:
+    """The scoring requests table of a table folder."""
     return read_table(spark, tables, REQUESTS)
 
 
 def outcome_feed(spark: SparkSession, tables: str) -> DataFrame:
+    """The outcome feed (with later corrections) of a table folder."""
     return read_table(spark, tables, OUTCOMES)
 
 
@@ -59,10 +61,12 @@ def _rate_by(labelled: DataFrame, *groups: str) -> DataFrame:
 
 
 def return_rate_by_delivery_time(spark: SparkSession, tables: str) -> DataFrame:
+    """Observed return rate of distinct requests per promised delivery time."""
     return _rate_by(request_training_set(spark, tables), "delivery_time_days")
 
 
 def return_rate_by_customer_type(spark: SparkSession, tables: str) -> DataFrame:
+    """Observed return rate per customer type and payment method, as stored."""
     return _rate_by(request_training_set(spark, tables), "customer_type", "payment_method")
 
 
@@ -98,11 +102,13 @@ def encode_requests_keep_unseen(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def split_requests(spark: SparkSession, tables: str):
+    """Labelled requests split into training and test sides by hash of request_id."""
     labelled = request_training_set(spark, tables)
     return sampling.split_sides(labelled, REQUEST_KEY, REQUEST_FOREST.seed)
 
 
 def fitted_request_model(spark: SparkSession, tables: str, params: ForestParams = REQUEST_FOREST):
+    """The request model fitted on the training side, with both sides."""
     train, test = split_requests(spark, tables)
     return jobs.fit_request_model(train, params), train, test
 
@@ -275,6 +281,7 @@ def request_feature_drift(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def distinct_request_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per request id (resent copies are identical)."""
     return outcomes.distinct_requests(requests(spark, tables))
 
 

@@ -42,11 +42,13 @@ def _indexed(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 
 def split_feature_rows(spark: SparkSession, tables: str, spec: FeatureSpec = SALES_FEATURES):
+    """Labelled, encoded sales split into training and test sides by hash of sale_id."""
     rows = _indexed(feature_rows(spark, tables, spec), spec)
     return sampling.split_sides(rows, KEY, SALES_FOREST.seed)
 
 
 def fitted_sales_forest(spark: SparkSession, tables: str, spec: FeatureSpec = SALES_FEATURES, params: ForestParams = SALES_FOREST):
+    """A sales forest fitted on the training side, with both sides."""
     train, test = split_feature_rows(spark, tables, spec)
     model = training.fit_forest(train, spec, params)
     return model, train, test
@@ -150,6 +152,7 @@ def train_and_evaluate(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, result: jobs.TrainingResult) -> DataFrame:
+    """One-row description of a training run."""
     schema = StructType(
         [
             StructField("experiment", StringType()),

@@ -18,10 +18,12 @@ from returnrisk.sources.tables import CSV_LINES, REQUESTS, SALES, read_table
 
 
 def sales(spark: SparkSession, tables: str) -> DataFrame:
+    """The raw sales table of a table folder."""
     return read_table(spark, tables, SALES)
 
 
 def cleaned_sales(spark: SparkSession, tables: str) -> DataFrame:
+    """Sales rows with no null and no NaN in any column."""
     return cleaning.drop_incomplete_rows(sales(spark, tables))
 
 
@@ -137,42 +139,52 @@ def class_balance_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def refund_sign_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows per sign of the refunded item count, and how many of them show refunded money: negated counts silently turn returns into non-returns."""
     return reports.refund_sign_audit(sales(spark, tables))
 
 
 def return_rate_by_category(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of sales lines returned per category, with case and outer-space variants merged."""
     return reports.return_rate_by_category(sales(spark, tables))
 
 
 def return_rate_by_version(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of sales lines returned per exact product version, ranked among versions with at least 100 lines."""
     return reports.return_rate_by_version(sales(spark, tables))
 
 
 def monthly_return_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines, returns, gross and refunded amounts per calendar month of sale."""
     return reports.monthly_return_trend(sales(spark, tables))
 
 
 def top_returned_items(spark: SparkSession, tables: str) -> DataFrame:
+    """The twenty products with the most items sent back."""
     return reports.top_returned_items(sales(spark, tables))
 
 
 def buyer_return_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Per buyer: lines, returns, items bought and sent back, distinct transactions."""
     return reports.buyer_return_profile(sales(spark, tables))
 
 
 def item_sales_share(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten products with the most lines and their share of all lines: the skew distributed work must absorb."""
     return reports.item_sales_share(sales(spark, tables))
 
 
 def late_arrivals_by_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Per sale month, lines that reached the export only after the month ended."""
     return reports.late_arrivals_by_month(sales(spark, tables))
 
 
 def approx_distinct_buyers_by_category(spark: SparkSession, tables: str) -> DataFrame:
+    """HyperLogLog estimate of distinct buyers per category key, for very large sales data."""
     return reports.approx_distinct_buyers_by_category(sales(spark, tables))
 
 
 def approx_revenue_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of line revenue per category key."""
     return reports.approx_revenue_quantiles(cleaned_sales(spark, tables))
 
 
@@ -206,4 +218,5 @@ def normalize_headers(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def buyer_return_segments(spark: SparkSession, tables: str) -> DataFrame:
+    """Buyers banded by lines bought, with each band's return rate and share of all returns."""
     return reports.buyer_return_segments(sales(spark, tables))
