@@ -145,33 +145,35 @@ def ddl(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def _local_path(uri: str) -> str:
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
-
-
-def _copy_files(batches):
-    """Copy each (src, dst) file with Arrow's file systems, on the executors."""
-    import pandas as pd
-    from pyarrow import fs as pafs
-
-    for batch in batches:
-        done = []
-        for src, dst in zip(batch["src"], batch["dst"]):
-            src_fs, src_path = pafs.FileSystem.from_uri(src) if "://" in src else (pafs.LocalFileSystem(), _local_path(src))
-            dst_fs, dst_path = pafs.FileSystem.from_uri(dst) if "://" in dst else (pafs.LocalFileSystem(), _local_path(dst))
-            dst_fs.create_dir(dst_path.rsplit("/", 1)[0], recursive=True)
-            with src_fs.open_input_stream(src_path) as r, dst_fs.open_output_stream(dst_path) as w:
-                while True:
-                    chunk = r.read(8 << 20)
-                    if not chunk:
-                        break
-                    w.write(chunk)
-            done.append(dst)
-        yield pd.DataFrame({"landed": done})
+def _copy_files_task():
+    """The per-partition copy function; self-contained so it ships by value to any executor."""
+
+    def copy_files(batches):
+        import pandas as pd
+        from pyarrow import fs as pafs
+
+        def open_fs(uri):
+            if "://" in uri:
+                return pafs.FileSystem.from_uri(uri)
+            local = uri[len("file:"):] if uri.startswith("file:") else uri
+            return pafs.LocalFileSystem(), local
+
+        for batch in batches:
+            done = []
+            for src, dst in zip(batch["src"], batch["dst"]):
+                src_fs, src_path = open_fs(src)
+                dst_fs, dst_path = open_fs(dst)
+                dst_fs.create_dir(dst_path.rsplit("/", 1)[0], recursive=True)
+                with src_fs.open_input_stream(src_path) as r, dst_fs.open_output_stream(dst_path) as w:
+                    while True:
+                        chunk = r.read(8 << 20)
+                        if not chunk:
+                            break
+                        w.write(chunk)
+                done.append(dst)
+            yield pd.DataFrame({"landed": done})
+
+    return copy_files
 
 
 def land_files(spark: SparkSession, source_uri: str, raw_uri: str, copies_per_task: int = 8) -> str:
@@ -196,7 +198,7 @@ def land_files(spark: SparkSession, source_uri: str, raw_uri: str, copies_per_ta
     plan = listing.withColumn(
         "dst", F.concat(F.lit(dst_root), F.expr(f"substring(src, {len(src_root) + 1})"))
     ).repartition(max(1, -(-n // copies_per_task)))
-    copied = plan.mapInPandas(_copy_files, "landed string").count()
+    copied = plan.mapInPandas(_copy_files_task(), "landed string").count()
     if copied != n:
         raise RuntimeError(f"landed {copied} of {n} files from {source_uri}")
     fs.write_text_file(spark, f"{dst_root}{fs.SUCCESS_MARKER}", "")
