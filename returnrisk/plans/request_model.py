@@ -253,8 +253,11 @@ def request_feature_drift(spark: SparkSession, tables: str) -> DataFrame:
     pass bins all features; only bin counts are joined.
     """
     reqs = distinct_request_rows(spark, tables).withColumn("_t", epoch_micros("requested_at"))
-    t0 = reqs.select(F.min("_t")).scalar()
-    t1 = reqs.select(F.max("_t")).scalar()
+    # Copies do not move the time range, so its bounds come from the raw rows
+    # with a partial aggregate and no shuffle.
+    times = requests(spark, tables).select(epoch_micros("requested_at").alias("_t"))
+    t0 = times.select(F.min("_t")).scalar()
+    t1 = times.select(F.max("_t")).scalar()
     period = (
         F.when((F.col("_t") - t0) * 4 < (t1 - t0), F.lit("early"))
         .when((t1 - F.col("_t")) * 4 <= (t1 - t0), F.lit("late"))
