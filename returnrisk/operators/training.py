@@ -65,6 +65,7 @@ def class_counts(df: DataFrame, label: str = LABEL) -> dict[int, int]:
 
 
 def require_two_classes(df: DataFrame, label: str = LABEL) -> dict[int, int]:
+    """Rows per class; fewer than two classes present is a ``OneClassError``."""
     counts = class_counts(df, label)
     if len([c for c, n in counts.items() if n > 0]) < 2:
         raise OneClassError(f"training rows hold one class only: {counts}")
@@ -103,23 +104,22 @@ def fit_forest(
     assemble = VectorAssembler(inputCols=assembler_inputs(spec), outputCol="features", handleInvalid="error")
     features = [*spec.numeric, *[c + INDEX_SUFFIX for c in spec.categorical]]
     columns = encoded.select(*features, F.col(label).cast("double").alias("_label"))
+    # Class counts come from the scan with a partial aggregate (no big shuffle).
+    counts = {r["_label"]: r["n"] for r in columns.groupBy("_label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if len([n for n in counts.values() if n > 0]) < 2:
+        raise OneClassError(f"training rows hold one class only: {counts}")
     # Identical rows (copies, or equal features and label) become one row
     # weighted by their count. Partial aggregation combines them before the
     # shuffle, so even a group holding a third of all rows costs one row per
     # map task, and the rows left are distinct.
     weighted = columns.groupBy(*columns.columns).agg(F.count(F.lit(1)).cast("double").alias("_w"))
-    stats = weighted.groupBy("_label").agg(F.count(F.lit(1)).alias("rows"), F.sum("_w").alias("weight")).collect()
-    present = {r["_label"]: r["weight"] for r in stats if r["weight"] > 0}
-    if len(present) < 2:
-        raise OneClassError(f"training rows hold one class only: {present}")
     # Every tree level is one pass over the rows. The forest draws bootstrap
     # samples per partition in row order, so the distinct rows are placed by a
-    # hash of their values into a count that depends only on their number, and
+    # hash of their values into a count that depends only on the data, and
     # sorted: the same rows give the same forest however the input was
     # partitioned, and small inputs still use every core.
     parallelism = encoded.sparkSession.sparkContext.defaultParallelism
-    distinct_rows = sum(r["rows"] for r in stats)
-    partitions = max(parallelism, math.ceil(distinct_rows / params.rows_per_partition))
+    partitions = max(parallelism, math.ceil(sum(counts.values()) / params.rows_per_partition))
     placed = weighted.repartition(partitions, *columns.columns).sortWithinPartitions(*columns.columns)
     # Binary label metadata spares the forest a pass to find the number of classes.
     label_meta = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": "_label"}}
