@@ -113,33 +113,40 @@ def save_model(
     input_schema: StructType,
     example: DataFrame | None = None,
 ) -> str:
-    """Store the run's own copy, then replace the current model; return the current location.
+    """Store the run's own copy, then point ``current`` to it in one step; return the current location.
 
     ``input_schema`` is the schema the model accepts and ``example`` a few
-    input rows; both are kept beside each copy.
+    input rows; both are kept beside the copy. Until the switch, and if the job
+    stops before it, readers find the earlier model with its own schema.
     """
     if example is not None:
         example = example.cache()
     try:
         _save_one(model, f"{root}/runs/{run_id}", input_schema, example)
-        _save_one(model, f"{root}/current", input_schema, example)
+        fs.replace_text_file(SparkSession.getActiveSession(), f"{root}/current", f"{root}/runs/{run_id}")
     finally:
         if example is not None:
             example.unpersist()
     return f"{root}/current"
 
 
+def model_location(spark: SparkSession, uri: str) -> str:
+    """Where a model's files are: ``uri`` itself, or what it points to."""
+    return fs.read_text_file(spark, uri) if fs.is_file(spark, uri) else uri
+
+
 def load_model(uri: str) -> PipelineModel:
     """Load a stored model (by default a model root's ``current``)."""
-    return PipelineModel.load(uri)
+    return PipelineModel.load(model_location(SparkSession.getActiveSession(), uri))
 
 
 def load_input_schema(spark: SparkSession, uri: str) -> StructType | None:
     """The input schema stored beside a model, or None when the model has none."""
+    uri = model_location(spark, uri)
     if not fs.exists(spark, f"{uri}.schema.json"):
         return None
     return StructType.fromJson(json.loads(fs.read_text_file(spark, f"{uri}.schema.json")))
 
 
 def load_example(spark: SparkSession, uri: str) -> DataFrame:
-    return spark.read.parquet(f"{uri}.example")
+    return spark.read.parquet(f"{model_location(spark, uri)}.example")

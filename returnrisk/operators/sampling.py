@@ -123,25 +123,10 @@ def first_rows_by_hash(
 ) -> DataFrame:
     """The first ``n`` distinct keys ordered by ``(split_hash(key), key)``, with ``position``.
 
-    Rows sharing a key are copies and count once. A distributed top-k fetches
-    a few candidate rows; the candidate count doubles only while copies hide
-    distinct keys, so the work stays proportional to ``n``.
+    Rows sharing a key are copies and count once: grouping by key absorbs them
+    before the ``n`` smallest are taken, however many copies a key has.
     """
-    ordered = df.select(split_hash(key, seed).alias("_h"), F.col(key).alias("_k"), *columns)
-    take = n
-    while True:
-        top = ordered.orderBy("_h", "_k").limit(take)
-        rows = top.collect()
-        distinct = {r["_k"] for r in rows}
-        if len(distinct) >= n or len(rows) < take:
-            break
-        take *= 2
-    spark = df.sparkSession
-    candidates = spark.createDataFrame(rows, schema=ordered.schema) if rows else spark.createDataFrame([], ordered.schema)
-    w = Window.orderBy("_h", "_k")
-    return (
-        candidates.dropDuplicates(["_k"])
-        .withColumn("position", F.row_number().over(w).cast("int"))
-        .where(F.col("position") <= n)
-        .select("position", *columns)
-    )
+    rows = df.select(split_hash(key, seed).alias("_h"), F.col(key).alias("_k"), F.struct(*columns).alias("_row"))
+    top = rows.groupBy("_h", "_k").agg(F.min("_row").alias("_row")).orderBy("_h", "_k").limit(n)
+    position = F.row_number().over(Window.orderBy("_h", "_k")).cast("int")
+    return top.withColumn("position", position).select("position", *[F.col(f"_row.`{c}`").alias(c) for c in columns])

@@ -9,9 +9,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ByteType,
+    DataType,
     DoubleType,
+    FloatType,
     IntegerType,
-    NumericType,
+    IntegralType,
+    ShortType,
     StringType,
     StructField,
     StructType,
@@ -38,6 +42,13 @@ IDENTIFIERS = ("product_id", "customer_id")
 PREDICTION_COLUMNS = ["product_id", "customer_id", PROBABILITY]
 
 
+def _keeps_values(given: DataType, wanted: DataType) -> bool:
+    """True if numbers of type ``given`` are the same as ``wanted``; an integer out of range fails in the cast."""
+    if isinstance(wanted, DoubleType):
+        return isinstance(given, (ByteType, ShortType, IntegerType, FloatType))
+    return isinstance(given, IntegralType) and isinstance(wanted, IntegralType)
+
+
 def conform_requests(
     df: DataFrame,
     keys: Sequence[str] = ("request_id",),
@@ -47,8 +58,8 @@ def conform_requests(
     """Check that rows carry exactly the request fields, then order and type them.
 
     Fields may come in any order. A missing field, a column that is neither a
-    field nor a declared key or carried column, or a field of another kind of
-    type (numbers may widen or narrow, nothing else) is an error naming it.
+    field nor a declared key or carried column, or a field of another type is
+    an error naming it; numbers may change their type only if no value changes.
     Values are unchanged; the output is keys, fields, carried columns.
     """
     fields = [f.name for f in schema.fields]
@@ -64,7 +75,7 @@ def conform_requests(
         f"{f.name} ({df.schema[f.name].dataType.simpleString()}, expected {f.dataType.simpleString()})"
         for f in schema.fields
         if df.schema[f.name].dataType != f.dataType
-        and not (isinstance(df.schema[f.name].dataType, NumericType) and isinstance(f.dataType, NumericType))
+        and not _keeps_values(df.schema[f.name].dataType, f.dataType)
     ]
     if wrong:
         raise ValueError(f"request columns of the wrong type: {', '.join(wrong)}")

@@ -8,7 +8,8 @@ Parquet in parallel and mark completion with ``_SUCCESS``, which is what lets
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -48,7 +49,7 @@ from returnrisk.sources.csv_files import (
     read_csv_strings,
     read_csv_typed,
 )
-from returnrisk.sources.parquet import materialize_if_absent, write_parquet
+from returnrisk.sources.parquet import write_parquet
 
 EXPERIMENT = "product-returns-model"
 REQUEST_EXPERIMENT = "request-returns-model"
@@ -56,8 +57,11 @@ SOURCE_KEY = "source_key"
 
 
 def ingest_raw(spark: SparkSession, source_uri: str, raw_uri: str) -> str:
-    """Land the CSV export files in the raw zone unchanged; return the raw location."""
-    return land_files(spark, source_uri, raw_uri)
+    """Land the CSV export files unchanged in a new folder of the raw zone; return that folder.
+
+    Files of earlier landings stay apart, so a source that shrank leaves nothing behind.
+    """
+    return land_files(spark, source_uri, f"{raw_uri.rstrip('/')}/landed-{uuid.uuid4().hex[:12]}")
 
 
 def _typed_schema(spark: SparkSession, raw_uri: str, schema: StructType) -> StructType:
@@ -272,6 +276,36 @@ class TrainingLocations:
         )
 
 
+def _stage(spark: SparkSession, uri: str, made_from: str, build: Callable[[], object]) -> str:
+    """Reuse a stage's output if it is complete and made from ``made_from``, else build it; return its token.
+
+    The marker beside the output names what it was made from. It is emptied
+    before a build and written after it, so a stop in between, even one between
+    two tables of a stage, leaves nothing that looks finished. A rebuilt stage
+    has a new token, which makes all later stages stale.
+    """
+    marker = f"{uri}.built.json"
+    known = json.loads(fs.read_text_file(spark, marker)) if fs.exists(spark, marker) else {}
+    if known.get("made_from") == made_from and fs.is_complete(spark, uri):
+        return known["token"]
+    fs.write_text_file(spark, marker, "{}")
+    build()
+    token = uuid.uuid4().hex
+    fs.write_text_file(spark, marker, json.dumps({"made_from": made_from, "token": token}))
+    return token
+
+
+def land_and_clean(spark: SparkSession, source_uri: str, locations: TrainingLocations, force: bool = False) -> str:
+    """The first stages of the training job: land the source files once, then clean them; return the token."""
+    marker = f"{locations.raw}.landed"
+    raw = "" if force or not fs.exists(spark, marker) else fs.read_text_file(spark, marker)
+    if not raw:
+        raw = ingest_raw(spark, source_uri, locations.raw)
+        fs.write_text_file(spark, marker, raw)
+    clean = lambda: write_parquet(clean_sales_frame(spark, raw, with_source_key=True), locations.cleaned)
+    return _stage(spark, locations.cleaned, raw, clean)
+
+
 def run_training_job(
     spark: SparkSession,
     source_uri: str,
@@ -281,42 +315,39 @@ def run_training_job(
 ) -> dict:
     """Source CSV files to a stored, evaluated model: land, clean, build features, train.
 
-    Each stage reads what the previous one wrote. A stage whose output is
-    complete (has ``_SUCCESS``) is reused unless ``force``; a stage with
-    files but no marker is rebuilt from scratch. The split key is the source
-    position ``file_name:line_no`` of each row.
+    Each stage reads what the previous one wrote. A complete stage is reused if
+    its input is still the one that it was made from; the model is reused if
+    also the tree settings are. ``force`` lands the source anew and so rebuilds
+    everything. The split key is the source position ``file_name:line_no`` of
+    each row.
     """
-    rerun = force
-    if rerun or not fs.is_complete(spark, locations.raw):
-        ingest_raw(spark, source_uri, locations.raw)
-        rerun = True
-    cleaned = materialize_if_absent(
-        spark,
-        locations.cleaned,
-        lambda: clean_sales_frame(spark, locations.raw, with_source_key=True),
-        force=rerun,
+    cleaned = land_and_clean(spark, source_uri, locations, force)
+    made = _stage(
+        spark, locations.features, cleaned,
+        lambda: build_feature_table(
+            spark, spark.read.parquet(locations.cleaned), locations.features, locations.dictionary,
+            SALES_FEATURES, keys=[SOURCE_KEY],
+        ),
     )
-    rerun = rerun or not (fs.is_complete(spark, locations.features) and fs.is_complete(spark, locations.dictionary))
-    if rerun:
-        build_feature_table(spark, cleaned, locations.features, locations.dictionary, SALES_FEATURES, keys=[SOURCE_KEY])
-    result_file = f"{locations.models}/last_run.json"
-    if not rerun and fs.exists(spark, result_file):
-        return json.loads(fs.read_text_file(spark, result_file))
+    result_file, settings = f"{locations.models}/last_run.json", f"{made} {params}"
+    if fs.exists(spark, result_file):
+        last = json.loads(fs.read_text_file(spark, result_file))
+        if last.pop("made_from", None) == settings:
+            return last
     features = spark.read.parquet(locations.features)
     dictionary = spark.read.parquet(locations.dictionary)
     indexer = indexer_from_dictionary(dictionary, SALES_FEATURES.categorical, "keep")
     result = train_and_evaluate(
         spark, features, SOURCE_KEY, locations.models, locations.run_log, SALES_FEATURES, params, indexer
     )
-    n_clean = spark.read.parquet(locations.cleaned).count()
     out = {
-        "n_clean": n_clean,
+        "n_clean": spark.read.parquet(locations.cleaned).count(),
         "n_train": result.n_train,
         "n_test": result.n_test,
         "accuracy": result.accuracy,
         "model_location": result.model_location,
     }
-    fs.write_text_file(spark, result_file, json.dumps(out))
+    fs.write_text_file(spark, result_file, json.dumps(out | {"made_from": settings}))
     return out
 
 

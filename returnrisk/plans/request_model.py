@@ -313,9 +313,10 @@ def outcome_correction_report(spark: SparkSession, tables: str) -> DataFrame:
     Only requests with more than one outcome row count. ``flipped`` counts
     requests whose valid outcome says the opposite of the first one recorded
     (earliest ``observed_at``; ties by source, then returned ascending), and
-    the delays are hours from the first to the valid observation.
+    the delays are hours from the first to the valid observation. A row that is
+    delivered twice is no correction.
     """
-    feed = outcome_feed(spark, tables)
+    feed = outcome_feed(spark, tables).distinct()
     first_rank = F.struct(epoch_micros("observed_at").alias("t"), F.col("source").alias("s"), F.col("returned").alias("r"))
     per_request = (
         feed.groupBy(REQUEST_KEY)

@@ -206,7 +206,9 @@ firsts AS (
     FROM request_outcomes) WHERE rn = 1),
 j AS (SELECT l.source, l.returned <> f.first_returned AS flip,
              (epoch_us(l.observed_at) - epoch_us(f.first_at)) / 3600000000.0 AS delay
-      FROM latest l JOIN firsts f ON f.request_id = l.request_id WHERE l.versions > 1)
+      FROM latest l JOIN firsts f ON f.request_id = l.request_id
+      WHERE l.request_id IN (SELECT request_id FROM (SELECT DISTINCT * FROM request_outcomes)
+                             GROUP BY request_id HAVING count(*) > 1))
 SELECT source, CAST(count(*) AS BIGINT) AS corrected_requests, CAST(count(*) FILTER (WHERE flip) AS BIGINT) AS flipped,
        avg(delay) AS mean_delay_hours, max(delay) AS max_delay_hours
 FROM j GROUP BY source

@@ -12,7 +12,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    DataType,
     DateType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -113,19 +115,23 @@ def read_csv_strings(spark: SparkSession, uri: str | Sequence[str], normalize: b
     return normalize_headers(df) if normalize else df
 
 
+def _column_type(inferred: DataType) -> DataType:
+    """Integers beyond 64 bits are double; what is neither number nor date stays text as written."""
+    if isinstance(inferred, DecimalType):
+        return DoubleType()
+    return inferred if isinstance(inferred, (IntegerType, LongType, DoubleType, DateType)) else StringType()
+
+
 def read_csv_inferred(spark: SparkSession, uri: str | Sequence[str], normalize: bool = True) -> DataFrame:
     """Read CSV files with a header and a type inferred per column from all values.
 
     Inference is an extra full pass over the files; prefer
     :func:`read_csv_typed` with a known schema on large inputs.
     """
-    df = (
-        _reader(spark)
-        .option("inferSchema", "true")
-        .option("samplingRatio", "1.0")
-        .option("preferDate", "true")
-        .csv(uri)
-    )
+    reader = _reader(spark).option("inferSchema", "true").option("samplingRatio", "1.0").option("preferDate", "true")
+    inferred = reader.csv(uri).schema
+    fields = [StructField(f.name, _column_type(f.dataType)) for f in inferred]
+    df = _reader(spark).option("enforceSchema", "true").schema(StructType(fields)).csv(uri)
     return normalize_headers(df) if normalize else df
 
 
@@ -154,7 +160,8 @@ def _copy_files_task():
 
         def open_fs(uri):
             if "://" in uri:
-                return pafs.FileSystem.from_uri(uri)
+                # The S3 connector's scheme is s3a in Hadoop and s3 in Arrow.
+                return pafs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
             local = uri[len("file:"):] if uri.startswith("file:") else uri
             return pafs.LocalFileSystem(), local
 
@@ -187,7 +194,7 @@ def land_files(spark: SparkSession, source_uri: str, raw_uri: str, copies_per_ta
     if not fs.exists(spark, source_uri):
         raise FileNotFoundError(f"source {source_uri} does not exist")
     src_root = fs.qualified(spark, source_uri).rstrip("/") + "/"
-    dst_root = raw_uri.rstrip("/") + "/"
+    dst_root = fs.qualified(spark, raw_uri).rstrip("/") + "/"
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")

@@ -7,6 +7,8 @@ that any Hadoop-compatible URI (local, HDFS, object stores) works.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -38,6 +40,18 @@ def list_files(spark: SparkSession, uri: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isFile())
 
 
+def list_names(spark: SparkSession, uri: str) -> list[str]:
+    """Names of the visible files and folders directly inside a folder."""
+    fs, path = _fs_and_path(spark, uri)
+    names = (s.getPath().getName() for s in fs.listStatus(path))
+    return sorted(n for n in names if not n.startswith(("_", ".")))
+
+
+def is_file(spark: SparkSession, uri: str) -> bool:
+    fs, path = _fs_and_path(spark, uri)
+    return bool(fs.exists(path) and fs.getFileStatus(path).isFile())
+
+
 def qualified(spark: SparkSession, uri: str) -> str:
     """The fully qualified form of a location (with scheme)."""
     fs, path = _fs_and_path(spark, uri)
@@ -78,6 +92,19 @@ def read_text_file(spark: SparkSession, uri: str) -> str:
         stream.close()
 
 
+def replace_text_file(spark: SparkSession, uri: str, text: str) -> None:
+    """Replace a small file in one step: readers see the old text or the new one."""
+    written = f"{uri}.{uuid.uuid4().hex[:12]}"
+    write_text_file(spark, written, text)
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    source, target = (jvm.org.apache.hadoop.fs.Path(qualified(spark, x)) for x in (written, uri))
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(source, target, options)
+
+
 def write_text_file(spark: SparkSession, uri: str, text: str) -> None:
     fs, path = _fs_and_path(spark, uri)
     out = fs.create(path, True)

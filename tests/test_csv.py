@@ -109,3 +109,10 @@ def test_header_report_names_both_colliding_columns(spark, scratch):
     lines.write.parquet(f"{scratch}/tables/sales_csv_lines.parquet")
     with pytest.raises(ValueError, match="'A B'.*'a_b'"):
         sales_reports.normalize_headers(spark, f"{scratch}/tables")
+
+
+def test_inferred_types_beyond_64_bits_and_booleans(spark, scratch):
+    _write(f"{scratch}/t/a.csv", "big,flag\n12345678901234567890123,TRUE\n5,false\n")
+    df = csv_files.read_csv_inferred(spark, f"{scratch}/t")
+    assert dict(df.dtypes) == {"big": "double", "flag": "string"}
+    assert [r["flag"] for r in df.collect()] == ["TRUE", "false"]

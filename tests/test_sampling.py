@@ -49,3 +49,9 @@ def test_folds_cover_every_row_once(spark):
     df = spark.range(0, 1000).withColumnRenamed("id", "k").withColumn("f", sampling.fold_of("k", 5))
     counts = {r["f"]: r["count"] for r in df.groupBy("f").count().collect()}
     assert set(counts) == {0, 1, 2, 3, 4} and sum(counts.values()) == 1000
+
+
+def test_first_rows_absorb_copies_of_one_key(spark):
+    rows = spark.range(200_000).selectExpr("if(id < 199990, 1, id) AS k", "if(id < 199990, 1, id) * 2 AS v")
+    got = sampling.first_rows_by_hash(rows, "k", ["v"], 5).collect()
+    assert [r["position"] for r in got] == [1, 2, 3, 4, 5] and len({r["v"] for r in got}) == 5

@@ -84,3 +84,9 @@ def test_conform_names_a_field_of_the_wrong_type(spark):
         scoring.conform_requests(df.withColumn("price", F.lit("cheap")), keys=["request_id"])
     widened = scoring.conform_requests(df.withColumn("quantity", F.col("quantity").cast("long")), keys=["request_id"])
     assert dict(widened.dtypes)["quantity"] == "int"
+
+
+def test_fractional_quantity_is_refused(spark, tables):
+    given = spark.read.parquet(f"{tables}/score_requests.parquet").select("request_id", *scoring.REQUEST_FIELDS)
+    with pytest.raises(ValueError, match="quantity"):
+        scoring.conform_requests(given.withColumn("quantity", F.lit(2.9)))

@@ -58,3 +58,10 @@ def test_single_file_export_never_replaces_a_file(spark, scratch):
     with pytest.raises(FileExistsError):
         export_single_file(spark.range(5), target)
     assert spark.read.parquet(target).count() == 3
+
+
+def test_current_model_changes_in_one_step(spark, scratch):
+    fs.replace_text_file(spark, f"{scratch}/current", "a")
+    fs.replace_text_file(spark, f"{scratch}/current", "b")
+    assert fs.read_text_file(spark, f"{scratch}/current") == "b"
+    assert fs.list_names(spark, scratch) == ["current"]

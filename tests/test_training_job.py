@@ -3,6 +3,8 @@
 import os
 import random
 
+import pytest
+
 from returnrisk.operators.training import ForestParams
 from returnrisk.plans import jobs
 
@@ -57,3 +59,40 @@ def test_training_job_runs_resumes_and_forces(spark, scratch):
     assert forced["n_clean"] == 900
     runs = spark.read.parquet(loc.run_log)
     assert runs.select("run_id").distinct().count() == runs.count() >= 2
+
+
+def test_training_job_rebuilds_what_its_input_made_stale(spark, scratch):
+    source = f"{scratch}/source"
+    _export(source)
+    loc = jobs.TrainingLocations.under(f"{scratch}/job")
+    params = ForestParams(num_trees=5, max_depth=4)
+    first = jobs.run_training_job(spark, source, loc, params)
+    assert jobs.run_training_job(spark, source, loc, params) == first
+    other = jobs.run_training_job(spark, source, loc, ForestParams(num_trees=6, max_depth=4))
+    assert spark.read.parquet(loc.run_log).count() == 2 and other["n_clean"] == 900
+
+    # A smaller source, and a stop while it is being cleaned.
+    os.remove(f"{source}/exports/p2/sales_2.csv")
+    jobs.land_and_clean(spark, source, loc, force=True)
+    os.remove(os.path.join(loc.cleaned, "_SUCCESS"))
+    after = jobs.run_training_job(spark, source, loc, params)
+    assert after["n_clean"] == 600 == after["n_train"] + after["n_test"]
+
+
+def test_training_job_stopped_between_dictionary_and_features(spark, scratch, monkeypatch):
+    source = f"{scratch}/source"
+    _export(source)
+    loc = jobs.TrainingLocations.under(f"{scratch}/job")
+    params = ForestParams(num_trees=5, max_depth=4)
+    jobs.run_training_job(spark, source, loc, params)
+    _export(source, lines=100, seed=8)
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "encode_feature_table", stop)
+        with pytest.raises(RuntimeError):
+            jobs.run_training_job(spark, source, loc, params, force=True)
+    after = jobs.run_training_job(spark, source, loc, params)
+    assert after["n_clean"] == 300 == spark.read.parquet(loc.features).count()
