@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +9,7 @@ from returnrisk.llm.frames import ROW_KEY, broadcast_if_small, store, with_row_k
 
 # Seeds hash the words under a 1 and ignore those under a 0, so a replaced word
 # spoils only some of the seeds that cover it.
-MASKS = ("1101011011", "1110010111", "1011100111")
+MASKS = ("1100101011", "1011010011")
 SPAN = len(MASKS[0])
 
 # Around a hit this many words are compared, and this share of them must agree.
@@ -62,10 +59,13 @@ def find_leaks(
     hits = _seeds(read).join(seeds, "seed")
     place = F.col("_at") - F.col("_before")
     # Positions outside either text are null and never agree.
-    agree = lambda i: F.when(F.get("_tokens", place + i) == F.get("_passage", F.lit(i)), 1).otherwise(0)
-    overlap = reduce(add, [agree(i) for i in range(OVERLAP_WORDS)]) / F.size("_passage")
-    verified = hits.select(*keep, F.col("_item").alias(item_id), overlap.alias("overlap"))
-    return verified.where(F.col("overlap") >= min_overlap).groupBy(*keep, item_id).agg(F.max("overlap").alias("overlap"))
+    agree = F.filter(
+        F.sequence(F.lit(0), F.size("_passage") - 1), lambda i: F.get("_tokens", place + i) == F.get("_passage", i)
+    )
+    # Filtered after the aggregation: as a join condition it would slow down every seed, not only the hits.
+    overlap = F.max(F.size(agree) / F.size("_passage")).alias("overlap")
+    found = hits.withColumnRenamed("_item", item_id).groupBy(*keep, item_id).agg(overlap)
+    return found.where(F.col("overlap") >= min_overlap)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
