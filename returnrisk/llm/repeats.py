@@ -19,15 +19,13 @@ MIN_BYTES = 200
 # Bytes under an anchor hash. Every string of MIN_BYTES holds at least one anchor.
 ANCHOR_BYTES = 32
 
-# Text that is sorted at once in a task.
-SORT_BYTES = 8 << 20
+# Text whose suffixes are sorted at once in a task.
+SORT_BYTES = 1 << 20
 
 # An odd multiplier has an inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
-_ZONES = "array<struct<anchor:long,context:long,first:int,last:int>>"
-
 
 def _powers(base: int, count: int) -> np.ndarray:
     out = np.full(count, base, dtype=np.uint64)
@@ -77,34 +75,31 @@ class Zones:
         return grams[place].view(np.int64), covered.view(np.int64), first, last
 
 
-def _order(keys: np.ndarray) -> np.ndarray:
-    """Dense ranks of values."""
-    order = np.argsort(keys, kind="stable")
-    steps = np.concatenate([[0], np.cumsum(keys[order[1:]] != keys[order[:-1]])])
-    ranks = np.empty(len(keys), dtype=np.int64)
-    ranks[order] = steps
-    return ranks
-
-
 def repeated_starts(data: bytes, starts: np.ndarray, length: int = MIN_BYTES) -> np.ndarray:
-    """Which of ``starts`` begin a string of ``length`` (16 or more) bytes that also begins at another of them.
+    """Which of ``starts`` begin a string of ``length`` bytes that also begins at another of them.
 
-    Suffixes are ranked by their first 8, 16, 32 ... and at last ``length`` bytes;
-    the last ranking joins two overlapping ranks. In that order equal strings
-    are neighbours.
+    The suffixes at ``starts`` are sorted by their first ``length`` bytes. In
+    that order a suffix agrees in so many bytes with some other only if it does
+    with a neighbour.
     """
-    text = np.frombuffer(data + bytes(8), dtype=np.uint8).astype(np.uint64)
-    size = len(data)
-    ranks, known = np.zeros(size, dtype=np.uint64), 8
-    for i in range(8):
-        ranks = ranks << np.uint64(8) | text[i : i + size]
-    ranks = _order(ranks)
-    pair = lambda at, gap: ranks[at] << 32 | ranks[np.minimum(at + gap, size - 1)]
-    while 2 * known <= length:
-        ranks = _order(pair(np.arange(size), known))
-        known *= 2
-    final = _order(pair(starts, length - known))
-    return np.bincount(final)[final] > 1
+    strings = np.lib.stride_tricks.sliding_window_view(np.frombuffer(data, np.uint8), length)[starts]
+    strings = np.ascontiguousarray(strings).view(f"S{length}").ravel()
+    order = np.argsort(strings, kind="stable")
+    ranked = strings[order]
+    same = np.concatenate([[False], ranked[1:] == ranked[:-1], [False]])
+    found = np.empty(len(starts), dtype=bool)
+    found[order] = same[1:] | same[:-1]
+    return found
+
+
+def _zones(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The zones of each text, one row each."""
+    cut = Zones()
+    for batch in batches:
+        found = [cut.of((t or "").encode("utf-8", "surrogatepass")) for t in batch["_text"]]
+        columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.empty(0, np.int64)] * 4
+        doc = np.repeat(batch["doc"].to_numpy(), [len(f[0]) for f in found])
+        yield pd.DataFrame(dict(zip(("doc", "anchor", "context", "first", "last"), (doc, *columns), strict=True)))
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -141,19 +136,12 @@ def repeated_spans(docs: DataFrame, doc: str = "doc_id", text: str = "text") ->
     Spans may overlap. ``doc`` is a unique, non-null long. A string may repeat
     in another document or in its own; none crosses documents.
     """
-    cut = Zones()
-
-    @F.pandas_udf(_ZONES)
-    def zones_of(texts: pd.Series) -> pd.Series:
-        names = ("anchor", "context", "first", "last")
-        found = (cut.of((t or "").encode("utf-8", "surrogatepass")) for t in texts)
-        return pd.Series([[dict(zip(names, z, strict=True)) for z in zip(*[c.tolist() for c in f], strict=True)] for f in found], dtype=object)
-
-    zones = docs.select(F.col(doc).alias("doc"), F.explode(zones_of(F.col(text))).alias("_zone")).select("doc", "_zone.*")
-    zones = store(zones, "zones")
+    # Both joins below move the texts by this key, and so move them once.
+    docs = docs.select(F.coalesce(F.col(doc), F.lit(-1 << 63)).alias("doc"), F.col(text).alias("_text"))
+    zones = store(docs.mapInPandas(_zones, "doc long, anchor long, context long, first int, last int"), "zones")
     # Zones that agree in all their bytes are repeated as a whole, without a look at the text.
     member = F.min(F.struct("doc", "first", "last")).alias("member")
-    alike = store(zones.groupBy("anchor", "context").agg(F.count("*").alias("n"), member), "alike")
+    alike = zones.groupBy("anchor", "context").agg(F.count("*").alias("n"), member)
     copied = zones.join(alike.where("n > 1").select("anchor", "context"), ["anchor", "context"], "left_semi")
     whole = copied.select("doc", F.col("first").alias("from"), (F.col("last") + MIN_BYTES).alias("to"))
 
@@ -161,10 +149,9 @@ def repeated_spans(docs: DataFrame, doc: str = "doc_id", text: str = "text") ->
     several = alike.groupBy("anchor").count().where("count > 1").select("anchor")
     compared = alike.join(several, "anchor", "left_semi").select("anchor", "member.*")
     wanted = compared.groupBy("doc").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("_zones"))
-    data = docs.select(F.col(doc).alias("doc"), F.col(text).cast("binary").alias("_data")).join(wanted, "doc")
-    pieces = data.select("doc", "_data", F.explode("_zones").alias("_zone")).select(
-        "doc", "_zone.*", F.substring("_data", F.col("_zone.first") + 1, F.col("_zone.last") - F.col("_zone.first") + MIN_BYTES).alias("piece")
-    )
+    pieces = docs.join(wanted, "doc").select("doc", F.col("_text").cast("binary").alias("_data"), F.explode("_zones").alias("_zone"))
+    size = F.col("_zone.last") - F.col("_zone.first") + MIN_BYTES
+    pieces = pieces.select("doc", "_zone.*", F.substring("_data", F.col("_zone.first") + 1, size).alias("piece"))
     by_anchor = pieces.repartition("anchor").sortWithinPartitions("anchor")
     return whole.unionByName(by_anchor.mapInPandas(_compare, "doc long, from int, to int"))
 
@@ -185,7 +172,7 @@ def remove_repeats(docs: DataFrame, doc: str = "doc_id", text: str = "text") ->
 
     All occurrences are removed. A null text is empty.
     """
-    spans = repeated_spans(docs, doc, text).groupBy(F.col("doc").alias(doc)).agg(
+    spans = repeated_spans(docs, doc, text).groupBy("doc").agg(
         F.sort_array(F.collect_set(F.struct("from", "to"))).alias("_spans")
     )
 
@@ -200,4 +187,5 @@ def remove_repeats(docs: DataFrame, doc: str = "doc_id", text: str = "text") ->
             rows.append((len(data), len(data) - len(kept), len(runs), hashlib.sha256(kept).hexdigest()))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    return docs.join(spans, doc, "left").select(doc, cut(F.col(text), F.col("_spans")).alias("_cut")).select(doc, "_cut.*")
+    docs = docs.select(F.coalesce(F.col(doc), F.lit(-1 << 63)).alias("doc"), F.col(text).alias("_text"))
+    return docs.join(spans, "doc", "left").select(F.col("doc").alias(doc), cut(F.col("_text"), F.col("_spans")).alias("_cut")).select(doc, "_cut.*")
