@@ -114,7 +114,8 @@ def mix_documents(
     blocks = F.sequence(F.floor(F.col("_from") / block_words), F.floor((F.col("_to") - 1) / block_words))
     cut = turns.withColumn("_block", F.explode_outer(F.when(F.col("_from") < F.col("_to"), blocks)))
     first, last = F.col("_block") * block_words, (F.col("_block") + 1) * block_words
-    words = F.least(F.col("_to"), last) - F.greatest(F.col("_from"), first)
+    shared = F.least(F.col("_to"), last) - F.greatest(F.col("_from"), first)
+    words = F.when(F.col("_block").isNotNull(), shared)
     # Each block is taken at the slot of its number; blocks beyond the schedule follow it.
     placed = cut.join(schedule, ["_source", "_block"], "left")
     slot = F.when(F.col("_block").isNotNull(), F.coalesce("slot", F.lit(1 << 48) + F.col("_block")))
@@ -130,8 +131,8 @@ def mixed_corpus(docs: DataFrame, text: str = "text", source: str = "source", do
     their shuffled stream; others repeat documents, up to the number of epochs.
     Documents without words are in no mix.
     """
-    sized = docs.withColumn("size", word_count(F.col(text)))
+    sized = docs.select(F.struct("*").alias("_row"), source, doc_id, word_count(F.col(text)).alias("size"))
     targets = store(source_targets(sized, source, **shares), "targets")
     stream = lay_out(sized, broadcast_if_small(targets), source, doc_id).where("size > 0 and _start < _take")
     turns = F.ceil((F.col("_take") - F.col("_start")) / F.col("source_size")).cast("int")
-    return stream.withColumn("_turn", F.explode(F.sequence(F.lit(1), turns))).select(*docs.columns)
+    return stream.withColumn("_turn", F.explode(F.sequence(F.lit(1), turns))).select("_row.*")

@@ -145,10 +145,11 @@ def quality_verdicts(docs: DataFrame, text: str = "text", host: str = "source")
 
 def filter_documents(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
     """Keep the documents that pass, without their boilerplate lines; the columns stay as they are."""
-    passed = quality_verdicts(docs, text, host).where("kept").select(*ROW_KEY, "removed_lines")
+    passed = quality_verdicts(docs.select(text, host), text, host).where("kept")
+    passed = passed.select(*ROW_KEY, F.col("removed_lines").alias("_removed"))
     kept = docs.transform(with_row_key, [host, text]).join(passed.dropDuplicates(ROW_KEY), ROW_KEY)
-    rest = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("removed_lines", i))
-    untouched = F.col("removed_lines").isNull()
+    rest = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("_removed", i))
+    untouched = F.col("_removed").isNull()
     cleaned = {text: F.when(untouched, F.col(text)).otherwise(F.array_join(rest, "\n"))}
     kept = kept.withColumns(cleaned)
     if "n_chars" in docs.columns:

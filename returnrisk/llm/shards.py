@@ -59,7 +59,8 @@ def place_in_shards(measured: DataFrame, rows: DataFrame | None = None, shards:
     one with a text that fills shards by itself, are subdivided by document
     hash. Runs of ranges then make up shards of near-equal total ``size``.
     Equal texts share a shard unless their range was subdivided or lies alone
-    on a border. An empty table gives an empty result.
+    on a border; rows that repeat id and text stay together. An empty table
+    gives an empty result.
     """
     total = measured.agg(F.sum("size")).first()[0] or 0
     count = shards * RANGES_PER_SHARD
@@ -87,7 +88,12 @@ def place_in_shards(measured: DataFrame, rows: DataFrame | None = None, shards:
 
 
 def shard_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shards: int = SHARDS) -> DataFrame:
-    """The documents with ``shard``, ``slot``, ``size`` and ``text_crc32``; all columns stay."""
-    measured = measure(docs, text, doc_id)
+    """The documents with ``shard``, ``slot``, ``size`` and ``text_crc32``.
+
+    All other columns stay; columns of these names are replaced.
+    """
+    added = ["shard", "slot", "size", "text_crc32"]
+    measured = measure(docs.select(F.struct("*").alias("_row"), text, doc_id), text, doc_id).drop(text, doc_id)
     narrow = store(measured.select("size", "_key", "_tie"), "measured")
-    return place_in_shards(narrow, measured, shards)
+    kept = [F.col(f"_row.`{c}`").alias(c) for c in docs.columns if c not in added]
+    return place_in_shards(narrow, measured, shards).select(*kept, *added)
