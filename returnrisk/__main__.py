@@ -20,12 +20,12 @@ import json
 import sys
 
 from returnrisk.operators.training import ForestParams
-from returnrisk.plans import jobs, request_model, sales_model, sales_reports, score_reports, storage
+from returnrisk.plans import jobs, request_model, sales_model, sales_reports, score_reports
 from returnrisk.session import build_session
 from returnrisk.sources.parquet import write_parquet
 from returnrisk.sources.tables import OUTCOMES, REQUESTS, read_table
 
-REPORT_MODULES = (sales_reports, request_model, score_reports, sales_model, storage)
+REPORT_MODULES = (sales_reports, request_model, score_reports, sales_model)
 
 
 def find_report(name: str):

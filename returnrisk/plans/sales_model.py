@@ -223,53 +223,3 @@ def per_row_explanations(spark: SparkSession, tables: str) -> DataFrame:
     nodes = explain.forest_nodes(spark, training.forest_of(model), work_dir(spark, "forest-nodes"))
     rows = feature_rows(spark, tables)
     return explain.explain_rows(rows, nodes, SALES_FEATURES.vector_names, keys=[KEY, LABEL])
-
-
-# A single-machine forest's defaults as MLlib settings: 100 trees, trees grown
-# as deep as MLlib allows (30), floor(sqrt(10)) = 3 features per split,
-# one-row leaves, bootstrap, Gini, and fine thresholds (256 bins).
-SINGLE_MACHINE_FOREST = ForestParams(num_trees=100, max_depth=30, seed=42, max_bins=256, feature_subset="3")
-
-
-def compare_single_machine_forest(spark: SparkSession, tables: str) -> DataFrame:
-    """Fit a forest with single-machine forest defaults and compare it with the default one.
-
-    One row per configuration: its settings, test accuracy, and the share of
-    test rows where its predicted class agrees with the other configuration.
-    """
-    train, test = split_feature_rows(spark, tables)
-    train, test = train.persist(), test.persist()
-    try:
-        wide = training.fit_forest(train, SALES_FEATURES, SINGLE_MACHINE_FOREST)
-        own = training.fit_forest(train, SALES_FEATURES, SALES_FOREST)
-        inputs = list(SALES_FEATURES.numeric) + [c + INDEX_SUFFIX for c in SALES_FEATURES.categorical]
-        a = training.predict(wide, test, keep=[KEY, LABEL] + inputs).select(
-            KEY, LABEL, *inputs, F.col(training.PREDICTION).alias("p_wide")
-        )
-        both = training.predict(own, a, keep=[KEY, LABEL, "p_wide"]).withColumnRenamed(training.PREDICTION, "p_own")
-        m = both.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.avg((F.col("p_wide") == F.col(LABEL)).cast("double")).alias("acc_wide"),
-            F.avg((F.col("p_own") == F.col(LABEL)).cast("double")).alias("acc_own"),
-            F.avg((F.col("p_wide") == F.col("p_own")).cast("double")).alias("agree"),
-        ).first()
-    finally:
-        train.unpersist()
-        test.unpersist()
-    schema = StructType(
-        [
-            StructField("configuration", StringType()),
-            StructField("num_trees", IntegerType()),
-            StructField("max_depth", IntegerType()),
-            StructField("features_per_split", StringType()),
-            StructField("max_bins", IntegerType()),
-            StructField("n_test", LongType()),
-            StructField("accuracy", DoubleType()),
-            StructField("agreement", DoubleType()),
-        ]
-    )
-    rows = [
-        ("single_machine_defaults", 100, 30, "3", 256, m["n"], m["acc_wide"], m["agree"]),
-        ("distributed_default", SALES_FOREST.num_trees, SALES_FOREST.max_depth, SALES_FOREST.subset_for(10), SALES_FOREST.max_bins, m["n"], m["acc_own"], m["agree"]),
-    ]
-    return spark.createDataFrame(rows, schema)

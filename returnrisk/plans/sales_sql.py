@@ -283,7 +283,6 @@ SALES_SQL = {
     "item_sales_share": ITEM_SALES_SHARE_SQL,
     "late_arrivals_by_month": LATE_ARRIVALS_BY_MONTH_SQL,
     "normalize_headers": NORMALIZE_HEADERS_SQL,
-    "export_cleaned_single_file": DROP_INCOMPLETE_ROWS_SQL,
 }
 
 BUYER_RETURN_SEGMENTS_SQL = f"""

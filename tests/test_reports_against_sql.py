@@ -6,9 +6,9 @@ import os
 import duckdb
 import pytest
 
-from returnrisk.plans import report_sql, request_model, sales_reports, score_reports, storage
+from returnrisk.plans import report_sql, request_model, sales_reports, score_reports
 
-MODULES = [sales_reports, request_model, score_reports, storage]
+MODULES = [sales_reports, request_model, score_reports]
 
 
 def _function(name):
