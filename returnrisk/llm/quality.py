@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from returnrisk.llm.frames import ROW_KEY, SPACES, broadcast_if_small, let, store, with_row_key, words
+from returnrisk.llm.frames import ROW_KEY, broadcast_if_small, let, store, with_row_key, words
 
 WINDOW = 8
 MIN_WORDS = 20
