@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from returnrisk.session import work_dir
+from returnrisk.sources.fs import delete
 
 # A word is a run of characters other than ASCII white space.
 SPACES = r"[\x20\x09-\x0D]+"
@@ -57,7 +59,20 @@ def store(df: DataFrame, label: str) -> DataFrame:
     Cuts the lineage: what follows reads files that every executor sees, so a
     lost executor costs no recomputation.
     """
+    return _write(df, work_dir(df.sparkSession, label))
+
+
+@contextmanager
+def stored_for_now(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``store``, but the files go when the block ends: for rows that only lead to another stored table."""
     path = work_dir(df.sparkSession, label)
+    try:
+        yield _write(df, path)
+    finally:
+        delete(df.sparkSession, path)
+
+
+def _write(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from returnrisk.llm.frames import ship_with_tasks, store
+from returnrisk.llm.frames import ship_with_tasks, store, stored_for_now
 
 ship_with_tasks(__name__)
 
@@ -22,6 +22,9 @@ ANCHOR_BYTES = 32
 # Text whose suffixes are sorted at once in a task.
 SORT_BYTES = 1 << 20
 
+# Suffixes of more different zones than this at one anchor are not sorted in one task.
+CROWD = 1000
+
 # An odd multiplier has an inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -75,20 +78,22 @@ class Zones:
         return grams[place].view(np.int64), covered.view(np.int64), first, last
 
 
-def repeated_starts(data: bytes, starts: np.ndarray, length: int = MIN_BYTES) -> np.ndarray:
+def repeated_starts(data: bytes, starts: np.ndarray, keep_first: bool = False, length: int = MIN_BYTES) -> np.ndarray:
     """Which of ``starts`` begin a string of ``length`` bytes that also begins at another of them.
 
-    The suffixes at ``starts`` are sorted by their first ``length`` bytes. In
-    that order a suffix agrees in so many bytes with some other only if it does
-    with a neighbour.
+    The suffixes at ``starts`` are sorted by their first ``length`` bytes, equal
+    ones by position. So the nearest smaller position in suffix order, which has
+    the longest previous factor, is the neighbour before a suffix, and that
+    factor has ``length`` bytes if the two are equal. The first of equal
+    suffixes has no such factor; it counts as repeated unless ``keep_first``.
     """
     strings = np.lib.stride_tricks.sliding_window_view(np.frombuffer(data, np.uint8), length)[starts]
     strings = np.ascontiguousarray(strings).view(f"S{length}").ravel()
     order = np.argsort(strings, kind="stable")
     ranked = strings[order]
-    same = np.concatenate([[False], ranked[1:] == ranked[:-1], [False]])
+    earlier = np.concatenate([[False], ranked[1:] == ranked[:-1]])
     found = np.empty(len(starts), dtype=bool)
-    found[order] = same[1:] | same[:-1]
+    found[order] = earlier if keep_first else earlier | np.concatenate([earlier[1:], [False]])
     return found
 
 
@@ -102,8 +107,8 @@ def _zones(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(dict(zip(("doc", "anchor", "context", "first", "last"), (doc, *columns), strict=True)))
 
 
-def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Repeated strings among pieces sorted by anchor, as spans of their documents."""
+def _compare(batches: Iterator[pd.DataFrame], keep_first: bool) -> Iterator[pd.DataFrame]:
+    """Repeated strings among pieces sorted by anchor and place, as spans of their documents."""
     waiting: list[pd.DataFrame] = []
 
     def spans(rows: pd.DataFrame) -> pd.DataFrame:
@@ -111,7 +116,7 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         offsets = np.cumsum([0, *map(len, rows["piece"])])[:-1]
         owner = np.repeat(np.arange(len(rows)), counts)
         inside = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-        hit = repeated_starts(b"".join(rows["piece"]), offsets[owner] + inside)
+        hit = repeated_starts(b"".join(rows["piece"]), offsets[owner] + inside, keep_first)
         owner, place = owner[hit], rows["first"].to_numpy()[owner[hit]] + inside[hit]
         new = np.concatenate([[True], (np.diff(place) != 1) | (np.diff(owner) != 0)])[: len(place)]
         begin = np.flatnonzero(new)
@@ -130,30 +135,63 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield spans(rows)
 
 
-def repeated_spans(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
+def _crowded_spans(pieces: DataFrame, keep_first: bool) -> DataFrame:
+    """Repeated strings among pieces of which very many share an anchor.
+
+    Each string is a row of its own here, known by a 128-bit hash, so that the
+    counts are summed up before the shuffle and no task gets all of an anchor.
+    """
+    string = F.substring("piece", F.col("from") - F.col("first") + 1, MIN_BYTES)
+    strings = pieces.withColumn("from", F.explode(F.sequence("first", "last"))).select(
+        "doc", "from", F.xxhash64(F.lit(1), string).alias("_a"), F.xxhash64(F.lit(2), string).alias("_b")
+    )
+    first = F.min(F.struct("doc", "from")).alias("_first")
+    repeated = strings.groupBy("_a", "_b").agg(F.count("*").alias("_n"), first).where("_n > 1")
+    found = strings.join(repeated, ["_a", "_b"])
+    if keep_first:
+        found = found.where(F.struct("doc", "from") != F.col("_first"))
+    return found.select("doc", "from", (F.col("from") + MIN_BYTES).alias("to"))
+
+
+def repeated_spans(docs: DataFrame, doc: str = "doc_id", text: str = "text", keep_first: bool = False) -> DataFrame:
     """Byte spans (``doc``, ``from``, ``to``) covered by 200-byte strings that occur more than once.
 
     Spans may overlap. ``doc`` is a unique, non-null long. A string may repeat
-    in another document or in its own; none crosses documents.
+    in another document or in its own; none crosses documents. With
+    ``keep_first`` the occurrence in the document with the smallest id, and
+    there the first, is left out.
     """
-    # Both joins below move the texts by this key, and so move them once.
+    # All joins below move the texts by this key, and so move them once.
     docs = docs.select(F.coalesce(F.col(doc), F.lit(-1 << 63)).alias("doc"), F.col(text).alias("_text"))
-    zones = store(docs.mapInPandas(_zones, "doc long, anchor long, context long, first int, last int"), "zones")
+    cut = docs.mapInPandas(_zones, "doc long, anchor long, context long, first int, last int")
+    with stored_for_now(cut, "all-zones") as every:
+        # Most anchors occur once, and their zones repeat nothing.
+        met = every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+        zones = store(every.join(met, "anchor", "left_semi"), "zones")
+
     # Zones that agree in all their bytes are repeated as a whole, without a look at the text.
-    member = F.min(F.struct("doc", "first", "last")).alias("member")
-    alike = zones.groupBy("anchor", "context").agg(F.count("*").alias("n"), member)
-    copied = zones.join(alike.where("n > 1").select("anchor", "context"), ["anchor", "context"], "left_semi")
+    place = F.struct("doc", "first", "last")
+    alike = zones.groupBy("anchor", "context").agg(F.count("*").alias("n"), F.min(place).alias("member"))
+    alike = store(alike, "kinds")
+    if keep_first:
+        copied = zones.join(alike.where("n > 1"), ["anchor", "context"]).where(place != F.col("member"))
+    else:
+        copied = zones.join(alike.where("n > 1"), ["anchor", "context"], "left_semi")
     whole = copied.select("doc", F.col("first").alias("from"), (F.col("last") + MIN_BYTES).alias("to"))
 
     # One zone of each kind is compared with the other kinds at its anchor.
-    several = alike.groupBy("anchor").count().where("count > 1").select("anchor")
-    compared = alike.join(several, "anchor", "left_semi").select("anchor", "member.*")
-    wanted = compared.groupBy("doc").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("_zones"))
+    several = alike.groupBy("anchor").agg(F.count("*").alias("_kinds")).where("_kinds > 1")
+    compared = alike.join(several, "anchor").select("anchor", (F.col("_kinds") > CROWD).alias("crowded"), "member.*")
+    wanted = compared.groupBy("doc").agg(F.collect_list(F.struct("anchor", "crowded", "first", "last")).alias("_zones"))
     pieces = docs.join(wanted, "doc").select("doc", F.col("_text").cast("binary").alias("_data"), F.explode("_zones").alias("_zone"))
     size = F.col("_zone.last") - F.col("_zone.first") + MIN_BYTES
     pieces = pieces.select("doc", "_zone.*", F.substring("_data", F.col("_zone.first") + 1, size).alias("piece"))
-    by_anchor = pieces.repartition("anchor").sortWithinPartitions("anchor")
-    return whole.unionByName(by_anchor.mapInPandas(_compare, "doc long, from int, to int"))
+    by_anchor = pieces.where("not crowded").repartition("anchor").sortWithinPartitions("anchor", "doc", "first")
+    compare = lambda batches: _compare(batches, keep_first)
+    return (
+        whole.unionByName(by_anchor.mapInPandas(compare, "doc long, from int, to int"))
+        .unionByName(_crowded_spans(pieces.where("crowded"), keep_first))
+    )
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -167,12 +205,12 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return runs
 
 
-def remove_repeats(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, doc: str = "doc_id", text: str = "text", keep_first: bool = False) -> DataFrame:
     """Each document's bytes without repeated strings, as digest: ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256``.
 
-    All occurrences are removed. A null text is empty.
+    All occurrences are removed, or with ``keep_first`` all but the first. A null text is empty.
     """
-    spans = repeated_spans(docs, doc, text).groupBy("doc").agg(
+    spans = repeated_spans(docs, doc, text, keep_first).groupBy("doc").agg(
         F.sort_array(F.collect_set(F.struct("from", "to"))).alias("_spans")
     )
 

@@ -87,17 +87,24 @@ def test_golay_keys_find_every_pair_within_four_bits():
         assert np.intersect1d(a, b).size
 
 
-def test_repeated_strings_equal_brute_force(docs, rows):
+@pytest.mark.parametrize("crowd", [repeats.CROWD, 2])
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_repeated_strings_equal_brute_force(docs, rows, monkeypatch, crowd, keep_first):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     texts = {i: (t or "").encode() for i, t, *_ in rows}
     counts = Counter(b[k : k + 200] for b in texts.values() for k in range(len(b) - 199))
-    for r in repeats.remove_repeats(docs).collect():
-        data = texts[r["doc_id"]]
+    expected, seen = {}, set()
+    for i, data in sorted(texts.items()):
         gone = bytearray(len(data))
         for k in range(len(data) - 199):
-            if counts[data[k : k + 200]] > 1:
+            string = data[k : k + 200]
+            if counts[string] > 1 and (string in seen or not keep_first):
                 gone[k : k + 200] = b"\1" * 200
+            seen.add(string)
         kept = bytes(b for b, g in zip(data, gone, strict=True) if not g)
-        assert (r["n_removed"], r["kept_sha256"]) == (sum(gone), hashlib.sha256(kept).hexdigest())
+        expected[i] = sum(gone), hashlib.sha256(kept).hexdigest()
+    found = repeats.remove_repeats(docs, keep_first=keep_first).collect()
+    assert {r["doc_id"]: (r["n_removed"], r["kept_sha256"]) for r in found} == expected
 
 
 def test_earlier_lines_stay(docs, rows):
