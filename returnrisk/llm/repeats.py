@@ -166,7 +166,9 @@ def repeated_spans(docs: DataFrame, doc: str = "doc_id", text: str = "text", kee
     cut = docs.mapInPandas(_zones, "doc long, anchor long, context long, first int, last int")
     with stored_for_now(cut, "all-zones") as every:
         # Most anchors occur once, and their zones repeat nothing.
-        met = every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+        met = every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+        # Joined from a stored table, so that Spark can split the zones of a frequent anchor.
+        met = store(met, "met-anchors")
         zones = store(every.join(met, "anchor", "left_semi"), "zones")
 
     # Zones that agree in all their bytes are repeated as a whole, without a look at the text.
@@ -181,6 +183,7 @@ def repeated_spans(docs: DataFrame, doc: str = "doc_id", text: str = "text", kee
 
     # One zone of each kind is compared with the other kinds at its anchor.
     several = alike.groupBy("anchor").agg(F.count("*").alias("_kinds")).where("_kinds > 1")
+    several = store(several, "shared-anchors")
     compared = alike.join(several, "anchor").select("anchor", (F.col("_kinds") > CROWD).alias("crowded"), "member.*")
     wanted = compared.groupBy("doc").agg(F.collect_list(F.struct("anchor", "crowded", "first", "last")).alias("_zones"))
     pieces = docs.join(wanted, "doc").select("doc", F.col("_text").cast("binary").alias("_data"), F.explode("_zones").alias("_zone"))
