@@ -3,10 +3,9 @@
 from returnrisk.functions.columns import (
     category_key,
     epoch_micros,
-    hash_bucket,
     is_missing,
     return_label,
     split_hash,
 )
 
-__all__ = ["category_key", "epoch_micros", "hash_bucket", "is_missing", "return_label", "split_hash"]
+__all__ = ["category_key", "epoch_micros", "is_missing", "return_label", "split_hash"]

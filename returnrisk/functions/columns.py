@@ -34,11 +34,6 @@ def split_hash(key: str | Column, seed: int = DEFAULT_SEED) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
 
 
-def hash_bucket(key: str | Column, buckets: int = 100, seed: int = DEFAULT_SEED) -> Column:
-    """``split_hash(key) mod buckets`` as an int."""
-    return (split_hash(key, seed) % F.lit(buckets)).cast("int")
-
-
 def category_key(c: str | Column = "category") -> Column:
     """Category with outer white space trimmed and lower-cased; null stays null."""
     return F.lower(F.btrim(_col(c), F.lit(" \t\r\n\f\u000b")))

@@ -37,11 +37,6 @@ class FeatureSpec:
         """Input column names in table order: categorical first, then numeric."""
         return self.categorical + self.numeric
 
-    @property
-    def vector_inputs(self) -> list[str]:
-        """Assembler inputs: numeric features, then the encoded categorical ones."""
-        return list(self.numeric) + [c + INDEX_SUFFIX for c in self.categorical]
-
     @property
     def vector_names(self) -> list[str]:
         """Feature names in vector order."""

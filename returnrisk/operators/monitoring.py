@@ -35,7 +35,7 @@ def prediction_range_audit(scores: DataFrame) -> DataFrame:
 def latest_score_per_request(scores: DataFrame) -> DataFrame:
     """Most recent score per request (ties: larger score_id) and how often it was scored.
 
-    ``max_by`` keeps this a hash aggregate with map-side partial results.
+    ``max_by`` needs no window: rows are combined before the shuffle, in a sort aggregate.
     """
     latest = F.max_by(
         F.struct("score_id", "model_version", P, "scored_at"),

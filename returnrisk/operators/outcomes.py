@@ -32,8 +32,8 @@ def valid_outcome_aggregate():
 def latest_outcome(outcomes: DataFrame, with_versions: bool = True) -> DataFrame:
     """One row per request: its valid outcome, plus ``versions`` (its number of outcome rows).
 
-    A hash aggregate on ``request_id`` with ``min_by`` over the ordering key,
-    so map-side partial aggregation applies and nothing is sorted.
+    One aggregate on ``request_id`` with ``min_by`` over the ordering key. Each
+    task sorts its rows and combines them before the shuffle.
     """
     aggs = [valid_outcome_aggregate().alias("_o")]
     if with_versions:

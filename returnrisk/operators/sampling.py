@@ -18,10 +18,6 @@ TEST = "test"
 TRAIN = "train"
 
 
-def with_split_hash(df: DataFrame, key: str, seed: int = DEFAULT_SEED, name: str = "_h") -> DataFrame:
-    return df.withColumn(name, split_hash(key, seed))
-
-
 def test_side(key: str, seed: int = DEFAULT_SEED, test_percent: int = 20):
     """True for rows on the test side: ``split_hash(key) mod 100 < test_percent``."""
     return (split_hash(key, seed) % 100) < test_percent

@@ -59,19 +59,6 @@ class OneClassError(ValueError):
     """Training rows hold only one class, so no classifier can be learned."""
 
 
-def class_counts(df: DataFrame, label: str = LABEL) -> dict[int, int]:
-    """Rows per label value (at most two rows reach the driver)."""
-    return {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-
-
-def require_two_classes(df: DataFrame, label: str = LABEL) -> dict[int, int]:
-    """Rows per class; fewer than two classes present is a ``OneClassError``."""
-    counts = class_counts(df, label)
-    if len([c for c, n in counts.items() if n > 0]) < 2:
-        raise OneClassError(f"training rows hold one class only: {counts}")
-    return counts
-
-
 def prepare_statement(spec: FeatureSpec) -> str:
     """SQL of the projection that feeds the assembler: numbers as doubles, missing as a sentinel."""
     parts = [

@@ -7,7 +7,6 @@ the executors and only model-sized objects reach the driver.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
@@ -199,11 +198,6 @@ def train_purchase_time_model(spark: SparkSession, tables: str) -> DataFrame:
     return spark.createDataFrame([(n_train, m["n_test"], m["accuracy"], m["majority_share"], auc)], schema)
 
 
-def load_sales_model(uri: str) -> PipelineModel:
-    """Load a stored sales model (the indexer, preparation, assembler and forest)."""
-    return artifacts.load_model(uri)
-
-
 def log_training_run(spark: SparkSession, tables: str) -> DataFrame:
     """Train twice (20 trees of depth 5, then 100 of depth 10) into one run log; read it back."""
     rows = feature_rows(spark, tables)

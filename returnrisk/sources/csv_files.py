@@ -38,15 +38,6 @@ CSV_READ_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 
-# Writer options that keep every value as read (Spark trims by default).
-CSV_WRITE_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 # Typed schema of the cleaned export, by normalized column name and in file order:
 # dates are dates, counts int, identifiers bigint, money double, the rest strings.
 SALES_CSV_SCHEMA = StructType(
