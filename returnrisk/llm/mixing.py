@@ -23,6 +23,8 @@ GOLDEN_STEP = 1327217885
 
 _DOCS_PER_CELL = 20_000
 _SLOTS_PER_CELL = 1 << 16
+# The mixed corpus is laid down in stretches of this many blocks, some megabytes of text each.
+_SLOTS_PER_STRETCH = 1 << 12
 
 
 def word_count(text: Column) -> Column:
@@ -89,6 +91,15 @@ def block_schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFr
     return running_total(drawn, ["_source"], "_cell", ["slot"], F.lit(1), "_block").drop("_cell")
 
 
+def find_slots(cut: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Add ``_slot``, the place in the mix of each row's ``_block``; null without a block.
+
+    Blocks that the schedule left over follow it.
+    """
+    placed = cut.join(schedule.withColumnRenamed("slot", "_slot"), ["_source", "_block"], "left")
+    return placed.withColumn("_slot", F.coalesce("_slot", F.lit(1 << 48) + F.col("_block")))
+
+
 def mix_documents(
     docs: DataFrame, source: str = "source", doc_id: str = "doc_id", block_words: int = BLOCK_WORDS, **shares
 ) -> DataFrame:
@@ -116,23 +127,30 @@ def mix_documents(
     first, last = F.col("_block") * block_words, (F.col("_block") + 1) * block_words
     shared = F.least(F.col("_to"), last) - F.greatest(F.col("_from"), first)
     words = F.when(F.col("_block").isNotNull(), shared)
-    # Each block is taken at the slot of its number; blocks beyond the schedule follow it.
-    placed = cut.join(schedule, ["_source", "_block"], "left")
-    slot = F.when(F.col("_block").isNotNull(), F.coalesce("slot", F.lit(1 << 48) + F.col("_block")))
-    return placed.groupBy(*docs.columns, "source_size", "target", "_source", "_start").agg(
-        F.coalesce(F.sum(words), F.lit(0)).alias("taken"), F.min(slot).alias("first_slot")
+    return find_slots(cut, schedule).groupBy(*docs.columns, "source_size", "target", "_source", "_start").agg(
+        F.coalesce(F.sum(words), F.lit(0)).alias("taken"), F.min("_slot").alias("first_slot")
     ).drop("_source", "_start")
 
 
-def mixed_corpus(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str = "doc_id", **shares) -> DataFrame:
-    """The mix as documents: each row as often as the mix begins it, with unchanged columns.
+def mixed_corpus(
+    docs: DataFrame, text: str = "text", source: str = "source", doc_id: str = "doc_id", block_words: int = BLOCK_WORDS, **shares
+) -> DataFrame:
+    """The mix as documents in the order of the schedule: each row as often as the mix begins it, columns unchanged.
 
     Sources with a target below their size lose whole documents from the end of
     their shuffled stream; others repeat documents, up to the number of epochs.
+    A document comes whole where the schedule takes the block that it begins
+    in. Each partition holds whole stretches of the schedule in order, so every
+    file written from it mixes the sources in nearly their target shares.
     Documents without words are in no mix.
     """
     sized = docs.select(F.struct("*").alias("_row"), source, doc_id, word_count(F.col(text)).alias("size"))
     targets = store(source_targets(sized, source, **shares), "targets")
     stream = lay_out(sized, broadcast_if_small(targets), source, doc_id).where("size > 0 and _start < _take")
     turns = F.ceil((F.col("_take") - F.col("_start")) / F.col("source_size")).cast("int")
-    return stream.withColumn("_turn", F.explode(F.sequence(F.lit(1), turns))).select("_row.*")
+    begun = stream.withColumn("_epoch", F.explode(F.sequence(F.lit(0), turns - 1)))
+    begun = begun.withColumn("_from", F.col("_start") + F.col("_epoch") * F.col("source_size"))
+    begun = begun.withColumn("_block", F.floor(F.col("_from") / block_words))
+    placed = find_slots(begun, block_schedule(targets, block_words))
+    stretches = placed.repartition(F.floor(F.col("_slot") / _SLOTS_PER_STRETCH))
+    return stretches.sortWithinPartitions("_slot", "_from").select("_row.*")

@@ -156,6 +156,16 @@ def test_mix_meets_its_targets(docs, rows):
     assert max(mixed.values()) == 2 and mixing.mixed_corpus(docs).columns == docs.columns
 
 
+def test_mixed_corpus_has_target_shares_throughout(spark):
+    # Invented texts of ten words; one source holds most of them.
+    texts = [(i, f"{i} " * 10, "abc"[min(i % 10, 2)]) for i in range(3000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    mixed = [r["source"] for r in mixing.mixed_corpus(docs, block_words=20).collect()]
+    whole = Counter(mixed)
+    for end in range(500, len(mixed), 500):
+        assert all(abs(n / end - whole[s] / len(mixed)) < 0.02 for s, n in Counter(mixed[:end]).items())
+
+
 def test_scanner_agrees_with_regular_expressions():
     rnd = random.Random(1)
     # Made-up pieces of credentials.
