@@ -7,7 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from returnrisk.llm.frames import SPACES, broadcast_if_small, find_range, hash_cell, running_total, store
+from returnrisk.llm.frames import (
+    ROW_KEY,
+    SPACES,
+    broadcast_if_small,
+    find_range,
+    hash_cell,
+    running_total,
+    store,
+    with_row_key,
+)
 
 # Weights of the sources in name order, repeating.
 WEIGHTS = (3, 1, 2)
@@ -142,15 +151,19 @@ def mixed_corpus(
     A document comes whole where the schedule takes the block that it begins
     in. Each partition holds whole stretches of the schedule in order, so every
     file written from it mixes the sources in nearly their target shares.
-    Documents without words are in no mix.
+    Documents without words are in no mix; repeated rows are taken one by one.
     """
-    sized = docs.select(F.struct("*").alias("_row"), source, doc_id, word_count(F.col(text)).alias("size"))
+    # The schedule is made from narrow rows; the texts join it at the end.
+    keyed = docs.transform(with_row_key, docs.columns)
+    sized = store(keyed.select(*ROW_KEY, source, doc_id, word_count(F.col(text)).alias("size")), "sizes")
     targets = store(source_targets(sized, source, **shares), "targets")
     stream = lay_out(sized, broadcast_if_small(targets), source, doc_id).where("size > 0 and _start < _take")
     turns = F.ceil((F.col("_take") - F.col("_start")) / F.col("source_size")).cast("int")
     begun = stream.withColumn("_epoch", F.explode(F.sequence(F.lit(0), turns - 1)))
     begun = begun.withColumn("_from", F.col("_start") + F.col("_epoch") * F.col("source_size"))
     begun = begun.withColumn("_block", F.floor(F.col("_from") / block_words))
-    placed = find_slots(begun, block_schedule(targets, block_words))
+    places = find_slots(begun, block_schedule(targets, block_words)).select(*ROW_KEY, "_slot", "_from")
+    # Repeated rows have a place each, so one of them stands for all.
+    placed = keyed.dropDuplicates(ROW_KEY).join(places, ROW_KEY)
     stretches = placed.repartition(F.floor(F.col("_slot") / _SLOTS_PER_STRETCH))
-    return stretches.sortWithinPartitions("_slot", "_from").select("_row.*")
+    return stretches.sortWithinPartitions("_slot", "_from").select(*docs.columns)

@@ -154,6 +154,9 @@ def test_mix_meets_its_targets(docs, rows):
         assert all(r["taken"] <= 2 * r["size"] for r in own)
     mixed = Counter(r["doc_id"] for r in mixing.mixed_corpus(docs).collect())
     assert max(mixed.values()) == 2 and mixing.mixed_corpus(docs).columns == docs.columns
+    # Every row twice, and twice as much may be taken of each source: the mix begins all four copies.
+    again = Counter(r["doc_id"] for r in mixing.mixed_corpus(docs.union(docs), mix_share=2).collect())
+    assert again == {r["doc_id"]: 4 for r in found if r["size"]}
 
 
 def test_mixed_corpus_has_target_shares_throughout(spark):
