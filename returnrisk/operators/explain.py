@@ -105,7 +105,7 @@ def explain_rows(
                     go_left = np.where(active, x[idx, np.maximum(f, 0)] <= thr[node], False)
                     child = np.where(active, np.where(go_left, left[node], right[node]), node)
                     delta = np.where(active, p1[child] - p1[node], 0.0)
-                    np.add.at(effects, (idx[active], f[active]), delta[active])
+                    effects[idx[active], f[active]] += delta[active]
                     node = child
                     active = left[node] >= 0
                 prob += p1[node]

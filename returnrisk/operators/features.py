@@ -15,8 +15,8 @@ LABEL = "y"
 LABEL_SOURCE = "refunded_item_count"
 INDEX_SUFFIX = "_idx"
 
-# Largest dictionary the encoder accepts; a categorical column with more
-# distinct values is an identifier, not a category, and is refused.
+# Largest dictionary that is shipped to every task. Tables are encoded with a
+# join beyond it; an indexer model, which holds its dictionary, is refused.
 MAX_DICTIONARY_SIZE = 1_000_000
 
 
@@ -109,15 +109,11 @@ def fit_category_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.withColumn("idx", (F.row_number().over(order) - 1).cast("double"))
 
 
-def dictionary_labels(dictionary: DataFrame, columns: Sequence[str]) -> list[list[str]]:
-    """The labels of each column in index order, for building an indexer model.
-
-    The dictionary holds one row per distinct category value, so it is small;
-    its size is checked before it is brought to the driver.
-    """
+def dictionary_labels(dictionary: DataFrame, columns: Sequence[str]) -> list[list[str]] | None:
+    """The labels of each column in index order, or None if they are too many to ship to every task."""
     rows = dictionary.select("column_name", "value", "idx").limit(MAX_DICTIONARY_SIZE + 1).collect()
     if len(rows) > MAX_DICTIONARY_SIZE:
-        raise ValueError(f"category dictionary has more than {MAX_DICTIONARY_SIZE} values")
+        return None
     labels: dict[str, list[tuple[float, str]]] = {c: [] for c in columns}
     for r in rows:
         if r["column_name"] in labels:
@@ -137,13 +133,18 @@ def indexer_from_dictionary(
     The model runs in the JVM with the dictionary shipped to every task.
     """
     labels = dictionary_labels(dictionary, columns)
-    model = StringIndexerModel.from_arrays_of_labels(
+    if labels is None:
+        raise ValueError(f"category dictionary has more than {MAX_DICTIONARY_SIZE} values")
+    return _indexer(labels, columns, handle_invalid)
+
+
+def _indexer(labels: list[list[str]], columns: Sequence[str], handle_invalid: str) -> StringIndexerModel:
+    return StringIndexerModel.from_arrays_of_labels(
         labels,
         inputCols=list(columns),
         outputCols=[c + INDEX_SUFFIX for c in columns],
         handleInvalid=handle_invalid,
     )
-    return model
 
 
 def replace_with_index(df: DataFrame, indexer: StringIndexerModel, columns: Sequence[str]) -> DataFrame:
@@ -159,13 +160,31 @@ def replace_with_index(df: DataFrame, indexer: StringIndexerModel, columns: Sequ
     return out
 
 
+def encode_categories(df: DataFrame, dictionary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Put each value's dictionary index in place of the value; a null or unlisted value is an error.
+
+    The dictionary goes to every task if it is small enough and is joined
+    otherwise, with the same result.
+    """
+    labels = dictionary_labels(dictionary, columns)
+    if labels is not None:
+        return replace_with_index(df, _indexer(labels, columns, "error"), columns).select(*df.columns)
+    order = df.columns
+    for c in columns:
+        codes = dictionary.where(F.col("column_name") == c).select(F.col("value").alias("_value"), F.col("idx").alias("_idx"))
+        unlisted = F.raise_error(F.concat(F.lit(f"{c} is not in the dictionary: "), F.coalesce(F.col(c).cast("string"), F.lit("null"))))
+        joined = df.join(codes, F.col(c).cast("string") == F.col("_value"), "left")
+        df = joined.withColumn(c, F.coalesce("_idx", unlisted.cast("double"))).drop("_value", "_idx")
+    return df.select(*order)
+
+
 def encode_feature_table(
     df: DataFrame,
     spec: FeatureSpec = SALES_FEATURES,
     keys: Sequence[str] = (),
     dictionary: DataFrame | None = None,
-) -> tuple[DataFrame, DataFrame, StringIndexerModel]:
-    """Labelled, encoded table of cleaned rows, with its dictionaries and indexer.
+) -> DataFrame:
+    """Labelled, encoded table of cleaned rows.
 
     Output columns: ``keys``, the numeric features, ``y``, then the encoded
     categorical features. Unless ``dictionary`` is given, the dictionaries
@@ -174,10 +193,8 @@ def encode_feature_table(
     selected = derive_return_label(select_features(df, spec, keys))
     if dictionary is None:
         dictionary = fit_category_dictionary(selected, spec.categorical)
-    indexer = indexer_from_dictionary(dictionary, spec.categorical, "error")
-    encoded = replace_with_index(selected, indexer, spec.categorical)
-    ordered = list(keys) + list(spec.numeric) + [LABEL] + list(spec.categorical)
-    return encoded.select(*ordered), dictionary, indexer
+    encoded = encode_categories(selected, dictionary, spec.categorical)
+    return encoded.select(*keys, *spec.numeric, LABEL, *spec.categorical)
 
 
 def assemble_features(df: DataFrame, spec: FeatureSpec = SALES_FEATURES, keys: Sequence[str] = ()) -> DataFrame:

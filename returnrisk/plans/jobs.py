@@ -119,14 +119,13 @@ def build_feature_table(
 ) -> str:
     """Cleaned rows to the labelled, encoded feature table, keeping the dictionaries.
 
-    Writes the dictionaries first, so the indexer that encodes the table is
-    built from the stored copy.
+    Writes the dictionaries first and encodes the table with the stored copy.
     """
     rows = drop_incomplete_rows(cleaned)
     labelled_dictionary = fit_category_dictionary(rows, spec.categorical)
     write_parquet(labelled_dictionary, dictionary_uri)
     dictionary = spark.read.parquet(dictionary_uri)
-    table, _, _ = encode_feature_table(rows, spec, keys, dictionary=dictionary)
+    table = encode_feature_table(rows, spec, keys, dictionary=dictionary)
     write_parquet(table, features_uri)
     return features_uri
 

@@ -83,18 +83,14 @@ def fit_category_index(spark: SparkSession, tables: str) -> DataFrame:
 
 def feature_rows(spark: SparkSession, tables: str, spec=SALES_FEATURES) -> DataFrame:
     """Labelled, encoded cleaned sales with ``sale_id`` kept as key."""
-    table, _, _ = features.encode_feature_table(cleaned_sales(spark, tables), spec, keys=["sale_id"])
-    return table
+    return features.encode_feature_table(cleaned_sales(spark, tables), spec, keys=["sale_id"])
 
 
 def apply_category_index(spark: SparkSession, tables: str) -> DataFrame:
     """Cleaned sales with category and version replaced by their indexes."""
     rows = cleaned_sales(spark, tables).select("sale_id", "category", "version")
     dictionary = features.fit_category_dictionary(rows, SALES_FEATURES.categorical)
-    indexer = features.indexer_from_dictionary(dictionary, SALES_FEATURES.categorical, "error")
-    return features.replace_with_index(rows, indexer, SALES_FEATURES.categorical).select(
-        "sale_id", "category", "version"
-    )
+    return features.encode_categories(rows, dictionary, SALES_FEATURES.categorical)
 
 
 def build_feature_table(spark: SparkSession, tables: str) -> DataFrame:

@@ -40,6 +40,20 @@ def test_unknown_value_fails_by_default_and_keep_gives_dictionary_size(spark):
     assert [r["c"] for r in features.replace_with_index(probe, keep, ["c"]).collect()] == [4.0, 4.0]
 
 
+def test_large_dictionaries_are_joined(spark, monkeypatch):
+    rows = spark.createDataFrame([(i, "abc"[i % 3 % (1 + i % 2)], f"v{i % 7}") for i in range(50)], "id long, c string, d string")
+    dictionary = features.fit_category_dictionary(rows, ["c", "d"])
+    shipped = features.encode_categories(rows, dictionary, ["c", "d"])
+    expected = sorted(shipped.collect())
+    monkeypatch.setattr(features, "MAX_DICTIONARY_SIZE", 3)
+    joined = features.encode_categories(rows, dictionary, ["c", "d"])
+    assert joined.dtypes == shipped.dtypes and sorted(joined.collect()) == expected
+    for odd in ("unseen", None):
+        probe = spark.createDataFrame([(1, odd, "v1")], rows.schema)
+        with pytest.raises(Exception, match="not in the dictionary"):
+            features.encode_categories(probe, dictionary, ["c", "d"]).collect()
+
+
 def test_label_signs(spark):
     df = spark.createDataFrame([(2,), (0,), (-1,), (None,)], "refunded_item_count int")
     assert [r["y"] for r in features.derive_return_label(df).collect()] == [1, 0, 0, 0]
@@ -53,6 +67,6 @@ def test_select_features_names_missing_column(spark):
 
 def test_encoded_table_column_order_and_no_metadata(spark, tables):
     sales = spark.read.parquet(f"{tables}/product_sales.parquet").na.drop()
-    table, _, _ = features.encode_feature_table(sales.where(~F.isnan("sales_tax")))
+    table = features.encode_feature_table(sales.where(~F.isnan("sales_tax")))
     assert table.columns == list(features.SALES_FEATURES.numeric) + ["y", "category", "version"]
     assert table.schema["category"].metadata == {}
