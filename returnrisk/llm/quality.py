@@ -13,8 +13,9 @@ MAX_REPEATED_PERCENT = 30
 
 # A line is boilerplate when more than this many different documents of one host have it.
 MAX_DOCUMENTS_PER_HOST = 30
-# Copies of one document carry the same lines. Of the documents with a boilerplate
-# line at least this share must differ in the rest of their text.
+# Copies of one document carry the same lines. Two documents with a line differ if at
+# least this share of their other words does, and of the documents with a boilerplate
+# line at least this share must differ.
 MIN_DIFFERENT_SHARE = 0.25
 # A document is depleted when boilerplate makes up more than this share of its words.
 MAX_BOILERPLATE_SHARE = 0.8
@@ -90,14 +91,46 @@ def boilerplate_lines(
 
     ``lines`` has one row per document with its ``line_entries`` in ``_lines``.
     A line counts once for each document. Copies and near copies of a document
-    would make each of its lines look like boilerplate; they mostly agree in
-    the smallest line hash of the document, so the count that matters is that
-    of different smallest hashes.
+    would make each of its lines look like boilerplate, so a document whose
+    other lines stand in n documents counts as one n-th. Lines with up to
+    ``min_different_share`` of its other words may be rarer.
     """
-    own = lines.select(F.array_distinct(F.array_compact("_lines")["line"]).alias("_own"))
-    seen = own.select(F.array_min("_own").alias("mark"), F.explode("_own").alias("line"))
-    by_mark = seen.groupBy("line", "mark").agg(F.count("*").alias("n"))
-    per_line = by_mark.groupBy("line").agg(F.sum("n").alias("documents"), F.count("*").alias("different"))
+    own = lines.select(
+        F.monotonically_increasing_id().alias("_doc"), F.array_distinct(F.array_compact("_lines")).alias("_own")
+    )
+    total = F.aggregate("_own", F.lit(0).cast("long"), lambda n, entry: n + entry["words"])
+    seen = own.select("_doc", total.alias("_total"), F.explode("_own").alias("_own")).select("_doc", "_total", "_own.*")
+    shared = store(seen.groupBy("line").agg(F.count("*").alias("documents")).where("documents > 1"), "shared-lines")
+
+    # The shared lines of each document, the most frequent first; equally frequent ones make one step.
+    steps = (
+        seen.join(broadcast_if_small(shared), "line").repartition("_doc")
+        .groupBy("_doc", "_total", "documents")
+        .agg(F.sum("words").alias("words"), F.collect_list(F.struct("line", "words")).alias("lines"))
+        .groupBy("_doc", "_total")
+        .agg(F.sort_array(F.collect_list(F.struct("documents", "words", "lines")), asc=False).alias("_steps"))
+    )
+
+    def weight(line: Column, documents: Column) -> Column:
+        """One over the number of documents that have the rest of this one."""
+        rest = F.col("_total") - line["words"]
+        start = F.struct(F.lit(0).cast("long").alias("words"), F.lit(0).cast("long").alias("copies"))
+
+        def add(acc: Column, step: Column) -> Column:
+            words = acc["words"] + step["words"] - F.when(step["documents"] == documents, line["words"]).otherwise(0)
+            reached = (acc["copies"] == 0) & (words > rest * (1 - min_different_share))
+            return F.struct(words.alias("words"), F.when(reached, step["documents"]).otherwise(acc["copies"]).alias("copies"))
+
+        copies = F.aggregate("_steps", start, add, lambda acc: acc["copies"])
+        return 1 / F.when(rest == 0, documents).otherwise(F.greatest(copies, F.lit(1)))
+
+    weighed = lambda step: F.transform(
+        step["lines"],
+        lambda line: F.struct(line["line"].alias("line"), step["documents"].alias("documents"), weight(line, step["documents"]).alias("weight")),
+    )
+    often = F.filter("_steps", lambda step: step["documents"] > max_documents)
+    counted = steps.select(F.explode(F.flatten(F.transform(often, weighed))).alias("_line")).select("_line.*")
+    per_line = counted.groupBy("line", "documents").agg(F.round(F.sum("weight"), 6).alias("different"))
     common = F.col("different") > F.greatest(F.lit(max_documents), F.col("documents") * min_different_share)
     return per_line.where(common).select("line")
 

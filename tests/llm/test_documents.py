@@ -62,6 +62,18 @@ def test_boilerplate_is_removed_and_copies_are_not(spark):
     assert kept == {i: t for i, t in enumerate(own)} | {100 + i: f"{own[0]}\nsame" for i in range(60)}
 
 
+@pytest.mark.parametrize("further", [1, 5])
+def test_boilerplate_is_found_whatever_its_hash(spark, further):
+    rnd = random.Random(6)
+    # Made-up documents of 20 hosts, each with a notice that its 40 documents share; the other lines are their own.
+    notices = [" ".join(_words(rnd, 9)) for _ in range(20)]
+    own = lambda: [" ".join(_words(rnd, 8)) for _ in range(further)]
+    rows = [("\n".join([notice, *own()]), notice) for notice in notices for _ in range(40)]
+    table = spark.createDataFrame(rows, "text string, source string")
+    lines = table.select("text", quality.line_entries(F.col("text"), F.col("source")).alias("_lines"))
+    assert quality.boilerplate_lines(lines).count() == len(notices)
+
+
 def test_near_duplicate_groups_equal_all_pairs(docs, rows):
     prints = {i: simhash.fingerprint(t) for i, t, *_ in rows}
     group = {i: i for i in prints}
