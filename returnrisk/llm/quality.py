@@ -14,8 +14,7 @@ MAX_REPEATED_PERCENT = 30
 # A line is boilerplate when more than this many different documents of one host have it.
 MAX_DOCUMENTS_PER_HOST = 30
 # Copies of one document carry the same lines. Two documents with a line differ if at
-# least this share of their other words does, and of the documents with a boilerplate
-# line at least this share must differ.
+# least this share of their other words does.
 MIN_DIFFERENT_SHARE = 0.25
 # A document is depleted when boilerplate makes up more than this share of its words.
 MAX_BOILERPLATE_SHARE = 0.8
@@ -93,7 +92,8 @@ def boilerplate_lines(
     A line counts once for each document. Copies and near copies of a document
     would make each of its lines look like boilerplate, so a document whose
     other lines stand in n documents counts as one n-th. Lines with up to
-    ``min_different_share`` of its other words may be rarer.
+    ``min_different_share`` of its other words may be rarer. So copies neither
+    make boilerplate nor hide that of the other documents.
     """
     own = lines.select(
         F.monotonically_increasing_id().alias("_doc"), F.array_distinct(F.array_compact("_lines")).alias("_own")
@@ -126,13 +126,12 @@ def boilerplate_lines(
 
     weighed = lambda step: F.transform(
         step["lines"],
-        lambda line: F.struct(line["line"].alias("line"), step["documents"].alias("documents"), weight(line, step["documents"]).alias("weight")),
+        lambda line: F.struct(line["line"].alias("line"), weight(line, step["documents"]).alias("weight")),
     )
     often = F.filter("_steps", lambda step: step["documents"] > max_documents)
     counted = steps.select(F.explode(F.flatten(F.transform(often, weighed))).alias("_line")).select("_line.*")
-    per_line = counted.groupBy("line", "documents").agg(F.round(F.sum("weight"), 6).alias("different"))
-    common = F.col("different") > F.greatest(F.lit(max_documents), F.col("documents") * min_different_share)
-    return per_line.where(common).select("line")
+    per_line = counted.groupBy("line").agg(F.round(F.sum("weight"), 6).alias("different"))
+    return per_line.where(F.col("different") > max_documents).select("line")
 
 
 def line_removals(lines: DataFrame, boilerplate: DataFrame) -> DataFrame:

@@ -74,6 +74,17 @@ def test_boilerplate_is_found_whatever_its_hash(spark, further):
     assert quality.boilerplate_lines(lines).count() == len(notices)
 
 
+def test_copies_do_not_hide_boilerplate(spark):
+    rnd = random.Random(7)
+    # Made-up documents: near copies of one, and fewer unrelated ones, share a notice.
+    notice, copied = " ".join(_words(rnd, 9)), [" ".join(_words(rnd, 8)) for _ in range(9)]
+    texts = ["\n".join([notice, *copied, f"only {w}"]) for w in _words(rnd, 160)]
+    texts += [f"{notice}\n{' '.join(_words(rnd, 30))}" for _ in range(35)]
+    table = spark.createDataFrame([(t, "host") for t in texts], "text string, source string")
+    cleaned = sorted(r["text"] for r in quality.filter_documents(table).collect())
+    assert cleaned == sorted(t.removeprefix(notice + "\n") for t in texts)
+
+
 def test_near_duplicate_groups_equal_all_pairs(docs, rows):
     prints = {i: simhash.fingerprint(t) for i, t, *_ in rows}
     group = {i: i for i in prints}
