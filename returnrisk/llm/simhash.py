@@ -181,7 +181,8 @@ def near_duplicate_groups(printed: DataFrame, doc_id: str = "doc_id") -> DataFra
 
     ``printed`` is a stored table with the ids and their ``fingerprint``. Equal
     fingerprints are reduced to one before any comparison. Null ids are never
-    the smallest.
+    the smallest. Ids may be null or repeated, so groups are told apart by
+    ``_root``, one of their fingerprints.
     """
     owners = store(printed.groupBy("fingerprint").agg(F.min(doc_id).alias("_least")), "fingerprints")
     roots = connected_components(fingerprint_links(owners.select("fingerprint")))
@@ -189,7 +190,7 @@ def near_duplicate_groups(printed: DataFrame, doc_id: str = "doc_id") -> DataFra
         "fingerprint", "_least", F.coalesce("root", "fingerprint").alias("_root")
     )
     smallest = rooted.groupBy("_root").agg(F.min("_least").alias("component_id"))
-    return printed.join(rooted.join(smallest, "_root").select("fingerprint", "component_id"), "fingerprint")
+    return printed.join(rooted.join(smallest, "_root").select("fingerprint", "_root", "component_id"), "fingerprint")
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -200,7 +201,7 @@ def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc
     keyed = docs.transform(with_row_key, [doc_id, text])
     printed = store(fingerprint_documents(keyed, text).select(doc_id, *ROW_KEY, "fingerprint"), "fingerprints")
     first = F.min(F.struct(F.col(doc_id).isNull(), doc_id, *ROW_KEY)).alias("_first")
-    kept = near_duplicate_groups(printed, doc_id).groupBy("component_id").agg(first)
+    kept = near_duplicate_groups(printed, doc_id).groupBy("_root").agg(first)
     kept = kept.select(*[F.col(f"_first.{k}").alias(k) for k in ROW_KEY])
     copy = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(*ROW_KEY))
     return keyed.join(kept, ROW_KEY).withColumn("_copy", copy).where("_copy = 1").select(*docs.columns)

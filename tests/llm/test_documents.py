@@ -98,6 +98,14 @@ def test_near_duplicate_groups_equal_all_pairs(docs, rows):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(group.values()))
 
 
+def test_groups_with_null_or_equal_ids_each_keep_a_document(spark):
+    rnd = random.Random(8)
+    texts = [" ".join(_words(rnd, 40)) for _ in range(6)]
+    rows = list(zip([None, None, None, 5, 5, 6], texts, strict=True))
+    table = spark.createDataFrame(rows + rows[:4], "doc_id long, text string")
+    assert sorted(r["text"] for r in simhash.drop_near_duplicates(table).collect()) == sorted(texts)
+
+
 def test_golay_keys_find_every_pair_within_four_bits():
     import numpy as np
 
