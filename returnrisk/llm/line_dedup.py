@@ -1,20 +1,32 @@
-"""Removing lines that an earlier document has already."""
+"""Removing lines and runs of sentences that an earlier document has already."""
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
+
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from returnrisk.llm.frames import ship_with_tasks, store
+from returnrisk.llm.frames import broadcast_if_small, ship_with_tasks, store
+from returnrisk.llm.repeats import merged
 
 ship_with_tasks(__name__)
 
 # Shorter lines recur by chance or as headings and stay.
 MIN_WORDS = 15
 
-_LINES = "array<struct<digest:binary,start:int,end:int>>"
+# The end of a sentence with the white space after it.
+_SENTENCE_END = re.compile(r"""[.!?]["'”’»)\]]*\s+""")
+
+_PASSAGES = "array<struct<digest:binary,start:int,end:int>>"
+
+
+def _digest(words: str) -> bytes:
+    return xxhash.xxh3_128_digest(words.encode("utf-8", "surrogatepass"))
 
 
 def long_lines(text: str | None, min_words: int = MIN_WORDS) -> list[tuple[bytes, int, int]]:
@@ -23,27 +35,64 @@ def long_lines(text: str | None, min_words: int = MIN_WORDS) -> list[tuple[bytes
     for line in (text or "").split("\n"):
         words = line.lower().split()
         if len(words) >= min_words:
-            digest = xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "surrogatepass"))
-            found.append((digest, start, start + len(line)))
+            found.append((_digest(" ".join(words)), start, start + len(line)))
         start += len(line) + 1
     return found
 
 
+def _sentences(text: str, start: int, end: int) -> list[tuple[int, int, list[str]]]:
+    """Start, end and words of the sentences between two places of a text."""
+    ends = [m.end() for m in _SENTENCE_END.finditer(text, start, end)]
+    spans = zip([start, *ends], [*ends, end], strict=True)
+    return [(a, b, words) for a, b in spans if (words := text[a:b].lower().split())]
+
+
+def passages(text: str | None, min_words: int = MIN_WORDS) -> list[tuple[bytes, int, int]]:
+    """What is compared, like ``long_lines``: the long lines, and runs of whole sentences in them.
+
+    The runs are the shortest ones of at least ``min_words`` words that begin
+    or end with each sentence. Together they cover every longer run.
+    """
+    text = text or ""
+    found = {(start, end): digest for digest, start, end in long_lines(text, min_words)}
+    for line in list(found):
+        parts = _sentences(text, *line)
+        before = [0, *accumulate(len(words) for _, _, words in parts)]
+        ahead = {(i, bisect_left(before, n + min_words)) for i, n in enumerate(before)}
+        back = {(bisect_right(before, n - min_words) - 1, i) for i, n in enumerate(before)}
+        for first, stop in ahead | back:
+            if first >= 0 and stop <= len(parts) and (span := (parts[first][0], parts[stop - 1][1])) not in found:
+                found[span] = _digest(" ".join(" ".join(words) for _, _, words in parts[first:stop]))
+    return [(digest, *span) for span, digest in found.items()]
+
+
 def repeated_line_spans(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", min_words: int = MIN_WORDS) -> DataFrame:
-    """The lines to remove: ``doc_id``, ``start`` and ``end`` (code points in the original text, exclusive).
+    """The passages to remove: ``doc_id``, ``start`` and ``end`` (code points in the original text, exclusive).
 
-    Lines are equal if they agree but for case and white space. Of equal lines
-    the one in the document with the smallest id stays, and there the first.
-    Of repeated rows with one id, all keep the same line. Null ids rank first.
+    Passages are long lines and runs of sentences; they are equal if they agree
+    but for case and white space. Of equal ones that in the document with the
+    smallest id stays, and there the first. Overlapping ones are given as one.
+    Repeated rows with one id and text count as one document. Null ids rank
+    first.
     """
 
-    @F.pandas_udf(_LINES)
-    def lines_of(texts: pd.Series) -> pd.Series:
-        return pd.Series([[dict(zip(("digest", "start", "end"), x, strict=True)) for x in long_lines(t, min_words)] for t in texts], dtype=object)
+    @F.pandas_udf(_PASSAGES)
+    def passages_of(texts: pd.Series) -> pd.Series:
+        return pd.Series([[dict(zip(("digest", "start", "end"), x, strict=True)) for x in passages(t, min_words)] for t in texts], dtype=object)
+
+    @F.pandas_udf("array<struct<start:int,end:int>>")
+    def joined(spans: pd.Series) -> pd.Series:
+        return pd.Series([[{"start": a, "end": b} for a, b in merged([(s["start"], s["end"]) for s in row])] for row in spans], dtype=object)
 
-    lines = docs.select(F.col(doc_id), F.explode(lines_of(F.col(text))).alias("_line")).select(doc_id, "_line.*")
-    lines = store(lines, "lines")
-    place = F.struct(F.col(doc_id), F.col("start"))
-    first = lines.groupBy("digest").agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
-    repeated = first.where(~F.col("_first").eqNullSafe(F.col("_last"))).select("digest", "_first")
-    return lines.join(repeated, "digest").where(~place.eqNullSafe(F.col("_first"))).select(doc_id, "start", "end")
+    # Different texts may share an id.
+    owner = [F.col(doc_id).alias("_id"), F.xxhash64(F.col(text)).alias("_text")]
+    found = docs.select(*owner, F.explode(passages_of(F.col(text))).alias("_passage")).select("_id", "_text", "_passage.*")
+    found = store(found, "passages")
+    # Most passages occur once; their places are not moved.
+    met = store(found.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest"), "met-passages")
+    place = F.struct("_id", "_text", "start")
+    first = found.join(broadcast_if_small(met), "digest", "left_semi").groupBy("digest").agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
+    first = store(first.where(~F.col("_first").eqNullSafe(F.col("_last"))).select("digest", "_first"), "first-passages")
+    later = found.join(broadcast_if_small(first), "digest").where(~place.eqNullSafe(F.col("_first")))
+    spans = later.groupBy("_id", "_text").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_spans"))
+    return spans.select(F.col("_id").alias(doc_id), F.explode(joined("_spans")).alias("_span")).select(doc_id, "_span.*")

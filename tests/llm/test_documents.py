@@ -148,6 +148,17 @@ def test_earlier_lines_stay(docs, rows):
     assert expected and {tuple(r) for r in line_dedup.repeated_line_spans(docs).collect()} == expected
 
 
+def test_repeated_sentences_inside_longer_lines_go(spark):
+    rnd = random.Random(9)
+    sentence = lambda n: " ".join(_words(rnd, n)) + "."
+    # Made-up sentences; the last of the passage is too short to count alone.
+    passage = " ".join(sentence(n) for n in (9, 20, 4))
+    texts = [f"{sentence(12)} {passage} {sentence(8)}" for _ in range(3)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r["doc_id"], texts[r["doc_id"]][r["start"] : r["end"]].strip()) for r in line_dedup.repeated_line_spans(table).collect()}
+    assert found == {(1, passage), (2, passage)}
+
+
 def test_leaks_survive_replaced_words(spark):
     rnd = random.Random(5)
     items = [_words(rnd, n) for n in (12, 30, 60, 5)]
