@@ -3,27 +3,26 @@
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, bisect_right
-from itertools import accumulate
+from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from returnrisk.llm.frames import broadcast_if_small, ship_with_tasks, store
 from returnrisk.llm.repeats import merged
 
 ship_with_tasks(__name__)
 
-# Shorter lines recur by chance or as headings and stay.
+# Shorter lines recur by chance or as headings and stay, unless the lines around them recur too.
 MIN_WORDS = 15
 
 # The end of a sentence with the white space after it.
 _SENTENCE_END = re.compile(r"""[.!?]["'”’»)\]]*\s+""")
 
-_PASSAGES = "array<struct<digest:binary,start:int,end:int>>"
-
 
 def _digest(words: str) -> bytes:
     return xxhash.xxh3_128_digest(words.encode("utf-8", "surrogatepass"))
@@ -40,53 +39,63 @@ def long_lines(text: str | None, min_words: int = MIN_WORDS) -> list[tuple[bytes
     return found
 
 
-def _sentences(text: str, start: int, end: int) -> list[tuple[int, int, list[str]]]:
-    """Start, end and words of the sentences between two places of a text."""
-    ends = [m.end() for m in _SENTENCE_END.finditer(text, start, end)]
-    spans = zip([start, *ends], [*ends, end], strict=True)
-    return [(a, b, words) for a, b in spans if (words := text[a:b].lower().split())]
-
-
-def passages(text: str | None, min_words: int = MIN_WORDS) -> list[tuple[bytes, int, int]]:
-    """What is compared, like ``long_lines``: the long lines, and runs of whole sentences in them.
+def passages(text: str | None, min_words: int = MIN_WORDS) -> set[tuple[bytes, int, int]]:
+    """What is compared, like ``long_lines``: the long lines, and runs of whole sentences or short lines.
 
     The runs are the shortest ones of at least ``min_words`` words that begin
-    or end with each sentence. Together they cover every longer run.
+    or end with each sentence, also across line ends. Together they cover every
+    longer run. Their digest is made of those of their sentences.
     """
     text = text or ""
-    found = {(start, end): digest for digest, start, end in long_lines(text, min_words)}
-    for line in list(found):
-        parts = _sentences(text, *line)
-        before = [0, *accumulate(len(words) for _, _, words in parts)]
-        ahead = {(i, bisect_left(before, n + min_words)) for i, n in enumerate(before)}
-        back = {(bisect_right(before, n - min_words) - 1, i) for i, n in enumerate(before)}
-        for first, stop in ahead | back:
-            if first >= 0 and stop <= len(parts) and (span := (parts[first][0], parts[stop - 1][1])) not in found:
-                found[span] = _digest(" ".join(" ".join(words) for _, _, words in parts[first:stop]))
-    return [(digest, *span) for span, digest in found.items()]
+    found = set(long_lines(text, min_words))
+    # Of each sentence: its start, and the words and digests before it.
+    starts, before, digests = [], [0], bytearray()
+    first, start = 0, 0
+    for line in text.split("\n"):
+        stop = start + len(line)
+        for end in [*[m.end() for m in _SENTENCE_END.finditer(text, start, stop)], stop]:
+            if words := text[start:end].lower().split():
+                starts.append(start)
+                before.append(before[-1] + len(words))
+                digests += _digest(" ".join(words))
+                # Runs that end here: those that no earlier end completed, and always the shortest.
+                low = first
+                while before[-1] - before[first] >= min_words:
+                    first += 1
+                for i in range(max(0, min(low, first - 1)), first):
+                    run = bytes(digests[16 * i :])
+                    found.add((run if len(run) == 16 else xxhash.xxh3_128_digest(run), starts[i], end))
+            start = end
+        start = stop + 1
+    return found
 
 
 def repeated_line_spans(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", min_words: int = MIN_WORDS) -> DataFrame:
     """The passages to remove: ``doc_id``, ``start`` and ``end`` (code points in the original text, exclusive).
 
-    Passages are long lines and runs of sentences; they are equal if they agree
+    Passages are long lines and runs of sentences or short lines; they are equal if they agree
     but for case and white space. Of equal ones that in the document with the
     smallest id stays, and there the first. Overlapping ones are given as one.
     Repeated rows with one id and text count as one document. Null ids rank
     first.
     """
 
-    @F.pandas_udf(_PASSAGES)
-    def passages_of(texts: pd.Series) -> pd.Series:
-        return pd.Series([[dict(zip(("digest", "start", "end"), x, strict=True)) for x in passages(t, min_words)] for t in texts], dtype=object)
+    def passages_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(i, *x) for i, t in enumerate(batch.column("_body").to_pylist()) for x in passages(t, min_words)]
+            at, digest, start, end = zip(*rows, strict=True) if rows else ((),) * 4
+            owners = [batch.column(c).take(pa.array(at, pa.int64())) for c in ("_id", "_text")]
+            places = [pa.array(digest, pa.binary()), pa.array(start, pa.int32()), pa.array(end, pa.int32())]
+            yield pa.RecordBatch.from_arrays([*owners, *places], ["_id", "_text", "digest", "start", "end"])
 
     @F.pandas_udf("array<struct<start:int,end:int>>")
     def joined(spans: pd.Series) -> pd.Series:
         return pd.Series([[{"start": a, "end": b} for a, b in merged([(s["start"], s["end"]) for s in row])] for row in spans], dtype=object)
 
     # Different texts may share an id.
-    owner = [F.col(doc_id).alias("_id"), F.xxhash64(F.col(text)).alias("_text")]
-    found = docs.select(*owner, F.explode(passages_of(F.col(text))).alias("_passage")).select("_id", "_text", "_passage.*")
+    owned = docs.select(F.col(doc_id).alias("_id"), F.xxhash64(F.col(text)).alias("_text"), F.col(text).alias("_body"))
+    places = T.StructType().add("digest", T.BinaryType()).add("start", T.IntegerType()).add("end", T.IntegerType())
+    found = owned.mapInArrow(passages_of, T.StructType(owned.schema.fields[:2] + places.fields))
     found = store(found, "passages")
     # Most passages occur once; their places are not moved.
     met = store(found.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest"), "met-passages")

@@ -159,6 +159,16 @@ def test_repeated_sentences_inside_longer_lines_go(spark):
     assert found == {(1, passage), (2, passage)}
 
 
+def test_repeated_blocks_of_short_lines_go(spark):
+    rnd = random.Random(10)
+    # Made-up verse, and a short line that recurs alone.
+    verse, alone = "\n".join(" ".join(_words(rnd, 6)) for _ in range(7)), " ".join(_words(rnd, 6))
+    texts = [f"{' '.join(_words(rnd, 5))}\n{verse}\n{' '.join(_words(rnd, 5))}\n{alone}" for _ in range(3)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r["doc_id"], texts[r["doc_id"]][r["start"] : r["end"]]) for r in line_dedup.repeated_line_spans(table).collect()}
+    assert found == {(1, verse), (2, verse)}
+
+
 def test_leaks_survive_replaced_words(spark):
     rnd = random.Random(5)
     items = [_words(rnd, n) for n in (12, 30, 60, 5)]
