@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,12 @@ from returnrisk.llm import (
     chat,
     contamination,
     credentials,
+    filter_audit,
     language,
+    lexical_search,
     line_dedup,
     mixing,
+    packing,
     quality,
     repeats,
     shards,
@@ -113,3 +118,27 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur more than once."""
     return repeats.remove_repeats(read_table(spark, folder, DOCUMENTS).select("doc_id", "text"))
+
+
+# The filters in the order in which their letters stand in reports.
+FILTERS = {"A": "few_words", "B": "few_different", "C": "capitals", "D": "symbols", "E": "copy"}
+
+
+def document_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove per language in every order, and how many good and toxic documents that costs."""
+    failed = filter_audit.document_failures(read_table(spark, folder, DOCUMENTS), keep=["lang"])
+    marks = {"good": F.max(F.col("quality") == 1), "toxic": F.max(F.col("toxic") == 1)}
+    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(*[mark.alias(name) for name, mark in marks.items()])
+    return filter_audit.audit_filters(failed.join(labels, "doc_id", "left"), FILTERS, "lang", list(marks))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The pieces of all documents in sequences of 1024 tokens, with a checksum of their ids."""
+    docs = read_table(spark, folder, DOCUMENTS)
+    packed = packing.pack_documents(docs, os.environ["TOKENIZER_DIR"])
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that rank highest for each benchmark item by the words they share."""
+    return lexical_search.rank_documents(read_table(spark, folder, DOCUMENTS), read_table(spark, folder, "benchmark"))
