@@ -7,6 +7,7 @@ Parquet in parallel and mark completion with ``_SUCCESS``, which is what lets
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import uuid
 from collections.abc import Callable, Sequence
@@ -14,10 +15,11 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from returnrisk.functions.columns import epoch_micros
 from returnrisk.operators import artifacts, sampling
 from returnrisk.operators.cleaning import any_missing, drop_incomplete_rows, quarantine_incomplete_rows
 from returnrisk.operators.features import (
@@ -34,6 +36,7 @@ from returnrisk.operators.outcomes import REQUEST_KEY, request_training_set
 from returnrisk.operators.scoring import REQUEST_FIELDS, score_returns
 from returnrisk.operators.training import (
     ForestParams,
+    area_under_roc,
     fit_forest,
     holdout_metrics,
     predict,
@@ -53,6 +56,7 @@ from returnrisk.sources.parquet import write_parquet
 
 EXPERIMENT = "product-returns-model"
 REQUEST_EXPERIMENT = "request-returns-model"
+BACKTEST_EXPERIMENT = "request-returns-backtest"
 SOURCE_KEY = "source_key"
 
 
@@ -425,6 +429,71 @@ def train_request_model(
     }
 
 
+def requests_with_outcomes(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each distinct request that has an outcome, with ``_made`` and all its observations in ``_seen``.
+
+    What was known of the request at any moment follows from the row itself;
+    see :func:`outcome_known_at`.
+    """
+    made = epoch_micros("requested_at").alias("_made")
+    quarter = F.trunc(F.to_date("requested_at"), "quarter").alias("quarter_start")
+    once = requests.select(REQUEST_KEY, *REQUEST_FIELDS, made, quarter).distinct()
+    observation = F.struct(epoch_micros("observed_at").alias("at"), "source", F.col("returned").cast("int").alias("returned"))
+    seen = outcomes.groupBy(REQUEST_KEY).agg(F.collect_set(observation).alias("_seen"))
+    return once.join(seen, REQUEST_KEY)
+
+
+def outcome_known_at(moment: int | None = None) -> Column:
+    """``returned`` of the latest observation before ``moment`` (microseconds), or of all; null if there is none."""
+    known = F.col("_seen") if moment is None else F.filter("_seen", lambda o: o["at"] < moment)
+    rank = lambda o: F.struct((-o["at"]).alias("at"), o["source"].alias("source"), (-o["returned"]).alias("returned"))
+    return -F.array_min(F.transform(known, rank))["returned"]
+
+
+def backtest_request_model(
+    spark: SparkSession, requests: DataFrame, outcomes: DataFrame, run_log_uri: str, params: ForestParams = ForestParams()
+) -> list[dict]:
+    """Per quarter, how a request model does that knows only what was known when the quarter began.
+
+    It learns from earlier requests by the outcomes observed until then, and is
+    tested on the quarter's requests by their valid outcomes. One result per
+    quarter with tested requests: ``quarter_start``, ``n_train``, ``n_test``,
+    ``n_test_positive``, ``accuracy`` and ``auc``. The last two are None
+    where the training rows lack a class, and ``auc`` also where the tested
+    ones do. Each quarter with a model appends a run to the log.
+    """
+    # Joined once; every quarter then only scans and filters these rows.
+    rows = cut_lineage(requests_with_outcomes(requests, outcomes))
+    tested = rows.withColumn(LABEL, outcome_known_at())
+    counts = tested.groupBy("quarter_start").agg(F.count("*").alias("n"), F.sum(LABEL).alias("positive"))
+    results = []
+    for quarter in sorted(counts.collect(), key=lambda r: r["quarter_start"]):
+        start = quarter["quarter_start"]
+        moment = (start - dt.date(1970, 1, 1)).days * 86_400_000_000
+        train = rows.where(F.col("_made") < moment).withColumn(LABEL, outcome_known_at(moment)).where(F.col(LABEL).isNotNull())
+        classes = {r[LABEL]: r["count"] for r in train.groupBy(LABEL).count().collect()}
+        result = {
+            "quarter_start": start, "n_train": sum(classes.values()), "n_test": quarter["n"],
+            "n_test_positive": quarter["positive"], "accuracy": None, "auc": None,
+        }
+        results.append(result)
+        if len(classes) < 2:
+            continue
+        started = artifacts.utc_now()
+        model = fit_request_model(train.select(REQUEST_KEY, *REQUEST_FIELDS, LABEL), params)
+        scored = predict(model, tested.where(F.col("quarter_start") == start), keep=[LABEL])
+        result["accuracy"] = holdout_metrics(scored).first()["accuracy"]
+        if 0 < quarter["positive"] < quarter["n"]:
+            result["auc"] = area_under_roc(scored)
+        record = artifacts.RunRecord(
+            run_id=artifacts.new_run_id(), experiment=BACKTEST_EXPERIMENT, n_estimators=params.num_trees,
+            max_depth=params.max_depth, accuracy=result["accuracy"], started_at=started, n_train=result["n_train"],
+            n_test=result["n_test"], n_test_positive=result["n_test_positive"],
+        )
+        artifacts.append_run(spark, run_log_uri, record)
+    return results
+
+
 def batch_score_requests(
     spark: SparkSession,
     requests: DataFrame,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from returnrisk.functions.columns import category_key, epoch_micros
-from returnrisk.operators import artifacts, monitoring, outcomes, sampling, scoring, training
+from returnrisk.operators import artifacts, history, monitoring, outcomes, sampling, scoring, training
 from returnrisk.operators.features import LABEL, fit_category_dictionary, indexer_from_dictionary
 from returnrisk.operators.outcomes import REQUEST_KEY
 from returnrisk.operators.training import ForestParams
@@ -150,6 +150,19 @@ def batch_score_requests(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def backtest_request_model(spark: SparkSession, tables: str) -> DataFrame:
+    """How the request model does on each quarter's requests when it knows only what was known before."""
+    runs = f"{work_dir(spark, 'backtest')}/runs"
+    results = jobs.backtest_request_model(spark, requests(spark, tables), outcome_feed(spark, tables), runs, REQUEST_FOREST)
+    schema = "quarter_start date, n_train long, n_test long, n_test_positive long, accuracy double, auc double"
+    return spark.createDataFrame([tuple(r.values()) for r in results], schema)
+
+
+def request_history_features(spark: SparkSession, tables: str) -> DataFrame:
+    """Known outcomes and returns of each request's customer and product when it was made."""
+    return history.request_history(requests(spark, tables), outcome_feed(spark, tables))
+
+
 def delivery_time_predictor() -> "F.Column":
     """Example arithmetic predictor: days/20, plus 0.1 for more than two items."""
     return F.col("delivery_time_days") / F.lit(20.0) + F.when(F.col("quantity") > 2, F.lit(0.1)).otherwise(F.lit(0.0))

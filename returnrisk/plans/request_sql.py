@@ -231,3 +231,30 @@ FROM reqs r JOIN latest l ON l.request_id = r.request_id GROUP BY 1, 2
 
 REQUEST_SQL["outcome_correction_report"] = OUTCOME_CORRECTION_REPORT_SQL
 REQUEST_SQL["expected_refund_cost"] = EXPECTED_REFUND_COST_SQL
+
+
+def _known_of_others(subject: str) -> str:
+    """Known outcomes (``n``) and returns (``r``) of the other requests that share ``subject``."""
+    return f"""(
+  SELECT request_id, CAST(count(*) AS BIGINT) AS n, CAST(sum(returned) AS BIGINT) AS r FROM (
+    SELECT a.request_id, o.returned,
+           row_number() OVER (PARTITION BY a.request_id, o.request_id
+                              ORDER BY o.observed_at DESC, o.source, o.returned DESC) AS rn
+    FROM made a JOIN made b ON b.{subject} = a.{subject} AND b.request_id <> a.request_id
+    JOIN request_outcomes o ON o.request_id = b.request_id AND o.observed_at < a.requested_at)
+  WHERE rn = 1 GROUP BY request_id)"""
+
+
+REQUEST_HISTORY_FEATURES_SQL = f"""
+WITH made AS (SELECT DISTINCT request_id, customer_id, product_id, requested_at FROM score_requests),
+c AS {_known_of_others("customer_id")},
+p AS {_known_of_others("product_id")}
+SELECT made.request_id,
+       CASE WHEN customer_id IS NOT NULL THEN coalesce(c.n, 0) END AS customer_outcomes,
+       CASE WHEN customer_id IS NOT NULL THEN coalesce(c.r, 0) END AS customer_returns,
+       CASE WHEN product_id IS NOT NULL THEN coalesce(p.n, 0) END AS product_outcomes,
+       CASE WHEN product_id IS NOT NULL THEN coalesce(p.r, 0) END AS product_returns
+FROM made LEFT JOIN c ON c.request_id = made.request_id LEFT JOIN p ON p.request_id = made.request_id
+"""
+
+REQUEST_SQL["request_history_features"] = REQUEST_HISTORY_FEATURES_SQL

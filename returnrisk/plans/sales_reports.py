@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from returnrisk.operators import cleaning, features, reports, sampling
+from returnrisk.operators import baskets, cleaning, features, reports, sampling
 from returnrisk.operators.features import SALES_FEATURES
 from returnrisk.plans import jobs
 from returnrisk.session import work_dir
@@ -164,6 +164,11 @@ def buyer_return_profile(spark: SparkSession, tables: str) -> DataFrame:
     return reports.buyer_return_profile(sales(spark, tables))
 
 
+def kept_together_items(spark: SparkSession, tables: str) -> DataFrame:
+    """For each product the five others that buyers most often bought with it and kept."""
+    return baskets.kept_together(sales(spark, tables))
+
+
 def item_sales_share(spark: SparkSession, tables: str) -> DataFrame:
     """The ten products with the most lines and their share of all lines: the skew distributed work must absorb."""
     return reports.item_sales_share(sales(spark, tables))

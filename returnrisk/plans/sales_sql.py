@@ -298,3 +298,17 @@ FROM per_buyer GROUP BY 1
 """
 
 SALES_SQL["buyer_return_segments"] = BUYER_RETURN_SEGMENTS_SQL
+
+KEPT_TOGETHER_ITEMS_SQL = """
+WITH kept AS (
+  SELECT transaction_id, item_id FROM product_sales WHERE transaction_id IS NOT NULL AND item_id IS NOT NULL
+  GROUP BY ALL HAVING count(*) FILTER (WHERE refunded_item_count > 0) = 0),
+pairs AS (
+  SELECT a.item_id, b.item_id AS recommended_item_id, CAST(count(*) AS BIGINT) AS orders
+  FROM kept a JOIN kept b ON b.transaction_id = a.transaction_id AND b.item_id <> a.item_id GROUP BY ALL)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY orders DESC, recommended_item_id) AS INTEGER) AS rank,
+       recommended_item_id, orders
+FROM pairs QUALIFY rank <= 5
+"""
+
+SALES_SQL["kept_together_items"] = KEPT_TOGETHER_ITEMS_SQL

@@ -24,6 +24,7 @@ from pyspark.sql.types import (
 )
 
 from returnrisk.sources import fs
+from returnrisk.sources.raw_zone import list_source, transfer_files
 
 # Reader options shared by every read of the export: header line, RFC 4180
 # quote escaping, values kept with their outer spaces, only empty fields null.
@@ -142,38 +143,6 @@ def ddl(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def _copy_files_task():
-    """The per-partition copy function; self-contained so it ships by value to any executor."""
-
-    def copy_files(batches):
-        import pandas as pd
-        from pyarrow import fs as pafs
-
-        def open_fs(uri):
-            if "://" in uri:
-                # The S3 connector's scheme is s3a in Hadoop and s3 in Arrow.
-                return pafs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-            local = uri[len("file:"):] if uri.startswith("file:") else uri
-            return pafs.LocalFileSystem(), local
-
-        for batch in batches:
-            done = []
-            for src, dst in zip(batch["src"], batch["dst"]):
-                src_fs, src_path = open_fs(src)
-                dst_fs, dst_path = open_fs(dst)
-                dst_fs.create_dir(dst_path.rsplit("/", 1)[0], recursive=True)
-                with src_fs.open_input_stream(src_path) as r, dst_fs.open_output_stream(dst_path) as w:
-                    while True:
-                        chunk = r.read(8 << 20)
-                        if not chunk:
-                            break
-                        w.write(chunk)
-                done.append(dst)
-            yield pd.DataFrame({"landed": done})
-
-    return copy_files
-
-
 def land_files(spark: SparkSession, source_uri: str, raw_uri: str, copies_per_task: int = 8) -> str:
     """Copy every file under ``source_uri`` to ``raw_uri`` byte for byte, keeping relative names.
 
@@ -182,21 +151,10 @@ def land_files(spark: SparkSession, source_uri: str, raw_uri: str, copies_per_ta
     the listing nor the bytes pass through the driver. A missing source is
     an error and nothing is written. Returns the landed paths.
     """
-    if not fs.exists(spark, source_uri):
-        raise FileNotFoundError(f"source {source_uri} does not exist")
-    src_root = fs.qualified(spark, source_uri).rstrip("/") + "/"
     dst_root = fs.qualified(spark, raw_uri).rstrip("/") + "/"
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(source_uri)
-        .select(F.col("path").alias("src"))
-    )
+    listing = list_source(spark, source_uri)
     n = listing.count()
-    plan = listing.withColumn(
-        "dst", F.concat(F.lit(dst_root), F.expr(f"substring(src, {len(src_root) + 1})"))
-    ).repartition(max(1, -(-n // copies_per_task)))
-    copied = plan.mapInPandas(_copy_files_task(), "landed string").count()
+    copied = transfer_files(listing.withColumn("target", F.concat(F.lit(dst_root), "file_name")), copies_per_task).count()
     if copied != n:
         raise RuntimeError(f"landed {copied} of {n} files from {source_uri}")
     fs.write_text_file(spark, f"{dst_root}{fs.SUCCESS_MARKER}", "")
