@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from returnrisk.llm.frames import ROW_KEY, broadcast_if_small, store, with_row_key
+from returnrisk.llm.frames import ROW_KEY, broadcast_if_small, let, store, with_row_key
 
 # Seeds hash the words under a 1 and ignore those under a 0, so a replaced word
 # spoils only some of the seeds that cover it.
@@ -55,16 +55,22 @@ def find_leaks(
     )
     seeds = broadcast_if_small(store(seeds.distinct(), "seeds"), _BROADCAST_SEEDS)
 
-    read = docs.select(*keep, _tokens(F.col(text)).alias("_tokens"))
-    hits = _seeds(read).join(seeds, "seed")
-    place = F.col("_at") - F.col("_before")
-    # Positions outside either text are null and never agree.
-    agree = F.filter(
-        F.sequence(F.lit(0), F.size("_passage") - 1), lambda i: F.get("_tokens", place + i) == F.get("_passage", i)
-    )
-    # Filtered after the aggregation: as a join condition it would slow down every seed, not only the hits.
-    overlap = F.max(F.size(agree) / F.size("_passage")).alias("overlap")
-    found = hits.withColumnRenamed("_item", item_id).groupBy(*keep, item_id).agg(overlap)
+    # The hits are found by position alone; the words around them are looked up afterwards, in documents
+    # with hits only. So a join moves rows in proportion to the text, whether or not the seeds fit a broadcast.
+    read = docs.select(*keep, text).transform(with_row_key, [text])
+    places = _seeds(read.select(*ROW_KEY, _tokens(F.col(text)).alias("_tokens"))).select(*ROW_KEY, "_at", "seed")
+    hit = F.struct("_item", (F.col("_at") - F.col("_before")).alias("place"), F.col("_passage").alias("passage"))
+    hits = store(places.join(seeds, "seed").groupBy(*ROW_KEY).agg(F.collect_set(hit).alias("_hits")), "seed-hits")
+
+    def compared(tokens: Column) -> Column:
+        # Positions outside either text are null and never agree.
+        agree = lambda h: F.filter(
+            F.sequence(F.lit(0), F.size(h["passage"]) - 1), lambda i: F.get(tokens, h["place"] + i) == F.get(h["passage"], i)
+        )
+        return F.transform("_hits", lambda h: F.struct(h["_item"].alias(item_id), (F.size(agree(h)) / F.size(h["passage"])).alias("overlap")))
+
+    found = read.join(hits, ROW_KEY).select(*keep, F.explode(let(_tokens(F.col(text)), compared)).alias("_found"))
+    found = found.select(*keep, "_found.*").groupBy(*keep, item_id).agg(F.max("overlap").alias("overlap"))
     return found.where(F.col("overlap") >= min_overlap)
 
 

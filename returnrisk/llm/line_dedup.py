@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from returnrisk.llm.frames import broadcast_if_small, ship_with_tasks, store
+from returnrisk.llm.frames import ship_with_tasks, store
 from returnrisk.llm.repeats import merged
 
 ship_with_tasks(__name__)
@@ -97,11 +97,15 @@ def repeated_line_spans(docs: DataFrame, text: str = "text", doc_id: str = "doc_
     places = T.StructType().add("digest", T.BinaryType()).add("start", T.IntegerType()).add("end", T.IntegerType())
     found = owned.mapInArrow(passages_of, T.StructType(owned.schema.fields[:2] + places.fields))
     found = store(found, "passages")
-    # Most passages occur once; their places are not moved.
-    met = store(found.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest"), "met-passages")
+    # Most passages occur once. Only a short key of each is counted, and the rest goes on with those
+    # that occur again. Both sides are large, so the join is a merge at every size.
+    key = F.xxhash64("digest")
+    met = store(found.groupBy(key.alias("_key")).agg(F.count("*").alias("n")).where("n > 1").select("_key"), "met-passages")
+    again = found.withColumn("_key", key).join(met.hint("merge"), "_key", "left_semi").drop("_key")
+    again = store(again, "repeated-passages")
     place = F.struct("_id", "_text", "start")
-    first = found.join(broadcast_if_small(met), "digest", "left_semi").groupBy("digest").agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
+    first = again.groupBy("digest").agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
     first = store(first.where(~F.col("_first").eqNullSafe(F.col("_last"))).select("digest", "_first"), "first-passages")
-    later = found.join(broadcast_if_small(first), "digest").where(~place.eqNullSafe(F.col("_first")))
+    later = again.join(first, "digest").where(~place.eqNullSafe(F.col("_first")))
     spans = later.groupBy("_id", "_text").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_spans"))
     return spans.select(F.col("_id").alias(doc_id), F.explode(joined("_spans")).alias("_span")).select(doc_id, "_span.*")

@@ -15,7 +15,7 @@ MAX_REPEATED_PERCENT = 30
 MAX_DOCUMENTS_PER_HOST = 30
 # Copies of one document carry the same lines. Two documents with a line differ if at
 # least this share of their other words does.
-MIN_DIFFERENT_SHARE = 0.25
+MIN_DIFFERENT_SHARE = 0.1
 # A document is depleted when boilerplate makes up more than this share of its words.
 MAX_BOILERPLATE_SHARE = 0.8
 
@@ -70,7 +70,7 @@ def line_entries(text: Column, host: Column) -> Column:
     of a boilerplate line get one hash.
     """
     digits = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), "[0-9]+", "0")
-    flat = F.regexp_replace(digits, r"[\x09\x0B-\x0D]+|\x20{2,}", " ")
+    flat = F.regexp_replace(digits, r"[\x20\x09\x0B-\x0D]{2,}|[\x09\x0B-\x0D]", " ")
     entry = lambda line: F.when(
         line != "",
         F.struct(

@@ -1,6 +1,7 @@
 """Corpus operators on small made-up documents, compared with plain Python versions."""
 
 import hashlib
+import os
 import random
 import re
 from collections import Counter
@@ -85,6 +86,20 @@ def test_copies_do_not_hide_boilerplate(spark):
     assert cleaned == sorted(t.removeprefix(notice + "\n") for t in texts)
 
 
+def test_depleted_pages_go(spark):
+    rnd = random.Random(11)
+    line = lambda n: " ".join(_words(rnd, n))
+    # Made-up pages of one host with five common lines and few words of their own; one notice comes with tabs, too.
+    template = [line(20) for _ in range(5)]
+    pages = ["\n".join([*template, line(15)]) for _ in range(100)]
+    notice = line(9)
+    others = [f"{line(40)}\n{notice if i % 2 else notice.replace(' ', chr(9) + ' ', 1)}" for i in range(60)]
+    copies = ["\n".join(line(12) for _ in range(4))] * 50
+    rows = [(t, host) for host, texts in (("a", pages), ("b", others), ("c", copies)) for t in texts]
+    kept = quality.filter_documents(spark.createDataFrame(rows, "text string, source string")).collect()
+    assert sorted(r["text"] for r in kept) == sorted([t.split("\n")[0] for t in others] + copies)
+
+
 def test_near_duplicate_groups_equal_all_pairs(docs, rows):
     prints = {i: simhash.fingerprint(t) for i, t, *_ in rows}
     group = {i: i for i in prints}
@@ -138,6 +153,30 @@ def test_repeated_strings_equal_brute_force(docs, rows, monkeypatch, crowd, keep
     assert {r["doc_id"]: (r["n_removed"], r["kept_sha256"]) for r in found} == expected
 
 
+def test_previous_factors_equal_brute_force():
+    import numpy as np
+
+    rnd = random.Random(12)
+    for _ in range(200):
+        strings = ["".join(rnd.choices("ab", k=6)) for _ in range(rnd.randint(1, 30))]
+        factor, source = repeats.previous_factors(np.array([list(s.encode()) for s in strings], dtype=np.uint8))
+        agree = lambda a, b: len(os.path.commonprefix([a, b]))
+        assert factor.tolist() == [max((agree(s, e) for e in strings[:i]), default=0) for i, s in enumerate(strings)]
+        assert all(j < i and agree(strings[i], strings[j]) == f for i, (j, f) in enumerate(zip(source, factor)) if f)
+
+
+def test_repeats_keep_ids_of_any_kind_and_cut_long_texts_in_slices(spark, monkeypatch):
+    rnd = random.Random(13)
+    monkeypatch.setattr(repeats, "SLICE_BYTES", 300)
+    shared = " ".join(_words(rnd, 120))
+    texts = [f"{' '.join(_words(rnd, 30))} {i} {shared} {i} {' '.join(_words(rnd, 30 + i))}" for i in range(3)]
+    for kind, ids in (("string", ["a", None, None]), ("long", [4, None, None])):
+        found = repeats.remove_repeats(spark.createDataFrame(list(zip(ids, texts)), f"doc_id {kind}, text string")).collect()
+        assert Counter(r["doc_id"] for r in found) == Counter(ids)
+        # The spaces around the passage are shared as well.
+        assert [r["n_removed"] for r in found] == [len(shared) + 2] * 3
+
+
 def test_earlier_lines_stay(docs, rows):
     texts = {i: t for i, t, *_ in rows}
     seen, expected = set(), set()
