@@ -10,9 +10,6 @@ from returnrisk.llm.frames import store
 START, END = "<|im_start|>", "<|im_end|>\n"
 LEARNED_ROLE = "assistant"
 
-# More messages in a row than any reply tree holds.
-MAX_DEPTH = 1 << 40
-
 # What is replaced inside roles and texts, and by what. Control strings begin with <|,
 # a line feed ends the role.
 _AMP, _OPEN, _LINE = ("&", "&amp;"), ("<|", "&lt;|"), ("\n", "&#10;")
@@ -59,7 +56,11 @@ def branch_paths(messages: DataFrame) -> DataFrame:
     leaves = messages.select("tree", "message").join(answered, ["tree", "message"], "left_anti")
     paths = leaves.select("tree", F.col("message").alias("leaf"), "message", F.lit(0).alias("above"))
     step = 1
+    # No path is longer than its tree has messages.
+    largest = messages.groupBy("tree").count().agg(F.max("count")).first()[0]
     while not links.isEmpty():
+        if step >= largest:
+            raise ValueError("messages answer each other in a circle")
         further = paths.join(links, ["tree", "message"]).select(
             "tree", "leaf", F.col("up").alias("message"), (F.col("above") + step).alias("above")
         )
@@ -68,8 +69,6 @@ def branch_paths(messages: DataFrame) -> DataFrame:
         links = links.join(onward, ["tree", "up"]).select("tree", "message", F.col("_next").alias("up"))
         links = store(links, "links")
         step *= 2
-        if step > MAX_DEPTH:
-            raise ValueError("messages answer each other in a circle")
     return paths
 
 

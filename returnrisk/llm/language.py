@@ -28,9 +28,14 @@ STEPS = 96
 LANES = 2048
 BATCH, ROUNDS, RATE = 256, 400, 0.01
 
+# Letters, and a few signs such as fractions that has_letter sorts out.
 _LETTER = re.compile(r"[^\W\d_]")
 
 
+def has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in _LETTER.finditer(text))
+
+
 @dataclass
 class ByteNetwork:
     """Weights of one direction each way, and of the label at each byte.
@@ -217,21 +222,23 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None, text: str =
     """Add ``lang_pred`` and ``score``, its mean probability over all bytes of the text.
 
     A null text, one without letters, or a missing network gives ``und`` with score 0.
+    Columns of these names are replaced.
     """
 
     @F.pandas_udf("lang string, score double")
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             out = pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0})
-            known = [i for i, t in enumerate(texts) if t and network and _LETTER.search(t)]
+            known = [i for i, t in enumerate(texts) if t and network and has_letter(t)]
             if known:
                 shares = document_probabilities(network, [texts.iloc[i].encode("utf-8", "replace") for i in known])
                 out.loc[known, "lang"] = np.array(network.languages, dtype=object)[shares.argmax(axis=1)]
                 out.loc[known, "score"] = np.clip(shares.max(axis=1), 0, 1)
             yield out
 
+    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
     return docs.withColumn("_found", label(F.col(text))).select(
-        *docs.columns, F.col("_found.lang").alias("lang_pred"), F.col("_found.score").alias("score")
+        *kept, F.col("_found.lang").alias("lang_pred"), F.col("_found.score").alias("score")
     )
 
 

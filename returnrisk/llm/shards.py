@@ -55,12 +55,11 @@ def place_in_shards(measured: DataFrame, rows: DataFrame | None = None, shards:
     ``measured`` holds the columns that ``measure`` adds and is read several
     times; ``rows`` are the same rows with any further columns, by default
     ``measured`` itself. Rows are range-partitioned by text hash at splitters
-    drawn from a size-weighted sample; ranges that turn out too large, such as
-    one with a text that fills shards by itself, are subdivided by document
-    hash. Runs of ranges then make up shards of near-equal total ``size``.
-    Equal texts share a shard unless their range was subdivided or lies alone
-    on a border; rows that repeat id and text stay together. An empty table
-    gives an empty result.
+    drawn from a size-weighted sample; ranges that turn out too large are
+    subdivided, by text, or by document where one text fills a range by
+    itself. Runs of ranges then make up shards of near-equal total ``size``.
+    Equal texts share a shard unless they fill more than one range; rows that
+    repeat id and text stay together. An empty table gives an empty result.
     """
     total = measured.agg(F.sum("size")).first()[0] or 0
     count = shards * RANGES_PER_SHARD
@@ -69,10 +68,12 @@ def place_in_shards(measured: DataFrame, rows: DataFrame | None = None, shards:
     shift = _KEY_BITS - 12
     sized = find_range(measured, "_key", ranges, "_low", "_high", shift).groupBy("_range").agg(F.sum("size").alias("_bytes"))
     parts = F.when(F.col("_bytes") > 2 * fair, F.ceil(F.col("_bytes") / fair)).otherwise(1)
-    divided = store(ranges.join(sized, "_range").select("_low", "_high", "_range", parts.alias("_parts")), "parts")
+    one_text = (F.col("_high") == F.col("_low") + 1).alias("_one_text")
+    divided = store(ranges.join(sized, "_range").select("_low", "_high", "_range", parts.alias("_parts"), one_text), "parts")
 
-    part = F.pmod("_tie", "_parts").alias("_part")
-    locate = lambda df: find_range(df, "_key", divided, "_low", "_high", shift).select("*", part).drop("_parts")
+    # Only a text that has a range of its own is divided by document; others stay whole.
+    part = F.pmod(F.when(F.col("_one_text"), F.col("_tie")).otherwise(F.xxhash64("_key")), "_parts").alias("_part")
+    locate = lambda df: find_range(df, "_key", divided, "_low", "_high", shift).select("*", part).drop("_parts", "_one_text")
     pieces = locate(measured).groupBy("_range", "_part").agg(F.sum("size").alias("_bytes"))
     in_order = Window.orderBy("_range", "_part")
     middle = F.sum("_bytes").over(in_order) - F.col("_bytes") / 2
