@@ -2,11 +2,11 @@
 
 Layout under a model root::
 
-    <root>/current/              the model scoring loads (PipelineModel)
-    <root>/current.schema.json   its input schema (the fields scoring requires)
-    <root>/current.output.json   its output schema
-    <root>/current.example/      five example input rows (Parquet)
-    <root>/runs/<run_id>/...     the same three items per training run
+    <root>/runs/<run_id>/              the model of a training run (PipelineModel)
+    <root>/runs/<run_id>.schema.json   its input schema (the fields scoring requires)
+    <root>/runs/<run_id>.output.json   its output schema
+    <root>/runs/<run_id>.example/      five example input rows (Parquet)
+    <root>/current                     names the run whose model scoring loads
 
 The run log is a Parquet table that is only ever appended to.
 """
@@ -112,8 +112,9 @@ def save_model(
     run_id: str,
     input_schema: StructType,
     example: DataFrame | None = None,
+    current: bool = True,
 ) -> str:
-    """Store the run's own copy, then point ``current`` to it in one step; return the current location.
+    """Store the run's own copy and, if ``current``, make it the current model; return where to load it.
 
     ``input_schema`` is the schema the model accepts and ``example`` a few
     input rows; both are kept beside the copy. Until the switch, and if the job
@@ -123,10 +124,15 @@ def save_model(
         example = example.cache()
     try:
         _save_one(model, f"{root}/runs/{run_id}", input_schema, example)
-        fs.replace_text_file(SparkSession.getActiveSession(), f"{root}/current", f"{root}/runs/{run_id}")
     finally:
         if example is not None:
             example.unpersist()
+    return make_current(root, f"{root}/runs/{run_id}") if current else f"{root}/runs/{run_id}"
+
+
+def make_current(root: str, location: str) -> str:
+    """Point ``current`` to a stored model in one step, so that readers find one whole model; return it."""
+    fs.replace_text_file(SparkSession.getActiveSession(), f"{root}/current", location)
     return f"{root}/current"
 
 

@@ -5,9 +5,9 @@ probability plus, for every split on the way down, the change from the
 parent node to the child. Crediting each change to the split's feature and
 averaging over trees gives ``baseline + sum(effects) = probability``.
 
-The forest's node table is model-sized (bounded by trees x 2^depth), so it is
-read from the saved model and shipped to the executors; rows are explained in
-Arrow batches with vectorised tree traversal.
+The forest's nodes are read from the saved model, a group of trees at a time,
+and shipped to the executors as number arrays; rows are explained in Arrow
+batches with vectorised tree traversal.
 """
 
 from __future__ import annotations
@@ -20,66 +20,78 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-# Largest node table accepted for shipping to executors.
-MAX_NODES = 2_000_000
+from returnrisk.operators.training import MISSING_NUMBER
 
+# Nodes read and shipped together; a larger tree makes a group of its own.
+GROUP_NODES = 2_000_000
 
-def forest_nodes(spark: SparkSession, forest: RandomForestClassificationModel, scratch_uri: str) -> dict[str, np.ndarray]:
-    """Node arrays of every tree: child links, split feature and threshold, class-1 share."""
+
+def forest_nodes(
+    spark: SparkSession, forest: RandomForestClassificationModel, scratch_uri: str
+) -> list[dict[str, np.ndarray]]:
+    """Node arrays of every tree, by groups of trees: child links, split feature and threshold, class-1 share."""
     forest.write().overwrite().save(scratch_uri)
+    stats = F.col("nodeData.impurityStats")
+    total = F.aggregate(stats, F.lit(0.0), lambda a, b: a + b)
     nodes = spark.read.parquet(f"{scratch_uri}/data").select(
-        "treeID",
+        F.col("treeID").alias("tree"),
         F.col("nodeData.id").alias("id"),
         F.col("nodeData.leftChild").alias("left"),
         F.col("nodeData.rightChild").alias("right"),
-        F.col("nodeData.split.featureIndex").alias("feature"),
-        F.col("nodeData.split.leftCategoriesOrThreshold").alias("cut"),
-        F.col("nodeData.split.numCategories").alias("ncat"),
-        F.col("nodeData.impurityStats").alias("stats"),
+        F.coalesce("nodeData.split.featureIndex", F.lit(-1)).alias("feature"),
+        F.get("nodeData.split.leftCategoriesOrThreshold", F.lit(0)).alias("threshold"),
+        F.when(total > 0, F.coalesce(F.get(stats, F.lit(1)), F.lit(0.0)) / total).otherwise(0.0).alias("p1"),
+        F.col("nodeData.split.numCategories").alias("categories"),
     )
-    rows = nodes.limit(MAX_NODES + 1).toPandas()
-    if len(rows) > MAX_NODES:
-        raise ValueError(f"forest has more than {MAX_NODES} nodes")
-    if (rows["ncat"] > 0).any():
+    if not nodes.where("categories > 0").isEmpty():
         raise ValueError("categorical splits are not supported; index categories as ordered numbers")
-    rows = rows.sort_values(["treeID", "id"]).reset_index(drop=True)
-    position = {(int(t), int(n)): i for i, (t, n) in enumerate(zip(rows["treeID"], rows["id"]))}
-    tree = rows["treeID"].to_numpy()
-
-    def row_of(links):
-        return np.array([position.get((int(t), int(c)), -1) if c >= 0 else -1 for t, c in zip(tree, links)])
-
-    def share(stats):
-        total = float(np.sum(stats))
-        return float(stats[1]) / total if total > 0 and len(stats) > 1 else 0.0
 
-    left_row = row_of(rows["left"].to_numpy())
-    right_row = row_of(rows["right"].to_numpy())
-    roots = np.array([position[(int(t), int(n))] for t, n in rows.groupby("treeID")["id"].min().items()])
+    groups: list[list[int]] = []
+    size = 0
+    for tree, count in sorted(map(tuple, nodes.groupBy("tree").count().collect())):
+        if not groups or size + count > GROUP_NODES:
+            groups.append([])
+            size = 0
+        groups[-1].append(tree)
+        size += count
+    return [_group_arrays(nodes.where(F.col("tree").between(trees[0], trees[-1]))) for trees in groups]
+
+
+def _group_arrays(nodes: DataFrame) -> dict[str, np.ndarray]:
+    rows = nodes.drop("categories").toPandas().sort_values(["tree", "id"])
+    column = {c: rows[c].to_numpy() for c in rows}
+    # The nodes of a tree are numbered from 0, so a link is a distance from its root.
+    roots = np.flatnonzero(column["id"] == 0)
+    root = np.repeat(roots, np.diff([*roots, len(rows)]))
+    link = lambda child: np.where(child >= 0, root + child, -1)
     return {
-        "left": left_row,
-        "right": right_row,
-        "feature": rows["feature"].fillna(-1).to_numpy().astype(int),
-        "threshold": np.array([c[0] if c is not None and len(c) else np.nan for c in rows["cut"]]),
-        "p1": np.array([share(s) for s in rows["stats"]]),
+        "left": link(column["left"]),
+        "right": link(column["right"]),
+        "feature": column["feature"].astype(int),
+        "threshold": column["threshold"].astype("float64"),
+        "p1": column["p1"],
         "roots": roots,
     }
 
 
 def explain_rows(
     df: DataFrame,
-    nodes: dict[str, np.ndarray],
+    nodes: Sequence[dict[str, np.ndarray]],
     feature_names: Sequence[str],
     keys: Sequence[str],
 ) -> DataFrame:
     """``keys``, ``return_probability``, ``baseline`` and one ``<feature>_effect`` per feature.
 
     ``df`` holds the feature columns (numbers, categories as indexes) in
-    vector order. Effects add up with the baseline to the probability.
+    vector order; missing numbers go the way that they go in the model. Effects
+    add up with the baseline to the probability.
     """
     spark = df.sparkSession
-    shipped = spark.sparkContext.broadcast(nodes)
+    shipped = [spark.sparkContext.broadcast(group) for group in nodes]
     names = list(feature_names)
+    missing = MISSING_NUMBER
+    trees = max(1, sum(len(group["roots"]) for group in nodes))
+    base = sum(float(group["p1"][group["roots"]].sum()) for group in nodes) / trees
     key_fields = [df.schema[k] for k in keys]
     out_schema = StructType(
         key_fields
@@ -88,28 +100,28 @@ def explain_rows(
     )
 
     def explain(batches):
-        nd = shipped.value
-        left, right, feat, thr, p1, roots = nd["left"], nd["right"], nd["feature"], nd["threshold"], nd["p1"], nd["roots"]
         for pdf in batches:
             x = pdf[names].to_numpy(dtype="float64")
+            x = np.where(np.isnan(x), missing, x)
             n = len(pdf)
             effects = np.zeros((n, len(names)))
             prob = np.zeros(n)
-            base = float(np.mean(p1[roots])) if len(roots) else 0.0
             idx = np.arange(n)
-            for r in roots:
-                node = np.full(n, r)
-                active = left[node] >= 0
-                while active.any():
-                    f = feat[node]
-                    go_left = np.where(active, x[idx, np.maximum(f, 0)] <= thr[node], False)
-                    child = np.where(active, np.where(go_left, left[node], right[node]), node)
-                    delta = np.where(active, p1[child] - p1[node], 0.0)
-                    effects[idx[active], f[active]] += delta[active]
-                    node = child
+            for group in shipped:
+                nd = group.value
+                left, right, feat, thr, p1 = nd["left"], nd["right"], nd["feature"], nd["threshold"], nd["p1"]
+                for r in nd["roots"]:
+                    node = np.full(n, r)
                     active = left[node] >= 0
-                prob += p1[node]
-            trees = max(len(roots), 1)
+                    while active.any():
+                        f = feat[node]
+                        go_left = np.where(active, x[idx, np.maximum(f, 0)] <= thr[node], False)
+                        child = np.where(active, np.where(go_left, left[node], right[node]), node)
+                        delta = np.where(active, p1[child] - p1[node], 0.0)
+                        effects[idx[active], f[active]] += delta[active]
+                        node = child
+                        active = left[node] >= 0
+                    prob += p1[node]
             out = pdf[list(keys)].copy()
             out["return_probability"] = prob / trees
             out["baseline"] = base

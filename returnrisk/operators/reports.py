@@ -48,6 +48,20 @@ def return_rate_by_category(sales: DataFrame) -> DataFrame:
     )
 
 
+def refund_cost(sales: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each returned sale once, with the catalogue's list price of the item and the cost of the items sent back.
+
+    A sale whose item is not listed, or has no price, stays with both null.
+    """
+    price = F.when(~F.isnan("list_price"), F.col("list_price"))
+    prices = catalogue.groupBy("item_id").agg(F.min(price).alias("list_price"))
+    returned = _once(sales.where(_returned()), "item_id", "refunded_item_count")
+    return returned.join(prices, "item_id", "left").select(
+        SALE_KEY, "item_id", "refunded_item_count", "list_price",
+        (F.col("list_price") * F.col("refunded_item_count")).alias("refund_cost"),
+    )
+
+
 def return_rate_by_version(sales: DataFrame, min_lines: int = 100) -> DataFrame:
     """Return rate per exact version, ranked among versions with at least ``min_lines`` lines.
 

@@ -119,10 +119,18 @@ def first_rows_by_hash(
 ) -> DataFrame:
     """The first ``n`` distinct keys ordered by ``(split_hash(key), key)``, with ``position``.
 
-    Rows sharing a key are copies and count once: grouping by key absorbs them
-    before the ``n`` smallest are taken, however many copies a key has.
+    Rows sharing a key are copies and count once; rows without a key are left
+    out. The keys are chosen first, among those with a small hash: only if
+    these are fewer than ``n`` do all keys take part. The columns are then read
+    for the chosen keys alone, so the table is never shuffled or sorted.
     """
-    rows = df.select(split_hash(key, seed).alias("_h"), F.col(key).alias("_k"), F.struct(*columns).alias("_row"))
-    top = rows.groupBy("_h", "_k").agg(F.min("_row").alias("_row")).orderBy("_h", "_k").limit(n)
+    keys = df.select(split_hash(key, seed).alias("_h"), F.col(key).alias("_k")).where(F.col("_k").isNotNull())
+    for bound in (1 << 20, 1 << 32):
+        chosen = [r["_k"] for r in keys.where(F.col("_h") < bound).distinct().orderBy("_h", "_k").limit(n).collect()]
+        if len(chosen) == n:
+            break
+    rows = df.where(F.col(key).isin(chosen)) if chosen else df.limit(0)
+    rows = rows.select(split_hash(key, seed).alias("_h"), F.col(key).alias("_k"), F.struct(*columns).alias("_row"))
+    top = rows.groupBy("_h", "_k").agg(F.min("_row").alias("_row"))
     position = F.row_number().over(Window.orderBy("_h", "_k")).cast("int")
     return top.withColumn("position", position).select("position", *[F.col(f"_row.`{c}`").alias(c) for c in columns])

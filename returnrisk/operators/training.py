@@ -46,8 +46,9 @@ class ForestParams:
     # Memory per executor for split statistics; more lets one pass over the
     # rows split more nodes at once.
     max_memory_mb: int = 1024
-    # Training rows per partition (at least one partition per core).
-    rows_per_partition: int = 1_000_000
+    # Training rows per partition, within the least and most partitions.
+    rows_per_partition: int = 100_000
+    partitions: tuple[int, int] = (8, 10_000)
 
     def subset_for(self, num_features: int) -> str:
         if self.feature_subset:
@@ -102,11 +103,11 @@ def fit_forest(
     weighted = columns.groupBy(*columns.columns).agg(F.count(F.lit(1)).cast("double").alias("_w"))
     # Every tree level is one pass over the rows. The forest draws bootstrap
     # samples per partition in row order, so the distinct rows are placed by a
-    # hash of their values into a count that depends only on the data, and
-    # sorted: the same rows give the same forest however the input was
-    # partitioned, and small inputs still use every core.
-    parallelism = encoded.sparkSession.sparkContext.defaultParallelism
-    partitions = max(parallelism, math.ceil(sum(counts.values()) / params.rows_per_partition))
+    # hash of their values into a count that depends only on the number of rows,
+    # and sorted: the same rows give the same forest however the input was
+    # partitioned and however many cores there are.
+    least, most = params.partitions
+    partitions = min(most, max(least, math.ceil(sum(counts.values()) / params.rows_per_partition)))
     placed = weighted.repartition(partitions, *columns.columns).sortWithinPartitions(*columns.columns)
     # Binary label metadata spares the forest a pass to find the number of classes.
     label_meta = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": "_label"}}

@@ -35,12 +35,14 @@ from returnrisk.operators.features import (
 from returnrisk.operators.outcomes import REQUEST_KEY, request_training_set
 from returnrisk.operators.scoring import REQUEST_FIELDS, score_returns
 from returnrisk.operators.training import (
+    PROBABILITY,
     ForestParams,
     area_under_roc,
     fit_forest,
     holdout_metrics,
     predict,
 )
+from returnrisk.operators.validation import split_by_validity
 from returnrisk.session import cut_lineage
 from returnrisk.sources import fs
 from returnrisk.sources.csv_files import (
@@ -385,11 +387,14 @@ def train_request_model(
     model_root: str,
     run_log_uri: str,
     params: ForestParams = ForestParams(),
+    make_current: bool = True,
 ) -> tuple[PipelineModel, dict]:
     """Train, evaluate and store a return model on the request schema.
 
     Rows are distinct requests with an outcome; the test side is chosen by
     hash of ``request_id``. The stored model takes the eight request fields.
+    It replaces the current one unless ``make_current`` is false; then
+    :func:`artifacts.make_current` can do so later.
     """
     run_id = artifacts.new_run_id()
     started = artifacts.utc_now()
@@ -402,7 +407,7 @@ def train_request_model(
     n_train = train.count()
     example = sampling.first_rows_by_hash(train, REQUEST_KEY, REQUEST_FIELDS, 5, params.seed).drop("position")
     schema = StructType([labelled.schema[c] for c in REQUEST_FIELDS])
-    location = artifacts.save_model(model, model_root, run_id, schema, example)
+    location = artifacts.save_model(model, model_root, run_id, schema, example, make_current)
     artifacts.append_run(
         spark,
         run_log_uri,
@@ -494,6 +499,32 @@ def backtest_request_model(
     return results
 
 
+def forecast_returned_items(
+    requests: DataFrame, outcomes: DataFrame, model_uri: str, forecast_uri: str
+) -> str:
+    """Write how many items are expected back per product from requests without an outcome yet.
+
+    The stored model gives each such request its return probability, and a
+    return brings all of its items back; a missing or negative quantity counts
+    as none. Requests without a product share one row.
+    """
+    waiting = requests.select(REQUEST_KEY, *REQUEST_FIELDS).distinct()
+    waiting = waiting.join(outcomes.select(REQUEST_KEY), REQUEST_KEY, "left_anti")
+    scored = predict(artifacts.load_model(model_uri), waiting, keep=["product_id", "quantity"])
+    items = F.greatest(F.coalesce("quantity", F.lit(0)), F.lit(0)).cast("long")
+    forecast = scored.groupBy("product_id").agg(
+        F.count("*").alias("open_requests"), F.sum(items).alias("open_items"),
+        F.sum(items * F.col(PROBABILITY)).alias("expected_items"),
+    )
+    return write_parquet(forecast, forecast_uri)
+
+
+def set_faulty_requests_aside(requests: DataFrame, valid_uri: str, faulty_uri: str) -> tuple[str, str]:
+    """Write each distinct request either to the valid ones, unchanged, or with its faults to the others."""
+    valid, faulty = split_by_validity(requests.distinct())
+    return write_parquet(valid, valid_uri), write_parquet(faulty, faulty_uri)
+
+
 def batch_score_requests(
     spark: SparkSession,
     requests: DataFrame,

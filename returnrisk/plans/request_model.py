@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from returnrisk.functions.columns import category_key, epoch_micros
-from returnrisk.operators import artifacts, history, monitoring, outcomes, sampling, scoring, training
+from returnrisk.operators import artifacts, categories, history, monitoring, outcomes, sampling, scoring, training
 from returnrisk.operators.features import LABEL, fit_category_dictionary, indexer_from_dictionary
 from returnrisk.operators.outcomes import REQUEST_KEY
 from returnrisk.operators.training import ForestParams
 from returnrisk.plans import jobs
 from returnrisk.plans.sales_reports import cleaned_sales, sales
 from returnrisk.session import cut_lineage, work_dir
-from returnrisk.sources.tables import OUTCOMES, REQUESTS, SCORES, read_table
+from returnrisk.sources.parquet import write_parquet
+from returnrisk.sources.tables import CATEGORY_NAMES, OUTCOMES, REQUESTS, SCORES, read_table
 
 # Forest of the request model: 100 trees, seed 42; depth 5, since the request
 # fields carry a simple signal and deeper trees fit noise.
@@ -102,8 +103,11 @@ def encode_requests_keep_unseen(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def split_requests(spark: SparkSession, tables: str):
-    """Labelled requests split into training and test sides by hash of request_id."""
-    labelled = request_training_set(spark, tables)
+    """Labelled requests split into training and test sides by hash of request_id.
+
+    The joined rows are written once; a fit reads them several times.
+    """
+    labelled = cut_lineage(request_training_set(spark, tables))
     return sampling.split_sides(labelled, REQUEST_KEY, REQUEST_FOREST.seed)
 
 
@@ -158,6 +162,55 @@ def backtest_request_model(spark: SparkSession, tables: str) -> DataFrame:
     return spark.createDataFrame([tuple(r.values()) for r in results], schema)
 
 
+def replace_current_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Probabilities before, during and after a retrained model takes over from the current one.
+
+    The old model knows the outcomes of 2024 only. The new one is stored first
+    and becomes current in a step of its own; until then scoring must find the
+    old one. Held-out requests are scored by each model as fitted and by what
+    is current at the time.
+    """
+    root = work_dir(spark, "replace-model")
+    models, runs = f"{root}/models", f"{root}/runs"
+    asked, known = requests(spark, tables), outcome_feed(spark, tables)
+    early = known.where(F.col("observed_at") < F.lit("2025-01-01").cast("timestamp_ntz"))
+    old, _ = jobs.train_request_model(spark, asked, early, models, runs, REQUEST_FOREST)
+    new, stored = jobs.train_request_model(spark, asked, known, models, runs, REQUEST_FOREST, make_current=False)
+    stopped = artifacts.load_model(f"{models}/current")
+    current = artifacts.load_model(artifacts.make_current(models, stored["model_location"]))
+    _, scored = split_requests(spark, tables)
+    columns = [REQUEST_KEY]
+    for name, model in (("p_old", old), ("p_stopped", stopped), ("p_new", new), ("p_current", current)):
+        scored = training.predict(model, scored, keep=[*scoring.REQUEST_FIELDS, *columns])
+        scored = scored.withColumnRenamed(training.PROBABILITY, name).drop(training.PREDICTION)
+        columns.append(name)
+    return scored.select(*columns)
+
+
+def restock_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Items expected back per product from requests whose outcome is still open."""
+    root = work_dir(spark, "restock")
+    asked, known = requests(spark, tables), outcome_feed(spark, tables)
+    _, run = jobs.train_request_model(spark, asked, known, f"{root}/models", f"{root}/runs", REQUEST_FOREST)
+    return spark.read.parquet(jobs.forecast_returned_items(asked, known, run["model_location"], f"{root}/forecast"))
+
+
+def validate_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """The faulty fields of the requests that are set aside before scoring, one row each."""
+    root = work_dir(spark, "validation")
+    _, faulty = jobs.set_faulty_requests_aside(requests(spark, tables), f"{root}/valid", f"{root}/faulty")
+    return spark.read.parquet(faulty).select(REQUEST_KEY, F.inline("faults"))
+
+
+def category_canonical_map(spark: SparkSession, tables: str) -> DataFrame:
+    """The agreed name of every category spelling in sales and requests, stored for reports and models."""
+    sold = sales(spark, tables).select("sale_id", "category").distinct()
+    asked = requests(spark, tables).select(REQUEST_KEY, "category").distinct()
+    names = read_table(spark, tables, CATEGORY_NAMES)
+    found = categories.category_map(sold.select("category").unionByName(asked.select("category")), names)
+    return spark.read.parquet(write_parquet(found, f"{work_dir(spark, 'categories')}/map"))
+
+
 def request_history_features(spark: SparkSession, tables: str) -> DataFrame:
     """Known outcomes and returns of each request's customer and product when it was made."""
     return history.request_history(requests(spark, tables), outcome_feed(spark, tables))

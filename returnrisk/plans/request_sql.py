@@ -258,3 +258,49 @@ FROM made LEFT JOIN c ON c.request_id = made.request_id LEFT JOIN p ON p.request
 """
 
 REQUEST_SQL["request_history_features"] = REQUEST_HISTORY_FEATURES_SQL
+
+
+def _field_fault(field: str, valid: str = "true") -> str:
+    """Rows of requests whose ``field`` is missing or breaks its rule."""
+    if field in ("price", "delivery_time_days", "quantity"):
+        missing = f"{field} IS NULL OR isnan(CAST({field} AS DOUBLE))"
+    else:
+        missing = f"{field} IS NULL OR trim({field}, E' \\t\\n\\r') = ''"
+    return f"""
+SELECT request_id, '{field}' AS field, CASE WHEN {missing} THEN 'missing' ELSE 'out_of_range' END AS fault
+FROM once WHERE ({missing}) OR NOT ({valid})"""
+
+
+VALIDATE_REQUESTS_SQL = "WITH once AS (SELECT DISTINCT ON (request_id) * FROM score_requests)" + " UNION ALL ".join([
+    _field_fault("product_id"),
+    _field_fault("category"),
+    _field_fault("price", "price > 0 AND isfinite(price)"),
+    _field_fault("customer_id"),
+    _field_fault("customer_type"),
+    _field_fault("delivery_time_days", "delivery_time_days >= 0"),
+    _field_fault("payment_method"),
+    _field_fault("quantity", "quantity >= 1"),
+])
+
+REQUEST_SQL["validate_requests"] = VALIDATE_REQUESTS_SQL
+
+
+def _tidy(text: str) -> str:
+    return f"trim(regexp_replace({text}, '\\s+', ' ', 'g'))"
+
+
+CATEGORY_CANONICAL_MAP_SQL = f"""
+WITH uses AS (
+  SELECT category FROM (SELECT DISTINCT ON (sale_id) * FROM product_sales)
+  UNION ALL SELECT category FROM (SELECT DISTINCT ON (request_id) * FROM score_requests)),
+spelled AS (
+  SELECT category AS spelling, {_tidy("category")} AS tidy, lower({_tidy("category")}) AS k, CAST(count(*) AS BIGINT) AS uses
+  FROM uses WHERE {_tidy("category")} <> '' GROUP BY ALL),
+listed AS (SELECT lower({_tidy("name")}) AS k, min(category) AS category FROM category_names GROUP BY 1),
+common AS (SELECT k, tidy FROM (SELECT k, tidy, sum(uses) AS n FROM spelled GROUP BY ALL)
+           QUALIFY row_number() OVER (PARTITION BY k ORDER BY n DESC, tidy) = 1)
+SELECT s.spelling, coalesce(l.category, c.tidy) AS canonical, s.uses
+FROM spelled s JOIN common c ON c.k = s.k LEFT JOIN listed l ON l.k = s.k
+"""
+
+REQUEST_SQL["category_canonical_map"] = CATEGORY_CANONICAL_MAP_SQL

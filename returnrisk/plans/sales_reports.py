@@ -14,7 +14,7 @@ from returnrisk.operators.features import SALES_FEATURES
 from returnrisk.plans import jobs
 from returnrisk.session import work_dir
 from returnrisk.sources.parquet import write_parquet
-from returnrisk.sources.tables import CSV_LINES, REQUESTS, SALES, read_table
+from returnrisk.sources.tables import CATALOGUE, CSV_LINES, REQUESTS, SALES, read_table
 
 
 def sales(spark: SparkSession, tables: str) -> DataFrame:
@@ -164,6 +164,11 @@ def buyer_return_profile(spark: SparkSession, tables: str) -> DataFrame:
     return reports.buyer_return_profile(sales(spark, tables))
 
 
+def refund_cost_per_sale(spark: SparkSession, tables: str) -> DataFrame:
+    """What the items sent back of each returned sale cost at the catalogue's list price."""
+    return reports.refund_cost(sales(spark, tables), read_table(spark, tables, CATALOGUE))
+
+
 def kept_together_items(spark: SparkSession, tables: str) -> DataFrame:
     """For each product the five others that buyers most often bought with it and kept."""
     return baskets.kept_together(sales(spark, tables))

@@ -312,3 +312,13 @@ FROM pairs QUALIFY rank <= 5
 """
 
 SALES_SQL["kept_together_items"] = KEPT_TOGETHER_ITEMS_SQL
+
+REFUND_COST_PER_SALE_SQL = """
+WITH once AS (SELECT DISTINCT ON (sale_id) * FROM product_sales WHERE refunded_item_count > 0),
+prices AS (SELECT DISTINCT ON (item_id) item_id, CASE WHEN NOT isnan(list_price) THEN list_price END AS list_price
+           FROM item_catalogue)
+SELECT s.sale_id, s.item_id, s.refunded_item_count, p.list_price, p.list_price * s.refunded_item_count AS refund_cost
+FROM once s LEFT JOIN prices p ON p.item_id = s.item_id
+"""
+
+SALES_SQL["refund_cost_per_sale"] = REFUND_COST_PER_SALE_SQL

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -24,7 +24,7 @@ from pyspark.sql.types import (
 )
 
 from returnrisk.sources import fs
-from returnrisk.sources.raw_zone import list_source, transfer_files
+from returnrisk.sources.raw_zone import decoded_path, list_source, name_within, transfer_files
 
 # Reader options shared by every read of the export: header line, RFC 4180
 # quote escaping, values kept with their outer spaces, only empty fields null.
@@ -146,10 +146,9 @@ def ddl(schema: StructType) -> str:
 def land_files(spark: SparkSession, source_uri: str, raw_uri: str, copies_per_task: int = 8) -> str:
     """Copy every file under ``source_uri`` to ``raw_uri`` byte for byte, keeping relative names.
 
-    The file list comes from a distributed listing (file contents are not
-    read for it) and the copies run in parallel on the executors, so neither
-    the listing nor the bytes pass through the driver. A missing source is
-    an error and nothing is written. Returns the landed paths.
+    The copies run in parallel on the executors, so only the list of files
+    passes through the driver. A missing source is an error and nothing is
+    written. Returns the landed location.
     """
     dst_root = fs.qualified(spark, raw_uri).rstrip("/") + "/"
     listing = list_source(spark, source_uri)
@@ -165,24 +164,24 @@ def read_csv_lines(spark: SparkSession, uri: str) -> DataFrame:
     """Each line of each CSV file under ``uri`` with its position.
 
     Returns ``file_name`` (path relative to ``uri``), ``line_no`` (from 1)
-    and ``line`` without its line end. Each file is read whole by one task
-    (files must stay below 2 GB), so positions are exact.
+    and ``line`` without its line end. A large file is read in blocks by
+    several tasks: the lines of each block are counted first, and the counts of
+    the blocks before it give the position of its first line.
     """
-    root = fs.qualified(spark, uri).rstrip("/") + "/"
-    files = (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(uri, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("_path"), "value")
+    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(uri)
+    # Ids follow the order of the lines in a block, without gaps.
+    lines = lines.select(
+        F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"), F.regexp_replace("value", "\r$", "").alias("line"),
     )
-    body = F.regexp_replace(F.col("value"), "\n$", "")
-    lines = files.select(
-        F.expr(f"substring(_path, {len(root) + 1})").alias("file_name"),
-        F.posexplode(F.split(body, "\n")).alias("_pos", "_line"),
-    )
-    return lines.select(
-        "file_name",
-        (F.col("_pos") + 1).cast("long").alias("line_no"),
-        F.regexp_replace(F.col("_line"), "\r$", "").alias("line"),
+    blocks = lines.groupBy("_path", "_block").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+    # One row for each file or block of it, so the list is small beside the lines.
+    blocks = F.broadcast(blocks.select("_path", "_block", (before + 1 - F.col("_first")).alias("_shift")))
+    name = name_within(decoded_path(F.col("_path")), fs.qualified(spark, uri))
+    return lines.join(blocks, ["_path", "_block"]).select(
+        name.alias("file_name"), (F.col("_id") + F.col("_shift")).alias("line_no"), "line"
     )
 
 

@@ -35,22 +35,22 @@ def decoded_path(path: Column) -> Column:
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
-def _any_slashes(uri: str) -> str:
-    """A pattern for a location, however many slashes follow its scheme."""
-    scheme, _, path = uri.partition(":/")
-    return re.escape(scheme) + ":/+" + re.escape(path.lstrip("/"))
+def name_within(path: Column, folder: str, below: str = "") -> Column:
+    """The name of a file relative to a qualified folder, or to what matches ``below`` in it."""
+    scheme, _, rest = folder.rstrip("/").partition(":/")
+    # The number of slashes after a scheme varies.
+    return F.regexp_replace(path, f"^{re.escape(scheme)}:/+{re.escape(rest.lstrip('/'))}/+{below}", "")
 
 
 def list_source(spark: SparkSession, source_uri: str) -> DataFrame:
     """The files below a folder: ``file_name`` relative to it and full ``source``; hidden files are left out."""
     if not fs.exists(spark, source_uri):
         raise FileNotFoundError(f"source {source_uri} does not exist")
-    root = fs.qualified(spark, source_uri).rstrip("/") + "/"
     # The index of the folder knows empty files too, which a scan would leave out.
     found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source_uri).inputFiles()
     files = spark.createDataFrame([(path,) for path in found], "source string")
     source = decoded_path(F.col("source"))
-    return files.select(F.regexp_replace(source, "^" + _any_slashes(root), "").alias("file_name"), source.alias("source"))
+    return files.select(name_within(source, fs.qualified(spark, source_uri)).alias("file_name"), source.alias("source"))
 
 
 def transfer_files(files: DataFrame, files_per_task: int = FILES_PER_TASK) -> DataFrame:
@@ -143,5 +143,5 @@ def read_raw_lines(spark: SparkSession, raw_uri: str) -> DataFrame:
     if not locations:
         return spark.createDataFrame([], "file_name string, line string")
     lines = spark.read.option("lineSep", "\n").text(locations)
-    name = F.regexp_replace(decoded_path(F.col("_metadata.file_path")), "^" + _any_slashes(fs.qualified(spark, raw_uri)) + "/+files/[^/]+/", "")
+    name = name_within(decoded_path(F.col("_metadata.file_path")), fs.qualified(spark, raw_uri), "files/[^/]+/")
     return lines.select(name.alias("file_name"), F.col("value").alias("line"))

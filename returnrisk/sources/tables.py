@@ -9,6 +9,8 @@ CSV_LINES = "sales_csv_lines"
 REQUESTS = "score_requests"
 OUTCOMES = "request_outcomes"
 SCORES = "scored_returns"
+CATALOGUE = "item_catalogue"
+CATEGORY_NAMES = "category_names"
 
 
 def table_path(folder: str, name: str) -> str:

@@ -81,6 +81,24 @@ def test_read_lines_keeps_positions(spark, scratch):
     assert sorted(tuple(r) for r in lines.collect()) == [("x/a.csv", 1, "h"), ("x/a.csv", 2, "r1"), ("x/a.csv", 3, "r2")]
 
 
+def test_several_tasks_number_the_lines_of_one_file(spark, scratch):
+    expected = {}
+    for name, count in (("big.csv", 5000), ("x/a b.csv", 3), ("x/other.csv", 900)):
+        rows = [f"{name} {i}" * (i % 4) for i in range(1, count + 1)]
+        _write(f"{scratch}/src/{name}", "\n".join(rows) + "\n")
+        expected |= {(name, i): row for i, row in enumerate(rows, 1)}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        lines = csv_files.read_csv_lines(spark, f"{scratch}/src")
+        assert lines.rdd.getNumPartitions() > 3
+        found = lines.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(found) == len(expected)
+    assert {(r["file_name"], r["line_no"]): r["line"] for r in found} == expected
+
+
 def test_clean_sales_drops_incomplete_and_unparsable_lines(spark, scratch):
     header = ("Item Name,Category,Version,Item Code,Item ID (SKU),Buyer ID,Transaction ID,Date,Final Quantity,"
               "Total Revenue,Price Reductions,Refunds,Final Revenue,Sales Tax,Overall Revenue,Refunded Item Count,"
