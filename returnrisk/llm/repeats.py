@@ -24,6 +24,9 @@ ANCHOR_BYTES = 32
 COMPARE_BYTES = 8 << 20
 SLICE_BYTES = 2 << 20
 
+# Zones that a task passes on together.
+ZONES_AT_ONCE = 200_000
+
 # Strings that begin within this many bytes of each other are first compared by the bytes they share.
 STEP = 42
 
@@ -120,14 +123,27 @@ def previous_factors(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _zones(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The zones of each text, one row each."""
     cut = Zones()
+    found: list[tuple[np.ndarray, ...]] = []
+    size = 0
+
+    def table() -> pd.DataFrame:
+        columns = [np.concatenate(c) for c in zip(*found, strict=True)]
+        found.clear()
+        return pd.DataFrame(dict(zip(("doc", "anchor", "context", "first", "last", "place"), columns, strict=True)))
+
     for batch in batches:
         for doc, text in zip(batch["doc"], batch["_text"], strict=True):
             data = (text or "").encode("utf-8", "surrogatepass")
             # In slices, so that a long text takes little memory; a zone on a border becomes two.
             for begin in range(0, len(data) - MIN_BYTES + 1, SLICE_BYTES):
                 anchor, context, *places = cut.of(data[begin : begin + SLICE_BYTES + MIN_BYTES - 1])
-                first, last, place = (p + begin for p in places)
-                yield pd.DataFrame({"doc": doc, "anchor": anchor, "context": context, "first": first, "last": last, "place": place})
+                found.append((np.full(len(anchor), doc), anchor, context, *(p + begin for p in places)))
+                size += len(anchor)
+                if size >= ZONES_AT_ONCE:
+                    size = 0
+                    yield table()
+    if found:
+        yield table()
 
 
 def repeated_strings(rows: pd.DataFrame, keep_first: bool) -> tuple[np.ndarray, np.ndarray]:
