@@ -7,7 +7,7 @@ import pytest
 from returnrisk.plans import report_sql
 from tests.test_reports_against_sql import _function
 
-TABLES = ["product_sales", "sales_csv_lines", "score_requests", "request_outcomes", "scored_returns"]
+TABLES = ["product_sales", "sales_csv_lines", "score_requests", "request_outcomes", "scored_returns", "item_catalogue", "category_names"]
 
 
 @pytest.fixture(scope="module")
