@@ -55,3 +55,25 @@ def kept_together(sales: DataFrame, recommended: int = RECOMMENDED, order_items:
     best = Window.partitionBy("item_id").orderBy(F.desc("orders"), "recommended_item_id")
     ranked = both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= recommended)
     return ranked.select("item_id", "rank", "recommended_item_id", "orders")
+
+
+def recommend_to_buyers(sales: DataFrame, suggestions: DataFrame, recommended: int = RECOMMENDED) -> DataFrame:
+    """For each buyer the ``recommended`` new items that best go with what they bought and kept.
+
+    ``suggestions`` is the result of :func:`kept_together`. An item's ``score``
+    for a buyer adds up the orders of the suggestions that lead to it from items
+    of which the buyer sent nothing back. Items that the buyer ever bought are
+    left out, and equal scores rank by ascending item.
+    """
+    named = sales.where(F.col("buyer_id").isNotNull() & F.col("item_id").isNotNull())
+    bought = named.groupBy("buyer_id", "item_id").agg(F.max(return_label()).alias("_returned"))
+    offer = F.struct(F.col("recommended_item_id").alias("item"), F.col("orders").alias("score"))
+    offers = suggestions.groupBy("item_id").agg(F.collect_list(offer).alias("_offers"))
+    # A bought item takes part with no score, so that one aggregation both adds up and rules out.
+    itself = F.array(F.struct(F.col("item_id").alias("item"), F.lit(None).cast("long").alias("score")))
+    suggested = F.when(F.col("_returned") == 0, F.col("_offers"))
+    rows = bought.join(offers, "item_id", "left").select("buyer_id", F.inline(F.concat(itself, F.coalesce(suggested, F.array()))))
+    scores = rows.groupBy("buyer_id", "item").agg(F.sum("score").alias("score"), F.count_if(F.col("score").isNull()).alias("_bought"))
+    best = Window.partitionBy("buyer_id").orderBy(F.desc("score"), "item")
+    ranked = scores.where(F.col("_bought") == 0).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= recommended)
+    return ranked.select("buyer_id", "rank", F.col("item").alias("recommended_item_id"), "score")

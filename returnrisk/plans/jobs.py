@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from returnrisk.functions.columns import epoch_micros
+from returnrisk.functions.columns import category_key, epoch_micros
 from returnrisk.operators import artifacts, sampling
 from returnrisk.operators.cleaning import any_missing, drop_incomplete_rows, quarantine_incomplete_rows
 from returnrisk.operators.features import (
@@ -50,6 +50,7 @@ from returnrisk.sources.csv_files import (
     land_files,
     normalized_names,
     parse_csv_lines,
+    read_csv_by_name,
     read_csv_lines,
     read_csv_strings,
     read_csv_typed,
@@ -519,6 +520,27 @@ def forecast_returned_items(
     return write_parquet(forecast, forecast_uri)
 
 
+def forecast_returns_by_delivery_time(requests: DataFrame, model_uri: str, forecast_uri: str, days: int = 21) -> str:
+    """Write how many purchases would come back per category if 1 to ``days`` days were promised for all.
+
+    The stored model scores each distinct request once for every delivery time,
+    its other fields as they are. Scoring and adding up need no shuffle of the
+    requests beyond the one that removes copies.
+    """
+    asked = requests.select(REQUEST_KEY, *REQUEST_FIELDS).distinct()
+    supposed = asked.withColumn("delivery_time_days", F.explode(F.sequence(F.lit(1), F.lit(days))))
+    scored = predict(artifacts.load_model(model_uri), supposed, keep=["category", "delivery_time_days"])
+    forecast = scored.groupBy(category_key("category").alias("category_key"), "delivery_time_days").agg(
+        F.count("*").alias("requests"), F.sum(PROBABILITY).alias("expected_returns")
+    )
+    return write_parquet(forecast, forecast_uri)
+
+
+def merge_exports(spark: SparkSession, source_uri: str, merged_uri: str) -> str:
+    """Write all export files below a folder as one table, columns matched by name."""
+    return write_parquet(read_csv_by_name(spark, source_uri), merged_uri)
+
+
 def set_faulty_requests_aside(requests: DataFrame, valid_uri: str, faulty_uri: str) -> tuple[str, str]:
     """Write each distinct request either to the valid ones, unchanged, or with its faults to the others."""
     valid, faulty = split_by_validity(requests.distinct())

@@ -195,6 +195,14 @@ def restock_forecast(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(jobs.forecast_returned_items(asked, known, run["model_location"], f"{root}/forecast"))
 
 
+def delivery_time_what_if(spark: SparkSession, tables: str) -> DataFrame:
+    """Purchases expected back per category for every delivery time that could be promised."""
+    root = work_dir(spark, "delivery-time")
+    asked = requests(spark, tables)
+    _, run = jobs.train_request_model(spark, asked, outcome_feed(spark, tables), f"{root}/models", f"{root}/runs", REQUEST_FOREST)
+    return spark.read.parquet(jobs.forecast_returns_by_delivery_time(asked, run["model_location"], f"{root}/forecast"))
+
+
 def validate_requests(spark: SparkSession, tables: str) -> DataFrame:
     """The faulty fields of the requests that are set aside before scoring, one row each."""
     root = work_dir(spark, "validation")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from returnrisk.operators import baskets, cleaning, features, reports, sampling
+from returnrisk.operators import baskets, cleaning, features, jumps, recovery, reports, sampling
 from returnrisk.operators.features import SALES_FEATURES
 from returnrisk.plans import jobs
 from returnrisk.session import work_dir
@@ -174,6 +174,21 @@ def kept_together_items(spark: SparkSession, tables: str) -> DataFrame:
     return baskets.kept_together(sales(spark, tables))
 
 
+def recommend_to_buyers(spark: SparkSession, tables: str) -> DataFrame:
+    """For each buyer five new products that go with what they bought and kept."""
+    return baskets.recommend_to_buyers(sales(spark, tables), kept_together_items(spark, tables))
+
+
+def return_rate_jumps(spark: SparkSession, tables: str) -> DataFrame:
+    """The day since which a product comes back more often than before, to catch faulty batches."""
+    return jumps.return_rate_jumps(sales(spark, tables))
+
+
+def recover_incomplete_sales(spark: SparkSession, tables: str) -> DataFrame:
+    """Each sale once, with the missing values filled that other values determine."""
+    return recovery.recover_incomplete_sales(sales(spark, tables))
+
+
 def item_sales_share(spark: SparkSession, tables: str) -> DataFrame:
     """The ten products with the most lines and their share of all lines: the skew distributed work must absorb."""
     return reports.item_sales_share(sales(spark, tables))

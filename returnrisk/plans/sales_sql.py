@@ -322,3 +322,90 @@ FROM once s LEFT JOIN prices p ON p.item_id = s.item_id
 """
 
 SALES_SQL["refund_cost_per_sale"] = REFUND_COST_PER_SALE_SQL
+
+RECOMMEND_TO_BUYERS_SQL = f"""
+WITH suggestions AS ({KEPT_TOGETHER_ITEMS_SQL}),
+bought AS (SELECT buyer_id, item_id, bool_or(coalesce(refunded_item_count > 0, false)) AS returned
+           FROM product_sales WHERE buyer_id IS NOT NULL AND item_id IS NOT NULL GROUP BY ALL),
+scores AS (SELECT b.buyer_id, s.recommended_item_id, CAST(sum(s.orders) AS BIGINT) AS score
+           FROM bought b JOIN suggestions s USING (item_id) WHERE NOT b.returned GROUP BY ALL)
+SELECT buyer_id, CAST(row_number() OVER (PARTITION BY buyer_id ORDER BY score DESC, recommended_item_id) AS INTEGER) AS rank,
+       recommended_item_id, score
+FROM scores s WHERE NOT EXISTS (
+  SELECT 1 FROM bought b WHERE b.buyer_id = s.buyer_id AND b.item_id = s.recommended_item_id)
+QUALIFY rank <= 5
+"""
+
+SALES_SQL["recommend_to_buyers"] = RECOMMEND_TO_BUYERS_SQL
+
+RETURN_RATE_JUMPS_SQL = """
+WITH lines AS (SELECT DISTINCT ON (sale_id) item_id, CAST(sold_at AS DATE) AS day,
+                      CAST(coalesce(refunded_item_count > 0, false) AS BIGINT) AS returned
+               FROM product_sales WHERE item_id IS NOT NULL),
+items AS (SELECT item_id, count(*) AS n, sum(returned) AS r FROM lines GROUP BY ALL),
+days AS (SELECT DISTINCT item_id, day FROM lines),
+splits AS (
+  SELECT d.item_id, d.day, i.n, i.r, count(*) AS lines_after, sum(l.returned) AS returned_after
+  FROM days d JOIN items i USING (item_id) JOIN lines l ON l.item_id = d.item_id AND l.day >= d.day GROUP BY ALL)
+SELECT item_id, day AS changed_on, CAST(n - lines_after AS BIGINT) AS lines_before,
+       CAST(r - returned_after AS BIGINT) AS returned_before, CAST(lines_after AS BIGINT) AS lines_after,
+       CAST(returned_after AS BIGINT) AS returned_after,
+       CAST(returned_after * n - lines_after * r AS DOUBLE) / n AS excess_returns
+FROM splits WHERE returned_after * n > lines_after * r
+QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY returned_after * n - lines_after * r DESC, day) = 1
+"""
+
+SALES_SQL["return_rate_jumps"] = RETURN_RATE_JUMPS_SQL
+
+# Counts first, then amounts, then what the sales of a product share.
+RECOVER_INCOMPLETE_SALES_SQL = """
+WITH once AS (
+  SELECT DISTINCT ON (sale_id) * REPLACE (
+    CASE WHEN NOT isnan(total_revenue) THEN total_revenue END AS total_revenue,
+    CASE WHEN NOT isnan(price_reductions) THEN price_reductions END AS price_reductions,
+    CASE WHEN NOT isnan(refunds) THEN refunds END AS refunds,
+    CASE WHEN NOT isnan(final_revenue) THEN final_revenue END AS final_revenue,
+    CASE WHEN NOT isnan(sales_tax) THEN sales_tax END AS sales_tax,
+    CASE WHEN NOT isnan(overall_revenue) THEN overall_revenue END AS overall_revenue)
+  FROM product_sales),
+counts AS (
+  SELECT * REPLACE (
+    coalesce(final_quantity, CASE WHEN purchased_item_count >= abs(refunded_item_count)
+                                  THEN purchased_item_count - abs(refunded_item_count) END) AS final_quantity,
+    coalesce(purchased_item_count, CASE WHEN final_quantity + abs(refunded_item_count) >= 0
+                                        THEN final_quantity + abs(refunded_item_count) END) AS purchased_item_count,
+    coalesce(refunded_item_count, CASE WHEN purchased_item_count >= final_quantity
+                                       THEN purchased_item_count - final_quantity END) AS refunded_item_count)
+  FROM once),
+first_total AS (
+  SELECT * REPLACE (coalesce(final_revenue, round(total_revenue + price_reductions + refunds, 2)) AS final_revenue) FROM counts),
+overall AS (
+  SELECT * REPLACE (
+    coalesce(overall_revenue, round(final_revenue + sales_tax, 2)) AS overall_revenue,
+    coalesce(sales_tax, round(overall_revenue - final_revenue, 2)) AS sales_tax,
+    coalesce(final_revenue, round(overall_revenue - sales_tax, 2)) AS final_revenue)
+  FROM first_total),
+amounts AS (
+  SELECT * REPLACE (
+    coalesce(total_revenue, round(final_revenue - price_reductions - refunds, 2)) AS total_revenue,
+    coalesce(price_reductions, round(final_revenue - total_revenue - refunds, 2)) AS price_reductions,
+    coalesce(refunds, round(final_revenue - total_revenue - price_reductions, 2)) AS refunds)
+  FROM overall),
+code_items AS (
+  SELECT item_code, item_id AS found FROM amounts WHERE item_code IS NOT NULL AND item_id IS NOT NULL
+  GROUP BY item_code, item_id QUALIFY row_number() OVER (PARTITION BY item_code ORDER BY count(*) DESC, item_id) = 1),
+named AS (
+  SELECT a.* REPLACE (coalesce(a.item_id, c.found) AS item_id) FROM amounts a LEFT JOIN code_items c ON c.item_code = a.item_code),
+""" + ", ".join(
+    f"""item_{name} AS (
+  SELECT item_id, {name} AS found FROM named WHERE item_id IS NOT NULL AND {name} IS NOT NULL
+  GROUP BY item_id, {name} QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY count(*) DESC, {name}) = 1)"""
+    for name in ("item_code", "item_name", "category", "version")
+) + """
+SELECT n.* REPLACE (coalesce(n.item_code, c.found) AS item_code, coalesce(n.item_name, i.found) AS item_name,
+                    coalesce(n.category, g.found) AS category, coalesce(n.version, v.found) AS version)
+FROM named n LEFT JOIN item_item_code c ON c.item_id = n.item_id LEFT JOIN item_item_name i ON i.item_id = n.item_id
+LEFT JOIN item_category g ON g.item_id = n.item_id LEFT JOIN item_version v ON v.item_id = n.item_id
+"""
+
+SALES_SQL["recover_incomplete_sales"] = RECOVER_INCOMPLETE_SALES_SQL

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from returnrisk.operators import monitoring
+from returnrisk.operators import calibration, monitoring
+from returnrisk.session import work_dir
+from returnrisk.sources.parquet import write_parquet
 from returnrisk.sources.tables import OUTCOMES, REQUESTS, SCORES, read_table
 
 
@@ -40,3 +42,9 @@ def model_version_scorecard(spark: SparkSession, tables: str) -> DataFrame:
 def score_latency_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per model version: seconds from a request's arrival to its stored score."""
     return monitoring.score_latency_report(_scores(spark, tables), read_table(spark, tables, REQUESTS))
+
+
+def calibrate_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Per model version, the return rate observed for each run of probabilities, stored to correct later scores."""
+    correction = calibration.fit_correction(_scores(spark, tables), read_table(spark, tables, OUTCOMES))
+    return spark.read.parquet(write_parquet(correction, f"{work_dir(spark, 'calibration')}/correction"))

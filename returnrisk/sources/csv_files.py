@@ -8,6 +8,7 @@ fields are missing, and lines may end with a carriage return.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from pyspark.sql.types import (
 )
 
 from returnrisk.sources import fs
-from returnrisk.sources.raw_zone import decoded_path, list_source, name_within, transfer_files
+from returnrisk.sources.raw_zone import decoded_path, first_lines, list_source, name_within, transfer_files
 
 # Reader options shared by every read of the export: header line, RFC 4180
 # quote escaping, values kept with their outer spaces, only empty fields null.
@@ -107,6 +108,23 @@ def read_csv_strings(spark: SparkSession, uri: str | Sequence[str], normalize: b
     return normalize_headers(df) if normalize else df
 
 
+def read_csv_by_name(spark: SparkSession, uri: str) -> DataFrame:
+    """Read CSV files whose headers differ as one table, every column a string.
+
+    Columns are matched by normalized name, never by position; one that a
+    file lacks is null in its rows. They come in the order of the first file, by
+    name, followed by what later ones add. Files with the same header are
+    read together, so the number of scans is that of the headers ever in use.
+    """
+    files = first_lines(list_source(spark, uri)).where(F.btrim("first_line") != "")
+    formats = files.groupBy("first_line").agg(F.min("file_name").alias("_first"), F.collect_list("source").alias("paths"))
+    found = sorted(formats.select("_first", "paths").collect())
+    if not found:
+        raise FileNotFoundError(f"{uri} holds no file with a header")
+    tables = [read_csv_strings(spark, row["paths"]) for row in found]
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
+
+
 def _column_type(inferred: DataType) -> DataType:
     """Integers beyond 64 bits are double; what is neither number nor date stays text as written."""
     if isinstance(inferred, DecimalType):

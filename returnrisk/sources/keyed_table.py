@@ -1,45 +1,29 @@
-"""A stored table with one row per key that can be updated.
+"""A stored table that is updated by key, its rows in buckets by a hash of the key.
 
-Rows lie in buckets by a hash of their key. An update rewrites the buckets that
-it touches and then switches to them in one step, so readers see the table
-before or after an update, never in between. Layout::
-
-    <table>/<version>/bucket=<n>/   the rows of a bucket, as that update left them
-    <table>/current                 names the version of every bucket
+An update rewrites only the buckets that it touches and switches to them in
+one step (see :mod:`returnrisk.sources.parted_table`).
 """
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from returnrisk.sources import fs
+from returnrisk.sources.parted_table import current_state, part_folders, read_parts, replace_parts
 
 BUCKETS = 64
 BUCKET = "bucket"
 
 
-def _current(spark: SparkSession, table_uri: str) -> dict:
-    pointer = f"{table_uri.rstrip('/')}/current"
-    return json.loads(fs.read_text_file(spark, pointer)) if fs.exists(spark, pointer) else {}
-
-
-def _folders(table_uri: str, state: dict) -> dict[int, str]:
-    """Where each bucket's rows are."""
-    root = table_uri.rstrip("/")
-    return {int(n): f"{root}/{version}/{BUCKET}={n}" for n, version in state.get("versions", {}).items()}
+def _bucket_of(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
 def read_keyed(spark: SparkSession, table_uri: str) -> DataFrame:
     """The table as its last update left it; a table that was never updated is an error."""
-    folders = _folders(table_uri, _current(spark, table_uri)).values()
-    if not folders:
-        raise FileNotFoundError(f"{table_uri} holds no table")
-    return spark.read.parquet(*folders)
+    return read_parts(spark, table_uri, BUCKET)
 
 
 def merge_keyed(
@@ -47,26 +31,38 @@ def merge_keyed(
 ) -> tuple[list[str], list[str]]:
     """Merge ``rows`` into the table; return the folders written and those that they replace.
 
-    ``combine`` reduces old and new rows to one row per ``key``. If it picks
-    the same row however often it is offered, a repeated merge changes nothing.
-    ``buckets`` counts for a new table: choose it so that a bucket fits a task.
+    ``combine`` gets old and new rows and returns what stays, normally one row
+    per ``key``. If it picks the same row however often it is offered, a
+    repeated merge changes nothing. ``buckets`` counts for a new table: choose
+    it so that a bucket fits a task.
     """
     spark = rows.sparkSession
-    state = _current(spark, table_uri)
+    state = current_state(spark, table_uri)
     buckets = state.get("buckets", buckets)
-    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-    touched = [r[0] for r in rows.select(bucket).distinct().collect()]
+    touched = [str(r[0]) for r in rows.select(_bucket_of(key, buckets)).distinct().collect()]
     if not touched:
         return [], []
-    folders = _folders(table_uri, state)
+    folders = part_folders(table_uri, state, BUCKET)
     replaced = [folders[n] for n in touched if n in folders]
     if replaced:
         rows = spark.read.parquet(*replaced).unionByName(rows)
+    merged = combine(rows).withColumn(BUCKET, _bucket_of(key, buckets)).repartition(BUCKET)
+    return replace_parts(merged, table_uri, BUCKET, touched, buckets=buckets), replaced
+
 
-    version = uuid.uuid4().hex[:12]
-    merged = combine(rows).withColumn(BUCKET, bucket).repartition(BUCKET)
-    merged.write.partitionBy(BUCKET).parquet(f"{table_uri.rstrip('/')}/{version}")
-    versions = state.get("versions", {}) | {str(n): version for n in touched}
-    fs.replace_text_file(spark, f"{table_uri.rstrip('/')}/current", json.dumps({"buckets": buckets, "versions": versions}))
-    written = _folders(table_uri, {"versions": dict.fromkeys(touched, version)})
-    return list(written.values()), replaced
+def remove_keys(keys: DataFrame, table_uri: str, key: str) -> list[str]:
+    """Remove all rows of the given keys; return the folders that hold them still, which no reader uses any longer.
+
+    Buckets without such a row are not touched.
+    """
+    spark = keys.sparkSession
+    state = current_state(spark, table_uri)
+    stored = read_keyed(spark, table_uri)
+    bucket = _bucket_of(key, state["buckets"])
+    touched = [str(r[0]) for r in stored.select(key).join(keys, key, "left_semi").select(bucket).distinct().collect()]
+    if not touched:
+        return []
+    kept = read_parts(spark, table_uri, BUCKET, touched).join(keys, key, "left_anti")
+    replace_parts(kept.withColumn(BUCKET, bucket).repartition(BUCKET), table_uri, BUCKET, touched)
+    folders = part_folders(table_uri, state, BUCKET)
+    return [folders[n] for n in touched]

@@ -89,6 +89,26 @@ def transfer_files(files: DataFrame, files_per_task: int = FILES_PER_TASK) -> Da
     return files.select("file_name", "source", "target").repartition(tasks).mapInPandas(transfer, schema)
 
 
+def first_lines(files: DataFrame, files_per_task: int = 64) -> DataFrame:
+    """Add the ``first_line`` of each ``source``, without its line end; no more of a file is read than it takes."""
+    settings = storage_settings(files.sparkSession)
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            lines = []
+            for source in batch["source"]:
+                store, path = open_storage(source, settings)
+                start = b""
+                with store.open_input_stream(path, compression=None) as reader:
+                    while b"\n" not in start and (more := reader.read(64 << 10)):
+                        start += more
+                lines.append(start.partition(b"\n")[0].removesuffix(b"\r").decode("utf-8"))
+            yield batch.assign(first_line=lines)
+
+    tasks = max(1, -(-files.count() // files_per_task))
+    return files.repartition(tasks).mapInPandas(read, files.select("*", F.lit("").alias("first_line")).schema)
+
+
 def landed_files(spark: SparkSession, raw_uri: str) -> DataFrame:
     """What the raw zone holds: ``file_name``, ``location`` and ``digest``; nothing before the first run."""
     current = f"{raw_uri.rstrip('/')}/current"
