@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from returnrisk.functions.columns import return_label
+from returnrisk.session import cut_lineage
 
 LABEL = "y"
 LABEL_SOURCE = "refunded_item_count"
@@ -96,7 +97,9 @@ def fit_category_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     Returns ``(column_name, value, row_count, idx)``. Ties go by code-point
     order of the exact string (Spark compares UTF-8 bytes, which is the same
     order). Nulls get no entry. All columns are counted in one pass with
-    partial aggregation; the ranking window only sees the distinct values.
+    partial aggregation. The distinct values are sorted by ranges and written
+    once; the number of values in the ranges before gives each its index, so no
+    task ranks all values of a column.
     """
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
     counts = (
@@ -105,8 +108,17 @@ def fit_category_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
-    order = Window.partitionBy("column_name").orderBy(F.desc("row_count"), F.asc("value"))
-    return counts.withColumn("idx", (F.row_number().over(order) - 1).cast("double"))
+    order = ["column_name", F.desc("row_count"), "value"]
+    ordered = cut_lineage(counts.repartitionByRange(*order).sortWithinPartitions(*order))
+    # Ids follow the order of the rows in a range, without gaps.
+    ordered = ordered.select("*", F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_id"))
+    ranges = ordered.groupBy("column_name", "_range").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy("column_name").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+    # One row for each range and column.
+    ranges = F.broadcast(ranges.select("column_name", "_range", (before - F.col("_first")).alias("_shift")))
+    idx = (F.col("_id") + F.col("_shift")).cast("double").alias("idx")
+    return ordered.join(ranges, ["column_name", "_range"]).select("column_name", "value", "row_count", idx)
 
 
 def dictionary_labels(dictionary: DataFrame, columns: Sequence[str]) -> list[list[str]] | None:

@@ -25,6 +25,7 @@ from returnrisk.operators.cleaning import any_missing, drop_incomplete_rows, qua
 from returnrisk.operators.features import (
     INDEX_SUFFIX,
     LABEL,
+    MAX_DICTIONARY_SIZE,
     REQUEST_FEATURES,
     SALES_FEATURES,
     FeatureSpec,
@@ -372,7 +373,9 @@ def fit_request_model(
     Dictionaries come from the training rows only; unseen and null values map
     to one extra index, so any request can be scored.
     """
-    dictionary = fit_category_dictionary(labelled, spec.categorical)
+    # What a model can carry: rarer values than these count as unseen, here and when scoring.
+    frequent = F.col("idx") < MAX_DICTIONARY_SIZE // len(spec.categorical)
+    dictionary = fit_category_dictionary(labelled, spec.categorical).where(frequent)
     indexer = indexer_from_dictionary(dictionary, spec.categorical, "keep")
     encoded = indexer.transform(labelled)
     for c in spec.categorical:

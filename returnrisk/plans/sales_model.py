@@ -18,6 +18,7 @@ from returnrisk.operators.features import (
     PURCHASE_TIME_FEATURES,
     SALES_FEATURES,
     FeatureSpec,
+    encode_feature_table,
     fit_category_dictionary,
     indexer_from_dictionary,
 )
@@ -133,16 +134,17 @@ def save_and_reload_model(spark: SparkSession, tables: str) -> DataFrame:
     return after
 
 
-def sales_indexer(spark: SparkSession, tables: str):
-    """Indexer of the sales dictionaries; unseen values map to the dictionary size."""
-    dictionary = fit_category_dictionary(cleaned_sales(spark, tables), SALES_FEATURES.categorical)
-    return indexer_from_dictionary(dictionary, SALES_FEATURES.categorical, "keep")
+def encoded_sales(spark: SparkSession, tables: str):
+    """Labelled, encoded sales and the indexer that encodes later ones; unseen values map to the dictionary size."""
+    cleaned = cleaned_sales(spark, tables)
+    dictionary = fit_category_dictionary(cleaned, SALES_FEATURES.categorical)
+    rows = encode_feature_table(cleaned, SALES_FEATURES, [KEY], dictionary)
+    return rows, indexer_from_dictionary(dictionary, SALES_FEATURES.categorical, "keep")
 
 
 def train_and_evaluate(spark: SparkSession, tables: str) -> DataFrame:
     """Fit, evaluate, log and store the sales model; one row describing the run."""
-    rows = feature_rows(spark, tables)
-    indexer = sales_indexer(spark, tables)
+    rows, indexer = encoded_sales(spark, tables)
     root = work_dir(spark, "training")
     result = jobs.train_and_evaluate(
         spark, rows, KEY, f"{root}/models", f"{root}/runs", SALES_FEATURES, SALES_FOREST, indexer
@@ -200,8 +202,7 @@ def train_purchase_time_model(spark: SparkSession, tables: str) -> DataFrame:
 
 def log_training_run(spark: SparkSession, tables: str) -> DataFrame:
     """Train twice (20 trees of depth 5, then 100 of depth 10) into one run log; read it back."""
-    rows = feature_rows(spark, tables)
-    indexer = sales_indexer(spark, tables)
+    rows, indexer = encoded_sales(spark, tables)
     root = work_dir(spark, "run-log")
     for trees, depth in ((20, 5), (100, 10)):
         params = ForestParams(num_trees=trees, max_depth=depth, seed=42)

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,6 +32,16 @@ def test_dictionary_is_dense_and_monotone(spark, tables):
         assert counts == sorted(counts, reverse=True)
 
 
+def test_dictionary_of_many_values_equals_plain_sorting(spark):
+    rows = [(f"v{i % 700}", None if i % 5 else f"w{i * i % 900}") for i in range(3000)]
+    found = features.fit_category_dictionary(spark.createDataFrame(rows, "a string, b string").repartition(7), ["a", "b"]).collect()
+    for column, values in zip("ab", zip(*rows, strict=True), strict=True):
+        counts = Counter(v for v in values if v is not None)
+        ranked = sorted(counts, key=lambda v: (-counts[v], v))
+        got = {r["value"]: (r["row_count"], r["idx"]) for r in found if r["column_name"] == column}
+        assert got == {v: (counts[v], float(i)) for i, v in enumerate(ranked)}
+
+
 def test_unknown_value_fails_by_default_and_keep_gives_dictionary_size(spark):
     _, d = _dictionary(spark, ["b", "b", "a", "a", "Z", "Z", "c"])
     strict = features.indexer_from_dictionary(d, ["c"], "error")
