@@ -111,3 +111,32 @@ def test_fit_does_not_depend_on_input_partitioning(spark):
     pa = training.predict(a, df, keep=["k"]).withColumnRenamed("return_probability", "pa")
     pb = training.predict(b, df, keep=["k"]).withColumnRenamed("return_probability", "pb")
     assert pa.join(pb, "k").where("pa != pb").count() == 0
+
+
+def test_large_training_sets_train_on_merged_bins(spark, scratch, monkeypatch):
+    # Made-up rows for the test: every row has an x of its own.
+    rows = _planted(spark, n=6000).withColumn("x", F.col("x") + F.col("k") / 10000)
+    df, idx = _encode(rows)
+    trained = []
+    fit = training.RandomForestClassifier.fit
+    monkeypatch.setattr(training.RandomForestClassifier, "fit", lambda self, data: trained.append(data.count()) or fit(self, data))
+    params = ForestParams(num_trees=20, max_depth=5, bin_above=1000)
+    forests = []
+    for partitions in (2, 5):
+        model = training.fit_forest(df.repartition(partitions), SPEC, params, indexer=idx)
+        forests.append(training.forest_of(model).toDebugString.split("\n", 1)[1])
+    assert forests[0] == forests[1]
+    assert trained[0] == trained[1] < 5000
+    model.write().overwrite().save(f"{scratch}/binned")
+    loaded = artifacts.load_model(f"{scratch}/binned")
+    assert training.holdout_metrics(training.predict(loaded, rows, keep=["k", "y"])).first()["accuracy"] >= 0.95
+
+
+def test_a_frequent_value_has_its_own_bin(spark):
+    x = F.when(F.col("id") % 3 > 0, 0.0).otherwise(F.col("id") / 10)
+    df = spark.range(1, 3001).select(F.when(F.col("id") % 2 == 0, x).otherwise(-x).alias("x"), F.lit(7.0).alias("same"))
+    out = training.fit_bins(df, ["x", "same"], 16).transform(df)
+    zero = [r["x_bin"] for r in out.where("x = 0").select("x_bin").distinct().collect()]
+    assert len(zero) == 1 and out.where(F.col("x_bin") == zero[0]).where("x != 0").isEmpty()
+    assert 8 <= out.select("x_bin").distinct().count() <= 16
+    assert out.select("same_bin").distinct().count() == 1
